@@ -51,18 +51,25 @@ def effective_unit(parts: DataFrame, part_catalog: DataFrame, period: RunPeriod)
              .drop("units"))
 
 
-def _supplier_valid(s: Column, period: RunPeriod) -> Column:
-    return (s["valid_from"] <= F.lit(period.run_date)) & (s["valid_to"] > F.lit(period.run_date))
+def _on(when: RunPeriod | Column) -> Column:
+    return F.lit(when.run_date) if isinstance(when, RunPeriod) else when
 
 
-def best_supplier_code(suppliers: Column, division: Column, period: RunPeriod) -> Column:
-    """Trimmed code of the valid entry of ``division`` with the largest share.
+def _supplier_valid(s: Column, when: RunPeriod | Column) -> Column:
+    d = _on(when)
+    return (s["valid_from"] <= d) & (s["valid_to"] > d)
 
-    Ties go to the smallest code, NULL shares rank last, a repeated entry is one candidate
+
+def best_supplier_code(suppliers: Column, division: Column,
+                       when: RunPeriod | Column) -> Column:
+    """Trimmed code of the entry of ``division`` valid on the day with the largest share.
+
+    ``when`` is a run (its run date) or a date column, so a backfill can pick per day. Ties
+    go to the smallest code, NULL shares rank last, a repeated entry is one candidate
     (shares are never added). NULL when no entry qualifies.
     """
     valid = F.filter(suppliers, lambda s: (trim_text(s["division"]) == division)
-                     & _supplier_valid(s, period))
+                     & _supplier_valid(s, when))
     ranked = F.transform(valid, lambda s: F.struct(
         s["share"].isNull().alias("no_share"), (-s["share"]).alias("neg_share"),
         trim_text(s["supplier_code"]).alias("code")))

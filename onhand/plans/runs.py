@@ -12,14 +12,21 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from onhand.functions.dates import RunPeriod
+from onhand.functions.dates import RunPeriod, parse_yyyymmdd
+from onhand.functions.keys import trim_text
 from onhand.operators import catalog as C
+from onhand.operators import checks as K
 from onhand.operators import goods as G
+from onhand.operators import history as H
 from onhand.operators import ledger as L
 from onhand.operators import parts as P
+from onhand.plans import jobs as J
 from onhand.plans import params
 from onhand.plans import reports as R
+from onhand.session import new_run_dir
+from onhand.sources import schemas, sinks
 from onhand.sources.tables import Tables
 
 
@@ -245,3 +252,268 @@ def late_ledger_entries(spark: SparkSession, base_dir: str,
                         min_delay_days: int = params.MIN_DELAY_DAYS) -> DataFrame:
     """Ledger lines booked at least ``min_delay_days`` after their movement date."""
     return L.late_ledger_entries(ledger_intake(spark, base_dir), min_delay_days)
+
+
+def monthly_movement_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Received and issued quantity per part and calendar month over the whole ledger."""
+    return H.monthly_movement_summary(ledger_intake(spark, base_dir))
+
+
+def store_daily_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Received and issued quantity and line counts per store and day."""
+    return H.store_daily_movements(ledger_intake(spark, base_dir))
+
+
+def approx_active_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate number of distinct parts moved per store and day."""
+    t = _t(spark, base_dir)
+    lines = L.raw_lines(t.receipts, t.issues).where(L.failure_reason().isNull())
+    kept = lines.select(trim_text("warehouse").alias("warehouse"),
+                        parse_yyyymmdd("date_text").alias("movement_date"),
+                        trim_text("part_no").alias("part_no"), trim_text("cm").alias("cm"))
+    return K.approx_active_parts(kept)
+
+
+def approx_frequent_parts(spark: SparkSession, base_dir: str,
+                          threshold: float = params.HOT_KEY_THRESHOLD) -> DataFrame:
+    """Parts carrying at least ``threshold`` of all kept issue lines (hot keys)."""
+    issues = ledger_intake(spark, base_dir).where(F.col("source") == L.ISSUE)
+    return K.frequent_parts(issues, threshold)
+
+
+def clean_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct raw date text of the parts extracts, parsed and flagged."""
+    t = _t(spark, base_dir)
+    return K.clean_columns(t.receipts, t.issues, t.part_master)
+
+
+def dimension_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension and opening keys that repeat after trimming."""
+    t = _t(spark, base_dir)
+    return K.dimension_key_conflicts({name: t.get(name) for name in K.DIMENSION_KEYS})
+
+
+# ---------------------------------------------------------------- balances over time
+
+def stock_by_day(spark: SparkSession, base_dir: str,
+                 run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Balance of each part at the end of every day from month start to the run date."""
+    t = _t(spark, base_dir)
+    return H.stock_by_day(t.part_opening, t.receipts, t.issues, RunPeriod.of(run_date))
+
+
+def day_over_day_change(spark: SparkSession, base_dir: str,
+                        run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Parts whose balance differs between the day before and the run date."""
+    t = _t(spark, base_dir)
+    return H.day_over_day_change(t.part_opening, t.receipts, t.issues, RunPeriod.of(run_date))
+
+
+def opening_reconciliation(spark: SparkSession, base_dir: str, ym: str = params.RECONCILE_YM,
+                           booked_before: dt.datetime | None = None) -> DataFrame:
+    """Stated month openings against the previous month rolled forward."""
+    t = _t(spark, base_dir)
+    return H.opening_reconciliation(t.part_opening, t.receipts, t.issues, ym, booked_before)
+
+
+def rollforward_openings(spark: SparkSession, base_dir: str,
+                         base_ym: str = params.ROLLFORWARD_BASE_YM,
+                         months: int = params.ROLLFORWARD_MONTHS) -> DataFrame:
+    """Month openings derived forward from a base month."""
+    t = _t(spark, base_dir)
+    return H.rollforward_openings(t.part_opening, t.receipts, t.issues, base_ym, months)
+
+
+def month_end_closing(spark: SparkSession, base_dir: str,
+                      ym: str = params.CLOSING_YM) -> DataFrame:
+    """Closing stock per part for a whole month."""
+    t = _t(spark, base_dir)
+    return H.month_end_closing(t.part_opening, t.receipts, t.issues, ym)
+
+
+def demand_forecast(spark: SparkSession, base_dir: str,
+                    run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Forecast of next month's main-ledger issued quantity per part."""
+    return H.demand_forecast(ledger_intake(spark, base_dir), RunPeriod.of(run_date))
+
+
+# ---------------------------------------------------------------- exception lists
+
+def negative_stock_parts(spark: SparkSession, base_dir: str,
+                         run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Parts whose computed stock is below zero."""
+    return K.negative_stock_parts(part_balance(spark, base_dir, run_date))
+
+
+def warehouse_total_mismatch(spark: SparkSession, base_dir: str,
+                             run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Parts whose nine store balances do not add up to the part balance."""
+    t = _t(spark, base_dir)
+    period = RunPeriod.of(run_date)
+    totals = P.mtd_line_totals(t.receipts, t.issues, period)
+    bal = P.part_balance(t.part_opening, t.receipts, t.issues, period, totals=totals)
+    pivot = P.warehouse_pivot(P.warehouse_balance(t.warehouse_opening, t.receipts, t.issues,
+                                                  period, totals=totals))
+    return K.warehouse_total_mismatch(bal, pivot)
+
+
+def orphan_movements(spark: SparkSession, base_dir: str,
+                     run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """MTD movement of parts with no opening row this month."""
+    t = _t(spark, base_dir)
+    period = RunPeriod.of(run_date)
+    return K.orphan_movements(P.opening_balance(t.part_opening, period),
+                              P.mtd_line_totals(t.receipts, t.issues, period))
+
+
+def obsolete_stock(spark: SparkSession, base_dir: str,
+                   run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Parts still holding stock although marked obsolete, dead or stopped."""
+    t = _t(spark, base_dir)
+    period = RunPeriod.of(run_date)
+    rows = P.balance_rows(P.opening_balance(t.part_opening, period),
+                          P.part_totals(P.mtd_line_totals(t.receipts, t.issues, period)))
+    return K.obsolete_stock(rows, t.part_master, period)
+
+
+def slow_moving_parts(spark: SparkSession, base_dir: str,
+                      run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Stocked parts without an issue since the month started."""
+    t = _t(spark, base_dir)
+    period = RunPeriod.of(run_date)
+    bal = P.part_balance(t.part_opening, t.receipts, t.issues, period)
+    return K.slow_moving_parts(bal, t.issues, period)
+
+
+def top_issued_parts(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE,
+                     k: int = params.TOP_K) -> DataFrame:
+    """The ``k`` parts with the largest MTD issued quantity in each store."""
+    t = _t(spark, base_dir)
+    period = RunPeriod.of(run_date)
+    return K.top_issued_parts(P.line_totals(L.mtd_lines(None, t.issues, period)), k)
+
+
+def supplier_stock_summary(spark: SparkSession, base_dir: str,
+                           run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Stock on hand totalled per primary supplier."""
+    t = _t(spark, base_dir)
+    period = RunPeriod.of(run_date)
+    bal = P.part_balance(t.part_opening, t.receipts, t.issues, period)
+    sup = C.primary_supplier(bal.select("part_no", "cm", "division"), t.part_catalog, period)
+    return K.supplier_stock_summary(bal, sup)
+
+
+def part_location_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Storage locations of each part, one row per filled slot."""
+    return K.part_location_list(_t(spark, base_dir).part_master)
+
+
+def current_stock_orphans(spark: SparkSession, base_dir: str,
+                          run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Current-stock rows whose part has no opening in the run month."""
+    t = _t(spark, base_dir)
+    return K.current_stock_orphans(t.part_stock_current,
+                                   P.opening_balance(t.part_opening, RunPeriod.of(run_date)))
+
+
+def cycle_count_sample(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE,
+                       n: int = params.SAMPLE_SIZE, seed: int = params.SAMPLE_SEED) -> DataFrame:
+    """A reproducible random sample of stocked parts per store."""
+    return K.cycle_count_sample(warehouse_balance(spark, base_dir, run_date), n, seed)
+
+
+# ---------------------------------------------------------------- jobs that write targets
+
+def _sync_inputs(spark: SparkSession, base_dir: str, run_date: dt.date, include_zero: bool):
+    t = _t(spark, base_dir)
+    period = RunPeriod.of(run_date)
+    source = J.sync_source(t.part_opening, t.receipts, t.issues, period, include_zero)
+    return t, period, source
+
+
+def morning_part_snapshot(spark: SparkSession, base_dir: str,
+                          run_date: dt.date = params.RUN_DATE,
+                          run_ts: dt.datetime | None = None,
+                          target: str | None = None) -> DataFrame:
+    """Write today's part snapshot into ``part_stock_daily`` and return the day's rows."""
+    t = _t(spark, base_dir)
+    period = RunPeriod.of(run_date)
+    target = target or f"{new_run_dir(spark, 'morning')}/part_stock_daily"
+    J.morning_part_snapshot(t.part_opening, t.receipts, t.issues, t.part_catalog, target,
+                            period, run_ts or params.run_ts_for(run_date))
+    return sinks.read_days(spark, target, schemas.PART_STOCK_DAILY, "snapshot_date",
+                           period.run_date)
+
+
+def snapshot_backfill(spark: SparkSession, base_dir: str,
+                      from_date: dt.date = params.BACKFILL_FROM,
+                      to_date: dt.date = params.BACKFILL_TO,
+                      target: str | None = None) -> DataFrame:
+    """Rebuild the daily part snapshots of a date range and return the range's rows."""
+    t = _t(spark, base_dir)
+    target = target or f"{new_run_dir(spark, 'backfill')}/part_stock_daily"
+    J.snapshot_backfill(t.part_opening, t.receipts, t.issues, t.part_catalog, target,
+                        from_date, to_date)
+    return sinks.read_days(spark, target, schemas.PART_STOCK_DAILY, "snapshot_date",
+                           from_date, to_date)
+
+
+def part_stock_sync(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE,
+                    run_ts: dt.datetime | None = None, include_zero: bool = False,
+                    target_root: str | None = None) -> DataFrame:
+    """Upsert non-zero balances into a new version of the current-stock table; return it."""
+    t = _t(spark, base_dir)
+    period = RunPeriod.of(run_date)
+    root = target_root or f"{new_run_dir(spark, 'realtime')}/part_stock_current"
+    result = J.part_stock_sync(t.part_opening, t.receipts, t.issues, t.part_stock_current, root,
+                               period, run_ts or params.run_ts_for(run_date), include_zero)
+    return spark.read.schema(schemas.PART_STOCK_SYNCED).parquet(result.target)
+
+
+def part_stock_sync_actions(spark: SparkSession, base_dir: str,
+                            run_date: dt.date = params.RUN_DATE,
+                            run_ts: dt.datetime | None = None,
+                            include_zero: bool = False) -> DataFrame:
+    """For each current-stock key, what the sync does, with stock before and after."""
+    t, period, source = _sync_inputs(spark, base_dir, run_date, include_zero)
+    merged = J.sync_plan(t.part_stock_current, source, run_ts or params.run_ts_for(run_date))
+    return J.sync_actions(merged)
+
+
+def stale_current_stock(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE,
+                        run_ts: dt.datetime | None = None) -> DataFrame:
+    """Current-stock rows the sync leaves stale although the balance is zero or unknown."""
+    t, period, source = _sync_inputs(spark, base_dir, run_date, False)
+    merged = J.sync_plan(t.part_stock_current, source, run_ts or params.run_ts_for(run_date))
+    bal = P.part_balance(t.part_opening, t.receipts, t.issues, period)
+    return J.stale_current_stock(merged, bal)
+
+
+def model_snapshot(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE,
+                   run_ts: dt.datetime | None = None, company: str = params.COMPANY,
+                   sites: Sequence[str] = params.SITES, target: str | None = None) -> DataFrame:
+    """Write today's finished-goods snapshot into ``model_stock_daily``; return the day's rows."""
+    t = _t(spark, base_dir)
+    period = RunPeriod.of(run_date)
+    target = target or f"{new_run_dir(spark, 'goods')}/model_stock_daily"
+    J.model_snapshot(t.models, t.stock_balance, t.assortments, t.deliveries, target, period,
+                     run_ts or params.run_ts_for(run_date), company, sites)
+    return sinks.read_days(spark, target, schemas.MODEL_STOCK_DAILY, "snapshot_date",
+                           period.run_date).select("snapshot_date", "model", "inventory_qty",
+                                                   "created_ts", "created_by")
+
+
+def run_configured_job(spark: SparkSession, base_dir: str, realtime: bool = False,
+                       morning: bool = True, goods: bool = False,
+                       run_date: dt.date = params.RUN_DATE,
+                       run_ts: dt.datetime | None = None,
+                       targets: dict[str, str] | None = None) -> DataFrame:
+    """Run the first enabled job of realtime sync, morning snapshot and goods snapshot.
+
+    The standard configuration enables the morning snapshot. Returns one row per job with
+    whether it ran and how many rows it wrote.
+    """
+    return J.run_configured(spark, _t(spark, base_dir),
+                            {"realtime": realtime, "morning": morning, "goods": goods},
+                            RunPeriod.of(run_date), run_ts or params.run_ts_for(run_date),
+                            targets or {})

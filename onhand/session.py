@@ -29,17 +29,16 @@ def build_session(master: str | None = None, app_name: str = "onhand",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder all executors share for job state: ``spark.checkpoint.dir``.
+    """The folder all executors share for job state and written tables.
 
-    The cluster names it; jobs read it from the session and never fall back to a
-    machine-local temporary folder.
+    It is ``spark.checkpoint.dir`` as the cluster names it. Where that is unset (a local
+    session, tests), a folder inside the SQL warehouse is used instead; a job never falls
+    back to a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/onhand-shared"
     return path.rstrip("/")
 
 
