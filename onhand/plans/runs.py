@@ -27,7 +27,8 @@ from onhand.plans import params
 from onhand.plans import reports as R
 from onhand.session import new_run_dir
 from onhand.sources import schemas, sinks
-from onhand.sources.tables import Tables
+from onhand.sources.tables import Tables, table_path
+from onhand.streaming import ledger as S
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
@@ -517,3 +518,64 @@ def run_configured_job(spark: SparkSession, base_dir: str, realtime: bool = Fals
                             {"realtime": realtime, "morning": morning, "goods": goods},
                             RunPeriod.of(run_date), run_ts or params.run_ts_for(run_date),
                             targets or {})
+
+
+# ---------------------------------------------------------------- streaming jobs
+# Each runs its stream over the files present (trigger availableNow) into a fresh folder
+# under the shared folder, waits for it and returns the result table read back.
+
+def _run_stream(query) -> None:
+    query.awaitTermination()
+
+
+def ledger_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream receipts and issues into the movement table exactly once; return the table."""
+    paths = S.StreamPaths(new_run_dir(spark, "ledger_stream"))
+    _run_stream(S.start_ledger_ingest(spark, table_path(base_dir, "receipts"),
+                                      table_path(base_dir, "issues"), paths,
+                                      available_now=True))
+    return S.read_movements(spark, paths)
+
+
+def late_line_alerts_stream(spark: SparkSession, base_dir: str,
+                            min_delay_days: int = params.MIN_DELAY_DAYS) -> DataFrame:
+    """Stream the ledger and alert once per late-booked line; return the alerts."""
+    paths = S.StreamPaths(new_run_dir(spark, "late_alerts"))
+    _run_stream(S.start_late_line_alerts(spark, table_path(base_dir, "receipts"),
+                                         table_path(base_dir, "issues"), paths, min_delay_days,
+                                         available_now=True))
+    return S.read_alerts(spark, paths)
+
+
+def streaming_part_balance(spark: SparkSession, base_dir: str,
+                           run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Stream the ledger into month-to-date totals; return the current part balances."""
+    period = RunPeriod.of(run_date)
+    paths = S.StreamPaths(new_run_dir(spark, "part_balance_stream"))
+    _run_stream(S.start_part_balance(spark, table_path(base_dir, "receipts"),
+                                     table_path(base_dir, "issues"), paths, period,
+                                     available_now=True))
+    return S.read_part_balance(spark, _t(spark, base_dir).part_opening, paths, period)
+
+
+def streaming_part_stock_sync(spark: SparkSession, base_dir: str,
+                              run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Stream the ledger and upsert changed parts after every batch; return the table."""
+    t = _t(spark, base_dir)
+    period = RunPeriod.of(run_date)
+    paths = S.StreamPaths(new_run_dir(spark, "stock_sync_stream"))
+    _run_stream(S.start_part_stock_sync(spark, t.part_opening, t.part_stock_current,
+                                        table_path(base_dir, "receipts"),
+                                        table_path(base_dir, "issues"), paths, period,
+                                        available_now=True))
+    return S.read_current_stock(spark, paths, t.part_stock_current)
+
+
+def streaming_model_movements(spark: SparkSession, base_dir: str,
+                              run_date: dt.date = params.RUN_DATE,
+                              company: str = params.COMPANY) -> DataFrame:
+    """Stream assortments into the month's movement totals; return the totals."""
+    paths = S.StreamPaths(new_run_dir(spark, "model_movements_stream"))
+    _run_stream(S.start_model_movements(spark, table_path(base_dir, "assortments"), paths,
+                                        RunPeriod.of(run_date), company, available_now=True))
+    return S.read_model_movements(spark, paths)
