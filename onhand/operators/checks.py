@@ -31,14 +31,17 @@ def negative_stock_parts(balance: DataFrame) -> DataFrame:
         "part_no", "cm", "opening_qty", "received_qty", "issued_qty", "balance_qty")
 
 
-def warehouse_total_mismatch(balance: DataFrame, pivot: DataFrame) -> DataFrame:
-    """Parts whose nine store columns do not add up to the part balance."""
+def warehouse_total_mismatch(rows: DataFrame) -> DataFrame:
+    """Parts whose nine store columns do not add up to the part balance.
+
+    ``rows`` are :func:`onhand.operators.parts.report_rows`; a NULL on one side only counts
+    as a difference.
+    """
     cols = [F.col(c) for c in P.STORE_COLUMNS]
     any_set = F.greatest(*[c.isNotNull().cast("int") for c in cols]) == 1
     total = F.when(any_set, sum((F.coalesce(c, F.lit(0)) for c in cols[1:]),
                                 F.coalesce(cols[0], F.lit(0))))
-    j = balance.join(pivot, ["part_no", "cm"], "left").select(
-        "part_no", "cm", "balance_qty", _q(total).alias("store_total"))
+    j = rows.select("part_no", "cm", "balance_qty", _q(total).alias("store_total"))
     return (j.where(~F.col("store_total").eqNullSafe(F.col("balance_qty")))
              .withColumn("difference", _q(F.col("store_total") - F.col("balance_qty"))))
 

@@ -53,7 +53,8 @@ def line_totals(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"))
 
 
-def mtd_line_totals(receipts: DataFrame, issues: DataFrame, period: RunPeriod) -> DataFrame:
+def mtd_line_totals(receipts: DataFrame | None, issues: DataFrame | None,
+                    period: RunPeriod) -> DataFrame:
     """:func:`line_totals` over the month-to-date lines of a run."""
     return line_totals(L.mtd_lines(receipts, issues, period))
 
@@ -74,16 +75,41 @@ def opening_balance(part_opening: DataFrame, period: RunPeriod) -> DataFrame:
         _q(F.sum("opening_reject_qty")).alias("opening_reject_qty")))
 
 
-def part_totals(totals: DataFrame) -> DataFrame:
-    """Per part: receipts (net and rejects sent back) and main-ledger issues (net and
-    rejects returned), every store included."""
+def _line_measures() -> dict[str, Column]:
+    """Per-line contributions, summed by every balance aggregation."""
+    qty = F.col("qty")
     is_receipt = F.col("source") == L.RECEIPT
-    is_main = (F.col("source") == L.ISSUE) & (F.col("ledger") == L.MAIN)
-    return totals.groupBy("part_no", "cm").agg(
-        _q(F.coalesce(F.sum(F.when(is_receipt, F.col("qty"))), zero())).alias("received_qty"),
-        _q(F.coalesce(F.sum(F.when(is_receipt, F.col("neg_qty"))), zero())).alias("reject_out_qty"),
-        _q(F.coalesce(F.sum(F.when(is_main, F.col("qty"))), zero())).alias("issued_qty"),
-        _q(F.coalesce(F.sum(F.when(is_main, F.col("reject_qty"))), zero())).alias("reject_in_qty"))
+    is_issue = F.col("source") == L.ISSUE
+    is_main = is_issue & (F.col("ledger") == L.MAIN)
+    return {
+        "received_qty": F.when(is_receipt, qty),
+        "reject_out_qty": F.when(is_receipt & (qty < 0), -qty),
+        "issued_qty": F.when(is_main, qty),
+        "reject_in_qty": F.when(is_main & (F.col("reject_flag") == "R"), -qty),
+        "store_issued_qty": F.when(is_issue, qty),
+    }
+
+
+PART_MEASURES = ["received_qty", "reject_out_qty", "issued_qty", "reject_in_qty"]
+
+
+def part_totals(lines: DataFrame) -> DataFrame:
+    """Per part, from deduplicated lines: receipts (net and rejects sent back) and main-ledger
+    issues (net and rejects returned), every store included."""
+    m = _line_measures()
+    return lines.groupBy("part_no", "cm").agg(
+        *[_q(F.coalesce(F.sum(m[c]), zero())).alias(c) for c in PART_MEASURES])
+
+
+def store_totals(lines: DataFrame) -> DataFrame:
+    """Per part and trimmed store code: the part measures plus issues of both ledgers.
+
+    Rolling these up over stores gives the part totals, so one aggregation of the ledger
+    serves both the part balance and the store balances.
+    """
+    m = _line_measures()
+    return lines.groupBy("part_no", "cm", "warehouse").agg(
+        *[F.sum(expr).alias(c) for c, expr in m.items()])
 
 
 def balance_rows(opening: DataFrame, totals_by_part: DataFrame) -> DataFrame:
@@ -91,13 +117,16 @@ def balance_rows(opening: DataFrame, totals_by_part: DataFrame) -> DataFrame:
     j = opening.join(totals_by_part, ["part_no", "cm"], "left")
     received = F.coalesce(F.col("received_qty"), zero())
     issued = F.coalesce(F.col("issued_qty"), zero())
+    extra = [c for c in totals_by_part.columns
+             if c not in ("part_no", "cm") and c not in PART_MEASURES]
     return j.select(
         "part_no", "cm", "division", "opening_qty",
         _q(received).alias("received_qty"), _q(issued).alias("issued_qty"),
         _q(F.col("opening_qty") + received - issued).alias("balance_qty"),
         _q(F.coalesce(F.col("opening_reject_qty"), zero())).alias("opening_reject_qty"),
         _q(F.coalesce(F.col("reject_in_qty"), zero())).alias("reject_in_qty"),
-        _q(F.coalesce(F.col("reject_out_qty"), zero())).alias("reject_out_qty"))
+        _q(F.coalesce(F.col("reject_out_qty"), zero())).alias("reject_out_qty"),
+        *extra)
 
 
 BALANCE_COLUMNS = ["part_no", "cm", "division", "opening_qty", "received_qty", "issued_qty",
@@ -105,22 +134,21 @@ BALANCE_COLUMNS = ["part_no", "cm", "division", "opening_qty", "received_qty", "
 
 
 def part_balance(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
-                 period: RunPeriod, *, totals: DataFrame | None = None) -> DataFrame:
+                 period: RunPeriod) -> DataFrame:
     """Stock on hand per part on the run date.
 
     ``balance_qty = opening_qty + received_qty - issued_qty`` over month-to-date lines,
     main issue ledger only; NULL when the opening is NULL; negatives stay.
     """
-    t = totals if totals is not None else mtd_line_totals(receipts, issues, period)
-    return balance_rows(opening_balance(part_opening, period), part_totals(t)) \
-        .select(*BALANCE_COLUMNS)
+    totals = part_totals(L.mtd_lines(receipts, issues, period))
+    return balance_rows(opening_balance(part_opening, period), totals).select(*BALANCE_COLUMNS)
 
 
 def reject_balance(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
-                   period: RunPeriod, *, totals: DataFrame | None = None) -> DataFrame:
+                   period: RunPeriod) -> DataFrame:
     """Rejected stock per part: opening rejects + rejects returned - rejects sent back."""
-    t = totals if totals is not None else mtd_line_totals(receipts, issues, period)
-    rows = balance_rows(opening_balance(part_opening, period), part_totals(t))
+    totals = part_totals(L.mtd_lines(receipts, issues, period))
+    rows = balance_rows(opening_balance(part_opening, period), totals)
     return rows.select(
         "part_no", "cm", "opening_reject_qty", "reject_in_qty", "reject_out_qty",
         _q(F.col("opening_reject_qty") + F.col("reject_in_qty") - F.col("reject_out_qty"))
@@ -169,20 +197,16 @@ def store_opening(warehouse_opening: DataFrame, period: RunPeriod) -> DataFrame:
 
 
 def warehouse_balance(warehouse_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
-                      period: RunPeriod, *, totals: DataFrame | None = None) -> DataFrame:
+                      period: RunPeriod) -> DataFrame:
     """Stock per part and store on the run date, counting both issue ledgers.
 
     Movements at stores without an opening row are ignored.
     """
-    t = totals if totals is not None else mtd_line_totals(receipts, issues, period)
-    is_receipt = F.col("source") == L.RECEIPT
-    by_store = _store_rows(t).groupBy("part_no", "cm", "warehouse").agg(
-        F.sum(F.when(is_receipt, F.col("qty"))).alias("received_qty"),
-        F.sum(F.when(~is_receipt, F.col("qty"))).alias("issued_qty"))
+    totals = store_totals(L.mtd_lines(receipts, issues, period))
     j = store_opening(warehouse_opening, period).join(
-        by_store, ["part_no", "cm", "warehouse"], "left")
+        totals, ["part_no", "cm", "warehouse"], "left")
     received = F.coalesce(F.col("received_qty"), zero())
-    issued = F.coalesce(F.col("issued_qty"), zero())
+    issued = F.coalesce(F.col("store_issued_qty"), zero())
     return j.select("part_no", "cm", "warehouse", "opening_qty",
                     _q(received).alias("received_qty"), _q(issued).alias("issued_qty"),
                     _q(F.col("opening_qty") + received - issued).alias("balance_qty"))
@@ -212,3 +236,25 @@ def all_issues(issues: DataFrame, period: RunPeriod) -> DataFrame:
     lines = L.mtd_lines(None, issues, period)
     return lines.select("entry_id", F.col("movement_date").alias("issue_date"), "part_no",
                         "cm", "warehouse", "qty", "reject_flag", "ledger")
+
+
+def report_rows(part_opening: DataFrame, warehouse_opening: DataFrame, receipts: DataFrame,
+                issues: DataFrame, period: RunPeriod) -> DataFrame:
+    """Part balances, reject measures and the nine store columns in one pass.
+
+    The month-to-date lines are aggregated once per ``(part_no, cm, warehouse)``; that
+    aggregate is full-outer-joined to the store openings on the same keys (both sides
+    already hash-partitioned on them, so no extra shuffle) and rolled up once per part:
+    the sums give the part totals, conditional maxima the store columns.
+    """
+    totals = store_totals(L.mtd_lines(receipts, issues, period))
+    stores = store_opening(warehouse_opening, period).withColumn("has_store", F.lit(True))
+    j = totals.join(stores, ["part_no", "cm", "warehouse"], "full")
+    store_balance = (F.col("opening_qty") + F.coalesce(F.col("received_qty"), zero())
+                     - F.coalesce(F.col("store_issued_qty"), zero()))
+    pivot = [F.max(F.when(F.col("has_store") & (F.col("warehouse") == code), _q(store_balance)))
+             .alias(store_column(code)) for code in STORE_CODES]
+    by_part = j.groupBy("part_no", "cm").agg(
+        *[_q(F.coalesce(F.sum(c), zero())).alias(c) for c in PART_MEASURES],
+        F.max(F.col("has_store")).alias("has_store"), *pivot)
+    return balance_rows(opening_balance(part_opening, period), by_part)

@@ -29,18 +29,14 @@ def stock_position(part_opening: DataFrame, warehouse_opening: DataFrame, receip
                    period: RunPeriod) -> DataFrame:
     """The 30-column morning stock report, one row per reported part and qualifying unit.
 
-    The ledger is deduplicated and aggregated once per part, store and ledger; part totals,
-    rejects and store columns all roll up from that one aggregate.
+    The ledger is deduplicated and aggregated once per part and store; part totals, rejects
+    and store columns all roll up from that one aggregate (see ``report_rows``).
     """
-    totals = P.mtd_line_totals(receipts, issues, period)
-    rows = P.balance_rows(P.opening_balance(part_opening, period), P.part_totals(totals))
-    stores = P.warehouse_pivot(P.warehouse_balance(warehouse_opening, receipts, issues, period,
-                                                   totals=totals))
+    rows = P.report_rows(part_opening, warehouse_opening, receipts, issues, period)
     master = master_by_key(part_master).select("part_no", "cm", "disposal_code", "stop_date",
                                                *LOCATIONS)
     cat = C.catalog_by_part(part_catalog, "description", "units", "suppliers")
-    j = (rows.join(stores, ["part_no", "cm"], "left")
-             .join(master, ["part_no", "cm"], "left")
+    j = (rows.join(master, ["part_no", "cm"], "left")
              .join(cat, "part_no", "left"))
     j = j.select(
         "*",

@@ -351,11 +351,8 @@ def warehouse_total_mismatch(spark: SparkSession, base_dir: str,
     """Parts whose nine store balances do not add up to the part balance."""
     t = _t(spark, base_dir)
     period = RunPeriod.of(run_date)
-    totals = P.mtd_line_totals(t.receipts, t.issues, period)
-    bal = P.part_balance(t.part_opening, t.receipts, t.issues, period, totals=totals)
-    pivot = P.warehouse_pivot(P.warehouse_balance(t.warehouse_opening, t.receipts, t.issues,
-                                                  period, totals=totals))
-    return K.warehouse_total_mismatch(bal, pivot)
+    rows = P.report_rows(t.part_opening, t.warehouse_opening, t.receipts, t.issues, period)
+    return K.warehouse_total_mismatch(rows)
 
 
 def orphan_movements(spark: SparkSession, base_dir: str,
@@ -373,7 +370,7 @@ def obsolete_stock(spark: SparkSession, base_dir: str,
     t = _t(spark, base_dir)
     period = RunPeriod.of(run_date)
     rows = P.balance_rows(P.opening_balance(t.part_opening, period),
-                          P.part_totals(P.mtd_line_totals(t.receipts, t.issues, period)))
+                          P.part_totals(L.mtd_lines(t.receipts, t.issues, period)))
     return K.obsolete_stock(rows, t.part_master, period)
 
 
