@@ -497,8 +497,7 @@ def model_snapshot(spark: SparkSession, base_dir: str, run_date: dt.date = param
     J.model_snapshot(t.models, t.stock_balance, t.assortments, t.deliveries, target, period,
                      run_ts or params.run_ts_for(run_date), company, sites)
     return sinks.read_days(spark, target, schemas.MODEL_STOCK_DAILY, "snapshot_date",
-                           period.run_date).select("snapshot_date", "model", "inventory_qty",
-                                                   "created_ts", "created_by")
+                           period.run_date)
 
 
 def run_configured_job(spark: SparkSession, base_dir: str, realtime: bool = False,

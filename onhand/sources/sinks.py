@@ -40,7 +40,8 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """A target table, or an empty frame with its schema when nothing was written yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    # Partition columns come last from the reader; keep the declared order.
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def append_rows(df: DataFrame, target: str, audit: dict[str, Column] | None = None) -> None:
