@@ -28,7 +28,6 @@ from onhand.functions.keys import key_ok, trim_text
 from onhand.operators import goods as G
 from onhand.operators import ledger as L
 from onhand.operators import parts as P
-from onhand.operators.history import net_change
 from onhand.sources import schemas, sinks
 from onhand.sources.tables import check_schema
 
@@ -44,6 +43,16 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    fs, p = sinks._fs(spark, path)
+    if not fs.exists(p):
+        return False
+    if fs.getFileStatus(p).isFile():
+        return True
+    return any(not st.getPath().getName().startswith(("_", "."))
+               for st in fs.listStatus(p) if st.isFile())
+
+
 def read_stream(spark: SparkSession, path: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one extract with its declared schema.
@@ -51,7 +60,7 @@ def read_stream(spark: SparkSession, path: str, table: str,
     Files already present are checked against the declared schema before the stream starts.
     """
     declared = schemas.INPUTS[table]
-    if sinks.path_exists(spark, path):
+    if _has_files(spark, path):
         check_schema(spark.read.parquet(path).schema, declared, table)
     reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
