@@ -70,16 +70,30 @@ def _typed(lines: DataFrame) -> DataFrame:
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:
-    """One row per ``(source, entry_id)``; copies of a line are identical."""
-    return df.dropDuplicates(["source", "entry_id"])
+    """One row per ``(source, entry_id)``.
+
+    Copies of a ledger line are identical in every column, so ``DISTINCT`` over the line's
+    columns (``source`` and ``entry_id`` among them) keeps exactly one row per line. It runs
+    as a hash aggregate with map-side partial deduplication, where keeping the first row per
+    id would need a sort-based aggregate over the string columns.
+    """
+    return df.distinct()
+
+
+# Columns of a typed line that the balance jobs use; the booking time is left out so the
+# deduplication shuffle carries no more than needed.
+LINE_COLUMNS = ["source", "entry_id", "movement_date", "part_no", "cm", "warehouse", "qty",
+                "reject_flag", "ledger"]
 
 
 def period_lines(receipts: DataFrame | None, issues: DataFrame | None, first: dt.date,
-                 last: dt.date) -> DataFrame:
+                 last: dt.date, columns: list[str] | None = None) -> DataFrame:
     """Deduplicated lines with a valid key dated ``first <= movement_date <= last``.
 
     Lines with NULL ``qty`` stay (they count as lines and add nothing). The text-range
-    prefilter is pushed to the parquet scan; the exact check follows.
+    prefilter is pushed to the parquet scan; the exact check follows. ``columns`` chooses
+    the typed columns kept (default :data:`LINE_COLUMNS`); ``source`` and ``entry_id`` are
+    always kept.
     """
     lines = raw_lines(
         None if receipts is None else receipts.where(
@@ -88,7 +102,9 @@ def period_lines(receipts: DataFrame | None, issues: DataFrame | None, first: dt
             text_date_prefilter("issue_date", first, last)))
     d = parse_yyyymmdd("date_text")
     kept = lines.where(d.isNotNull() & (d >= F.lit(first)) & (d <= F.lit(last)) & key_ok())
-    return dedupe_lines(_typed(kept))
+    cols = ["source", "entry_id"] + [c for c in (columns or LINE_COLUMNS)
+                                     if c not in ("source", "entry_id")]
+    return dedupe_lines(_typed(kept).select(*cols))
 
 
 def mtd_lines(receipts: DataFrame | None, issues: DataFrame | None,

@@ -91,6 +91,8 @@ def _line_measures() -> dict[str, Column]:
 
 
 PART_MEASURES = ["received_qty", "reject_out_qty", "issued_qty", "reject_in_qty"]
+# Line columns the part totals read.
+PART_LINE_COLUMNS = ["part_no", "cm", "qty", "reject_flag", "ledger"]
 
 
 def part_totals(lines: DataFrame) -> DataFrame:
@@ -140,15 +142,18 @@ def part_balance(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame
     ``balance_qty = opening_qty + received_qty - issued_qty`` over month-to-date lines,
     main issue ledger only; NULL when the opening is NULL; negatives stay.
     """
-    totals = part_totals(L.mtd_lines(receipts, issues, period))
+    lines = L.period_lines(receipts, issues, period.month_start, period.run_date,
+                           PART_LINE_COLUMNS)
+    totals = part_totals(lines)
     return balance_rows(opening_balance(part_opening, period), totals).select(*BALANCE_COLUMNS)
 
 
 def reject_balance(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
                    period: RunPeriod) -> DataFrame:
     """Rejected stock per part: opening rejects + rejects returned - rejects sent back."""
-    totals = part_totals(L.mtd_lines(receipts, issues, period))
-    rows = balance_rows(opening_balance(part_opening, period), totals)
+    lines = L.period_lines(receipts, issues, period.month_start, period.run_date,
+                           PART_LINE_COLUMNS)
+    rows = balance_rows(opening_balance(part_opening, period), part_totals(lines))
     return rows.select(
         "part_no", "cm", "opening_reject_qty", "reject_in_qty", "reject_out_qty",
         _q(F.col("opening_reject_qty") + F.col("reject_in_qty") - F.col("reject_out_qty"))

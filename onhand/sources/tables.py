@@ -38,17 +38,40 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Paths whose footer schema was already checked in this process, keyed with the path's
+# modification time and length so a replaced or grown extract is checked again.
+_CHECKED: set[tuple[str, int, int]] = set()
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    st = fs.getFileStatus(p)
+    return (path, int(st.getModificationTime()), int(st.getLen()))
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, *, check: bool = True,
                where: str | None = None) -> DataFrame:
-    """Read one extract, checking its footer schema against the declared one.
+    """Read one extract with its declared schema, checking the files against it first.
 
-    The check reads only parquet footers. ``where`` is an optional SQL predicate that
-    Catalyst pushes into the scan, e.g. a date range.
+    The check reads parquet footers once per path and version; the read itself then uses
+    the declared schema, so types are stable and a file whose column types change fails
+    the scan. ``where`` is an optional SQL predicate pushed into the scan.
     """
-    df = spark.read.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
     declared = schemas.INPUTS.get(name)
-    if check and declared is not None:
-        check_schema(df.schema, declared, name)
+    if declared is None:
+        df = spark.read.parquet(path)
+    else:
+        key = _fingerprint(spark, path) if check else None
+        if check and (key is None or key not in _CHECKED):
+            check_schema(spark.read.parquet(path).schema, declared, name)
+            if key is not None:
+                _CHECKED.add(key)
+        df = spark.read.schema(declared).parquet(path)
     return df.where(where) if where else df
 
 
