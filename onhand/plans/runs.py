@@ -231,12 +231,23 @@ def open_pallets(spark: SparkSession, base_dir: str, run_date: dt.date = params.
 
 # ---------------------------------------------------------------- ledger quality
 
-def ledger_intake(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Receipts and issues as one typed movement table (lines that pass every check)."""
+def kept_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Receipts and issues as typed lines that pass every check (lazy, nothing written)."""
     t = _t(spark, base_dir)
     return L.ledger_intake(t.receipts, t.issues)
 
 
+def ledger_intake(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Load receipts and issues into the typed movement table and the quarantine table.
+
+    Returns the movement table as written (one row per distinct passing line).
+    """
+    t = _t(spark, base_dir)
+    root = target or new_run_dir(spark, "ledger_intake")
+    J.ledger_intake(t.receipts, t.issues, f"{root}/movements", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/movements").select(*schemas.MOVEMENTS.fieldNames())
+
+
 def ledger_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger lines that cannot be used, with the first failing reason."""
     t = _t(spark, base_dir)
@@ -252,17 +263,17 @@ def ledger_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_ledger_entries(spark: SparkSession, base_dir: str,
                         min_delay_days: int = params.MIN_DELAY_DAYS) -> DataFrame:
     """Ledger lines booked at least ``min_delay_days`` after their movement date."""
-    return L.late_ledger_entries(ledger_intake(spark, base_dir), min_delay_days)
+    return L.late_ledger_entries(kept_lines(spark, base_dir), min_delay_days)
 
 
 def monthly_movement_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Received and issued quantity per part and calendar month over the whole ledger."""
-    return H.monthly_movement_summary(ledger_intake(spark, base_dir))
+    return H.monthly_movement_summary(kept_lines(spark, base_dir))
 
 
 def store_daily_movements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Received and issued quantity and line counts per store and day."""
-    return H.store_daily_movements(ledger_intake(spark, base_dir))
+    return H.store_daily_movements(kept_lines(spark, base_dir))
 
 
 def approx_active_parts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -278,7 +289,7 @@ def approx_active_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_frequent_parts(spark: SparkSession, base_dir: str,
                           threshold: float = params.HOT_KEY_THRESHOLD) -> DataFrame:
     """Parts carrying at least ``threshold`` of all kept issue lines (hot keys)."""
-    issues = ledger_intake(spark, base_dir).where(F.col("source") == L.ISSUE)
+    issues = kept_lines(spark, base_dir).where(F.col("source") == L.ISSUE)
     return K.frequent_parts(issues, threshold)
 
 
@@ -335,7 +346,7 @@ def month_end_closing(spark: SparkSession, base_dir: str,
 def demand_forecast(spark: SparkSession, base_dir: str,
                     run_date: dt.date = params.RUN_DATE) -> DataFrame:
     """Forecast of next month's main-ledger issued quantity per part."""
-    return H.demand_forecast(ledger_intake(spark, base_dir), RunPeriod.of(run_date))
+    return H.demand_forecast(kept_lines(spark, base_dir), RunPeriod.of(run_date))
 
 
 # ---------------------------------------------------------------- exception lists

@@ -51,7 +51,7 @@ def test_cycle_count_sample_is_reproducible_and_sized(spark, sf001):
 def test_approx_active_parts_within_five_percent(spark, sf001):
     got = {(r.warehouse, r.movement_date): r.active_parts
            for r in runs.approx_active_parts(spark, sf001).collect()}
-    exact = {(r.warehouse, r.movement_date): r.n for r in runs.ledger_intake(spark, sf001)
+    exact = {(r.warehouse, r.movement_date): r.n for r in runs.kept_lines(spark, sf001)
              .groupBy("warehouse", "movement_date")
              .agg(F.countDistinct("part_no", "cm").alias("n")).collect()}
     assert set(got) == set(exact)
@@ -61,7 +61,7 @@ def test_approx_active_parts_within_five_percent(spark, sf001):
 def test_frequent_parts_finds_the_hot_part(spark, sf001):
     shares = {(r.part_no, r.cm): r.line_share
               for r in runs.approx_frequent_parts(spark, sf001, threshold=0.01).collect()}
-    issues = runs.ledger_intake(spark, sf001).where("source = 'issue'")
+    issues = runs.kept_lines(spark, sf001).where("source = 'issue'")
     counts = Counter((r.part_no, r.cm) for r in issues.select("part_no", "cm").collect())
     total = sum(counts.values())
     must = {k for k, n in counts.items() if n / total >= 0.01}
@@ -128,3 +128,49 @@ def test_demand_forecast_matches_a_hand_computation(spark):
     expected = (30 * w[0] + 60 * w[1] + march_full * w[2]) / sum(w)
     assert out[0].forecast_ym == "202604"
     assert abs(float(out[0].forecast_qty) - expected) < 1e-3
+
+
+def test_ledger_intake_job_writes_both_tables_and_counts(spark, sf0001, scratch_dir):
+    t = Tables(spark, sf0001)
+    res = J.ledger_intake(t.receipts, t.issues, f"{scratch_dir}/mv", f"{scratch_dir}/q")
+    moved = spark.read.parquet(f"{scratch_dir}/mv").drop("ym")
+    quarantined = spark.read.parquet(f"{scratch_dir}/q")
+    assert res.counts["read"] == res.counts["kept"] + res.counts["quarantined"]
+    assert moved.count() == res.counts["kept"]
+    assert quarantined.count() == res.counts["quarantined"]
+    expected = L.ledger_intake(t.receipts, t.issues)
+    assert Counter(map(tuple, moved.select(*expected.columns).collect())) == \
+        Counter(map(tuple, expected.collect()))
+    ids = moved.select("source", "entry_id").union(quarantined.select("source", "entry_id"))
+    assert ids.count() == ids.distinct().count()
+
+
+def test_day_over_day_on_a_first_of_month_uses_the_previous_opening(spark, sf0001):
+    t = Tables(spark, sf0001)
+    run = RunPeriod.of(dt.date(2026, 3, 1))
+    got = {(r.part_no, r.cm): (r.balance_prev, r.balance_now)
+           for r in H.day_over_day_change(t.part_opening, t.receipts, t.issues, run).collect()}
+    prev = {(r.part_no, r.cm): r.balance_qty for r in P.part_balance(
+        t.part_opening, t.receipts, t.issues, RunPeriod.of(dt.date(2026, 2, 28))).collect()}
+    now = {(r.part_no, r.cm): r.balance_qty for r in P.part_balance(
+        t.part_opening, t.receipts, t.issues, run).collect()}
+    expected = {k: (prev.get(k), now.get(k)) for k in set(prev) | set(now)
+                if prev.get(k) != now.get(k)}
+    assert got == expected
+
+
+def test_reconciliation_with_a_booking_cutoff(spark, sf0001):
+    t = Tables(spark, sf0001)
+    cutoff = dt.datetime(2026, 3, 3)
+    got = {(r.part_no, r.cm): (r.expected_qty, r.stated_qty)
+           for r in H.opening_reconciliation(t.part_opening, t.receipts, t.issues, "202603",
+                                             cutoff).collect()}
+    r_cut = t.receipts.where(F.col("entry_ts") < F.lit(cutoff))
+    i_cut = t.issues.where(F.col("entry_ts") < F.lit(cutoff))
+    closing = {(r.part_no, r.cm): r.closing_qty for r in H.month_end_closing(
+        t.part_opening, r_cut, i_cut, "202602").collect()}
+    stated = {(r.part_no, r.cm): r.opening_qty for r in P.opening_balance(
+        t.part_opening, RunPeriod.of_ym("202603")).collect()}
+    expected = {k: (closing.get(k), stated.get(k)) for k in set(closing) | set(stated)
+                if closing.get(k) != stated.get(k)}
+    assert got == expected

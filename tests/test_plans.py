@@ -15,7 +15,7 @@ LAZY_JOBS = [
     "monthly_stock", "assortment_movements", "shipments", "export_sales", "domestic_sales",
     "site_transfers", "model_movement_totals", "model_inventory", "model_stock_by_day",
     "loads_without_lines", "transfer_flow_by_site", "delivery_pick_shortfall", "open_pallets",
-    "ledger_intake", "ledger_validation", "ledger_duplicates", "late_ledger_entries",
+    "kept_lines", "ledger_validation", "ledger_duplicates", "late_ledger_entries",
     "monthly_movement_summary", "store_daily_movements", "approx_active_parts",
     "approx_frequent_parts", "clean_columns", "dimension_key_conflicts", "stock_by_day",
     "day_over_day_change", "opening_reconciliation", "rollforward_openings",
