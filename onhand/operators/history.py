@@ -255,3 +255,66 @@ def demand_forecast(movements: DataFrame, period: RunPeriod, months: int = 3,
                       F.lit(RunPeriod(period.next_month).ym).alias("forecast_ym"),
                       F.round(F.col("forecast"), 4).cast(SUM_QTY).alias("forecast_qty"),
                       "months_with_issues")
+
+
+def store_stock_by_day(warehouse_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
+                       period: RunPeriod) -> DataFrame:
+    """Stock of each part in each store at the end of every day from month start to run date.
+
+    Store balances count both issue ledgers; the run date's row equals the store balance.
+    One aggregation per part, store and day, then a running sum per part and store.
+    """
+    lines = L.mtd_lines(receipts, issues, period)
+    store_change = F.when(F.col("source") == L.RECEIPT, F.col("qty")).otherwise(-F.col("qty"))
+    deltas = (lines.where(F.col("warehouse").isNotNull() & (F.col("warehouse") != ""))
+              .groupBy("part_no", "cm", "warehouse",
+                       F.col("movement_date").alias("stock_date"))
+              .agg(F.sum(store_change).alias("delta")))
+    days = F.sequence(F.lit(period.month_start), F.lit(period.run_date))
+    grid = P.store_opening(warehouse_opening, period).select(
+        "*", F.explode(days).alias("stock_date"))
+    j = grid.join(deltas, ["part_no", "cm", "warehouse", "stock_date"], "left")
+    w = (Window.partitionBy("part_no", "cm", "warehouse").orderBy("stock_date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(w)
+    return j.select("part_no", "cm", "warehouse", "stock_date",
+                    _q(F.col("opening_qty") + running).alias("balance_qty"))
+
+
+def part_turnover(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
+                  period: RunPeriod) -> DataFrame:
+    """Month-to-date stock turnover and days of cover per reported part.
+
+    ``average_stock`` is the mean of the end-of-day balances from month start to the run
+    date; ``turnover = issued_qty / average_stock`` (NULL unless the average is positive);
+    ``days_of_cover = balance_qty / (issued_qty / days elapsed)`` (NULL unless parts were
+    issued). Issues are main-ledger, as in the part balance. One pass over the ledger.
+    """
+    lines = L.period_lines(receipts, issues, period.month_start, period.run_date,
+                           ["movement_date", "part_no", "cm", "qty", "ledger"])
+    is_main = (F.col("source") == L.ISSUE) & (F.col("ledger") == L.MAIN)
+    deltas = (lines.groupBy("part_no", "cm", F.col("movement_date").alias("stock_date"))
+              .agg(F.sum(net_change(F.col("source"), F.col("ledger"), F.col("qty")))
+                   .alias("delta"),
+                   F.sum(F.when(is_main, F.col("qty"))).alias("issued")))
+    days = F.sequence(F.lit(period.month_start), F.lit(period.run_date))
+    grid = P.opening_balance(part_opening, period).select(
+        "part_no", "cm", "opening_qty", F.explode(days).alias("stock_date"))
+    j = grid.join(deltas, ["part_no", "cm", "stock_date"], "left")
+    w = (Window.partitionBy("part_no", "cm").orderBy("stock_date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    daily = j.select("part_no", "cm", "stock_date", "issued",
+                     (F.col("opening_qty") + F.sum(F.coalesce(F.col("delta"), F.lit(0)))
+                      .over(w)).alias("balance"))
+    elapsed = (period.run_date - period.month_start).days + 1
+    per_part = daily.groupBy("part_no", "cm").agg(
+        _q(F.coalesce(F.sum("issued"), F.lit(0))).alias("issued_qty"),
+        _q(F.avg("balance")).alias("average_stock"),
+        _q(F.max_by("balance", "stock_date")).alias("balance_qty"))
+    issued = F.col("issued_qty").cast("double")
+    avg_stock = F.col("average_stock").cast("double")
+    return per_part.select(
+        "part_no", "cm", "issued_qty", "average_stock", "balance_qty",
+        F.when(avg_stock > 0, issued / avg_stock).alias("turnover"),
+        F.when(issued > 0, F.col("balance_qty").cast("double") / (issued / F.lit(elapsed)))
+        .alias("days_of_cover"))

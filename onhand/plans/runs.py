@@ -586,3 +586,20 @@ def streaming_model_movements(spark: SparkSession, base_dir: str,
     _run_stream(S.start_model_movements(spark, table_path(base_dir, "assortments"), paths,
                                         RunPeriod.of(run_date), company, available_now=True))
     return S.read_model_movements(spark, paths)
+
+
+# ---------------------------------------------------------------- further stock reports
+
+def store_stock_by_day(spark: SparkSession, base_dir: str,
+                       run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Stock of each part in each store at the end of every day of the month to date."""
+    t = _t(spark, base_dir)
+    return H.store_stock_by_day(t.warehouse_opening, t.receipts, t.issues,
+                                RunPeriod.of(run_date))
+
+
+def part_turnover(spark: SparkSession, base_dir: str,
+                  run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Month-to-date turnover and days of cover per reported part."""
+    t = _t(spark, base_dir)
+    return H.part_turnover(t.part_opening, t.receipts, t.issues, RunPeriod.of(run_date))

@@ -174,3 +174,43 @@ def test_reconciliation_with_a_booking_cutoff(spark, sf0001):
     expected = {k: (closing.get(k), stated.get(k)) for k in set(closing) | set(stated)
                 if closing.get(k) != stated.get(k)}
     assert got == expected
+
+
+def test_store_stock_by_day_matches_store_balance_each_day(spark, sf0001):
+    t = Tables(spark, sf0001)
+    run = RunPeriod.of(dt.date(2026, 3, 4))
+    got = {(r.stock_date, r.part_no, r.cm, r.warehouse): r.balance_qty for r in
+           H.store_stock_by_day(t.warehouse_opening, t.receipts, t.issues, run).collect()}
+    expected = {}
+    for day in range(1, 5):
+        d = dt.date(2026, 3, day)
+        for r in P.warehouse_balance(t.warehouse_opening, t.receipts, t.issues,
+                                     RunPeriod.of(d)).collect():
+            expected[(d, r.part_no, r.cm, r.warehouse)] = r.balance_qty
+    assert got == expected
+
+
+def test_part_turnover_from_daily_balances(spark, sf0001):
+    t = Tables(spark, sf0001)
+    run = RunPeriod.of(dt.date(2026, 3, 20))
+    got = {(r.part_no, r.cm): r for r in
+           H.part_turnover(t.part_opening, t.receipts, t.issues, run).collect()}
+    daily = defaultdict(list)
+    for r in H.stock_by_day(t.part_opening, t.receipts, t.issues, run).collect():
+        daily[(r.part_no, r.cm)].append(r.balance_qty)
+    bal = {(r.part_no, r.cm): r for r in
+           P.part_balance(t.part_opening, t.receipts, t.issues, run).collect()}
+    assert set(got) == set(bal)
+    for k, r in got.items():
+        b = bal[k]
+        assert r.issued_qty == b.issued_qty and r.balance_qty == b.balance_qty
+        values = daily[k]
+        if b.opening_qty is None:
+            assert r.average_stock is None and r.turnover is None
+            continue
+        avg = sum(values) / len(values)
+        assert abs(float(r.average_stock) - float(avg)) < 1e-3
+        if avg > 0:
+            assert abs(r.turnover - float(b.issued_qty) / float(avg)) < 1e-6 * max(1, r.turnover)
+        else:
+            assert r.turnover is None
