@@ -25,6 +25,18 @@ def _q(col: Column) -> Column:
     return col.cast(SUM_QTY)
 
 
+def split_rejects(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Adds ``reject_reason``: the name of the first rule whose condition holds, else NULL.
+
+    Rows with a reason are set aside, the rest load; both sides come from one pass, and
+    ``df.groupBy("reject_reason").count()`` (or an ``Observation``) gives the counts.
+    """
+    reason = F.lit(None).cast("string")
+    for name, condition in reversed(list(rules)):
+        reason = F.when(F.coalesce(condition, F.lit(False)), F.lit(name)).otherwise(reason)
+    return df.withColumn("reject_reason", reason)
+
+
 def negative_stock_parts(balance: DataFrame) -> DataFrame:
     """Part balances below zero (NULL balances excluded)."""
     return balance.where(F.col("balance_qty") < 0).select(

@@ -148,6 +148,15 @@ def part_balance(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame
     return balance_rows(opening_balance(part_opening, period), totals).select(*BALANCE_COLUMNS)
 
 
+def nonzero_balances(balance: DataFrame, include_zero: bool = False) -> DataFrame:
+    """Balances worth publishing: non-NULL, and non-zero unless ``include_zero``.
+
+    Negative balances stay.
+    """
+    kept = balance.where(F.col("balance_qty").isNotNull())
+    return kept if include_zero else kept.where(F.col("balance_qty") != 0)
+
+
 def reject_balance(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
                    period: RunPeriod) -> DataFrame:
     """Rejected stock per part: opening rejects + rejects returned - rejects sent back."""

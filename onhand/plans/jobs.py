@@ -108,10 +108,7 @@ def sync_source(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
                 period: RunPeriod, include_zero: bool = False) -> DataFrame:
     """Balances to upsert: non-NULL, and non-zero unless ``include_zero``."""
     bal = P.part_balance(part_opening, receipts, issues, period)
-    bal = bal.where(F.col("balance_qty").isNotNull())
-    if not include_zero:
-        bal = bal.where(F.col("balance_qty") != 0)
-    return bal.select("part_no", "cm", "balance_qty")
+    return P.nonzero_balances(bal, include_zero).select("part_no", "cm", "balance_qty")
 
 
 def current_by_key(current: DataFrame) -> DataFrame:
@@ -175,18 +172,21 @@ def stale_current_stock(merged: DataFrame, balance: DataFrame) -> DataFrame:
 
 def model_set_aside(stock_balance: DataFrame, assortments: DataFrame,
                     deliveries: DataFrame) -> DataFrame:
-    """Input rows the finished-goods job cannot use (no model), with the reason."""
-    sb = stock_balance.where(F.col("model").isNull()).select(
-        F.lit("stock_balance").alias("input"), F.lit("null_model").alias("reason"),
-        F.to_json(F.struct(*stock_balance.columns)).alias("row"))
-    asr = assortments.where(F.col("model").isNull()).select(
-        F.lit("assortments").alias("input"), F.lit("null_model").alias("reason"),
-        F.to_json(F.struct(*assortments.columns)).alias("row"))
-    items = (deliveries.select("invoice_no", "order_no", "company", F.explode("items").alias("it"))
-             .where(F.col("it.model").isNull())
-             .select(F.lit("delivery_items").alias("input"), F.lit("null_model").alias("reason"),
-                     F.to_json(F.struct("invoice_no", "order_no", "company", "it")).alias("row")))
-    return sb.unionByName(asr).unionByName(items)
+    """Input rows the finished-goods job cannot use, with the reason (one row each)."""
+    from onhand.operators.checks import split_rejects
+
+    no_model = [("null_model", F.col("model").isNull())]
+    items = deliveries.select("invoice_no", "order_no", "company",
+                              F.explode("items").alias("it")).withColumn("model", F.col("it.model"))
+    parts = []
+    for name, df in [("stock_balance", stock_balance), ("assortments", assortments),
+                     ("delivery_items", items)]:
+        checked = split_rejects(df, no_model)
+        payload = [c for c in df.columns if c != "model" or name != "delivery_items"]
+        parts.append(checked.where(F.col("reject_reason").isNotNull()).select(
+            F.lit(name).alias("input"), F.col("reject_reason").alias("reason"),
+            F.to_json(F.struct(*payload)).alias("row")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def model_snapshot_rows(models: DataFrame, stock_balance: DataFrame, assortments: DataFrame,

@@ -24,6 +24,25 @@ def master_by_key(part_master: DataFrame) -> DataFrame:
     return normalize_keys(part_master)
 
 
+def part_attributes(rows: DataFrame, part_master: DataFrame, part_catalog: DataFrame,
+                    period: RunPeriod) -> DataFrame:
+    """Adds status and the eight locations by ``(part_no, cm)``, and the description, unit
+    and main supplier code by ``part_no`` alone.
+
+    A part with several distinct qualifying units repeats once per unit.
+    """
+    master = master_by_key(part_master).select("part_no", "cm", "disposal_code", "stop_date",
+                                               *LOCATIONS)
+    cat = C.catalog_by_part(part_catalog, "description", "units", "suppliers")
+    j = rows.join(master, ["part_no", "cm"], "left").join(cat, "part_no", "left")
+    return j.select(
+        "*",
+        part_status("disposal_code", "stop_date", period).alias("part_status"),
+        C.best_supplier_code(F.col("suppliers"), F.col("division"), period).alias("supplier_code"),
+        F.explode_outer(C.qualifying_units(F.col("units"), period)).alias("unit")
+    ).drop("disposal_code", "stop_date", "units", "suppliers")
+
+
 def stock_position(part_opening: DataFrame, warehouse_opening: DataFrame, receipts: DataFrame,
                    issues: DataFrame, part_master: DataFrame, part_catalog: DataFrame,
                    period: RunPeriod) -> DataFrame:
@@ -33,18 +52,9 @@ def stock_position(part_opening: DataFrame, warehouse_opening: DataFrame, receip
     and store columns all roll up from that one aggregate (see ``report_rows``).
     """
     rows = P.report_rows(part_opening, warehouse_opening, receipts, issues, period)
-    master = master_by_key(part_master).select("part_no", "cm", "disposal_code", "stop_date",
-                                               *LOCATIONS)
-    cat = C.catalog_by_part(part_catalog, "description", "units", "suppliers")
-    j = (rows.join(master, ["part_no", "cm"], "left")
-             .join(cat, "part_no", "left"))
-    j = j.select(
-        "*",
-        part_status("disposal_code", "stop_date", period).alias("part_status"),
-        P._q(F.col("opening_reject_qty") + F.col("reject_in_qty") - F.col("reject_out_qty"))
-        .alias("reject_qty"),
-        C.best_supplier_code(F.col("suppliers"), F.col("division"), period).alias("supplier_code"),
-        F.explode_outer(C.qualifying_units(F.col("units"), period)).alias("unit"))
+    rows = rows.withColumn("reject_qty", P._q(F.col("opening_reject_qty") + F.col("reject_in_qty")
+                                              - F.col("reject_out_qty")))
+    j = part_attributes(rows, part_master, part_catalog, period)
     j = j.join(C.supplier_directory(part_catalog), ["division", "supplier_code"], "left")
     return j.select(F.lit(period.run_date).alias("run_date"),
                     *[c for c in STOCK_POSITION_COLUMNS if c != "run_date"])

@@ -96,8 +96,20 @@ def read_days(spark: SparkSession, target: str, schema: T.StructType, day_col: s
     return df.where((F.col(day_col) >= F.lit(first)) & (F.col(day_col) <= F.lit(last)))
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Column) -> DataFrame:
+    """One row per key: the row with the largest ``order_by`` value.
+
+    A map-side-combined ``max_by`` aggregation, so a key repeated very often is reduced
+    before the shuffle rather than sorted in one task.
+    """
+    values = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), order_by).alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
-           on_update: dict[str, Column], on_insert: dict[str, Column]) -> DataFrame:
+           on_update: dict[str, Column], on_insert: dict[str, Column],
+           order_by: Column | None = None) -> DataFrame:
     """Merge ``source`` into ``target`` by ``keys``: update matches, insert new keys, keep the rest.
 
     Both sides must be unique on ``keys``. Expressions in ``on_update`` and ``on_insert`` name
@@ -105,7 +117,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     from ``on_update`` keeps its value, one missing from ``on_insert`` is NULL. Returns every
     row of the new version with ``action`` (``updated``, ``inserted``, ``untouched``) and
     ``t_<col>`` before values; nothing is deleted. One full outer join, shuffled on ``keys``.
+    With ``order_by``, a source key given more than once keeps the row with the largest
+    value; without it the source must be unique on ``keys``.
     """
+    if order_by is not None:
+        source = first_per_key(source, keys, order_by)
     t = target.select(*keys, *[F.col(c).alias(f"t_{c}") for c in target.columns if c not in keys],
                       F.lit(True).alias("_in_t"))
     s = source.select(*keys, *[F.col(c).alias(f"s_{c}") for c in source.columns if c not in keys],

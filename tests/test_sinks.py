@@ -176,3 +176,32 @@ def test_model_snapshot_clears_the_day_and_sets_aside_rows_without_model(spark,
     assert res.rows_written == 0
     assert sinks.read_days(spark, target, schemas.MODEL_STOCK_DAILY, "snapshot_date",
                            RUN.run_date).count() == 0
+
+
+def test_append_rows_stamps_audit_columns(spark, scratch_dir):
+    target = f"{scratch_dir}/appended"
+    rows = spark.createDataFrame([("X1", Decimal("1.5"))], "part_no string, stock_qty decimal(18,4)")
+    for _ in range(2):
+        sinks.append_rows(rows, target, {"created_by": F.lit("BATCH"),
+                                         "created_ts": F.lit(RUN_TS).cast("timestamp_ntz")})
+    got = [tuple(r) for r in spark.read.parquet(target).collect()]
+    assert got == [("X1", Decimal("1.5"), "BATCH", RUN_TS)] * 2
+
+
+def test_upsert_keeps_the_largest_source_row_per_key(spark):
+    target = spark.createDataFrame([("X1", Decimal(5))], "k string, v decimal(28,4)")
+    source = spark.createDataFrame([("X1", Decimal(7)), ("X1", Decimal(9)), ("X2", Decimal(1)),
+                                    ("X2", Decimal(3))], "k string, v decimal(28,4)")
+    out = sinks.upsert(target, source, ["k"], on_update={"v": F.col("s_v")},
+                       on_insert={"v": F.col("s_v")}, order_by=F.col("v"))
+    assert sorted((r.k, r.v, r.action) for r in out.collect()) == [
+        ("X1", Decimal(9), "updated"), ("X2", Decimal(3), "inserted")]
+
+
+def test_split_rejects_names_the_first_failing_rule(spark):
+    from onhand.operators.checks import split_rejects
+
+    df = spark.createDataFrame([(None, None), ("M", None), ("M", 1)], "model string, qty int")
+    out = split_rejects(df, [("null_model", F.col("model").isNull()),
+                             ("null_qty", F.col("qty").isNull())])
+    assert [r.reject_reason for r in out.collect()] == ["null_model", "null_qty", None]
