@@ -107,6 +107,29 @@ def period_lines(receipts: DataFrame | None, issues: DataFrame | None, first: dt
     return dedupe_lines(_typed(kept).select(*cols))
 
 
+def movement_lines(movements: DataFrame, first: dt.date, last: dt.date,
+                   columns: list[str] | None = None) -> DataFrame:
+    """Lines of the typed movement table dated ``first <= movement_date <= last``.
+
+    The table written by the intake job is partitioned by month (``ym``), so the month
+    filter prunes partitions and the lines need no parsing or deduplication again. Lines
+    with a NULL quantity were quarantined at intake; sums are the same, line counts omit
+    them.
+    """
+    months, d = [], first.replace(day=1)
+    while d <= last:
+        months.append(d.strftime("%Y%m"))
+        d = RunPeriod(d).next_month
+    rows = movements
+    if "ym" in movements.columns:
+        rows = rows.where(F.col("ym").isin(*months))
+    rows = rows.where((F.col("movement_date") >= F.lit(first))
+                      & (F.col("movement_date") <= F.lit(last)))
+    cols = ["source", "entry_id"] + [c for c in (columns or LINE_COLUMNS)
+                                     if c not in ("source", "entry_id")]
+    return rows.select(*cols)
+
+
 def mtd_lines(receipts: DataFrame | None, issues: DataFrame | None,
               period: RunPeriod) -> DataFrame:
     """Month-to-date lines of one run: ``month_start <= movement_date <= run_date``."""

@@ -135,16 +135,24 @@ BALANCE_COLUMNS = ["part_no", "cm", "division", "opening_qty", "received_qty", "
                    "balance_qty"]
 
 
-def part_balance(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
-                 period: RunPeriod) -> DataFrame:
+def _mtd(receipts: DataFrame | None, issues: DataFrame | None, period: RunPeriod,
+         lines: DataFrame | None, columns: list[str] | None = None) -> DataFrame:
+    if lines is not None:
+        return lines
+    return L.period_lines(receipts, issues, period.month_start, period.run_date, columns)
+
+
+def part_balance(part_opening: DataFrame, receipts: DataFrame | None,
+                 issues: DataFrame | None, period: RunPeriod, *,
+                 lines: DataFrame | None = None) -> DataFrame:
     """Stock on hand per part on the run date.
 
     ``balance_qty = opening_qty + received_qty - issued_qty`` over month-to-date lines,
-    main issue ledger only; NULL when the opening is NULL; negatives stay.
+    main issue ledger only; NULL when the opening is NULL; negatives stay. ``lines`` may
+    give the month-to-date lines directly (e.g. :func:`onhand.operators.ledger.movement_lines`
+    over the movement table) instead of the raw extracts.
     """
-    lines = L.period_lines(receipts, issues, period.month_start, period.run_date,
-                           PART_LINE_COLUMNS)
-    totals = part_totals(lines)
+    totals = part_totals(_mtd(receipts, issues, period, lines, PART_LINE_COLUMNS))
     return balance_rows(opening_balance(part_opening, period), totals).select(*BALANCE_COLUMNS)
 
 
@@ -210,13 +218,14 @@ def store_opening(warehouse_opening: DataFrame, period: RunPeriod) -> DataFrame:
         _q(_sum_or_null_if_any_null("opening_qty")).alias("opening_qty"))
 
 
-def warehouse_balance(warehouse_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
-                      period: RunPeriod) -> DataFrame:
+def warehouse_balance(warehouse_opening: DataFrame, receipts: DataFrame | None,
+                      issues: DataFrame | None, period: RunPeriod, *,
+                      lines: DataFrame | None = None) -> DataFrame:
     """Stock per part and store on the run date, counting both issue ledgers.
 
     Movements at stores without an opening row are ignored.
     """
-    totals = store_totals(L.mtd_lines(receipts, issues, period))
+    totals = store_totals(_mtd(receipts, issues, period, lines))
     j = store_opening(warehouse_opening, period).join(
         totals, ["part_no", "cm", "warehouse"], "left")
     received = F.coalesce(F.col("received_qty"), zero())
@@ -252,8 +261,9 @@ def all_issues(issues: DataFrame, period: RunPeriod) -> DataFrame:
                         "cm", "warehouse", "qty", "reject_flag", "ledger")
 
 
-def report_rows(part_opening: DataFrame, warehouse_opening: DataFrame, receipts: DataFrame,
-                issues: DataFrame, period: RunPeriod) -> DataFrame:
+def report_rows(part_opening: DataFrame, warehouse_opening: DataFrame,
+                receipts: DataFrame | None, issues: DataFrame | None, period: RunPeriod, *,
+                lines: DataFrame | None = None) -> DataFrame:
     """Part balances, reject measures and the nine store columns in one pass.
 
     The month-to-date lines are aggregated once per ``(part_no, cm, warehouse)``; that
@@ -261,7 +271,7 @@ def report_rows(part_opening: DataFrame, warehouse_opening: DataFrame, receipts:
     already hash-partitioned on them, so no extra shuffle) and rolled up once per part:
     the sums give the part totals, conditional maxima the store columns.
     """
-    totals = store_totals(L.mtd_lines(receipts, issues, period))
+    totals = store_totals(_mtd(receipts, issues, period, lines))
     stores = store_opening(warehouse_opening, period).withColumn("has_store", F.lit(True))
     j = totals.join(stores, ["part_no", "cm", "warehouse"], "full")
     store_balance = (F.col("opening_qty") + F.coalesce(F.col("received_qty"), zero())

@@ -43,15 +43,17 @@ def part_attributes(rows: DataFrame, part_master: DataFrame, part_catalog: DataF
     ).drop("disposal_code", "stop_date", "units", "suppliers")
 
 
-def stock_position(part_opening: DataFrame, warehouse_opening: DataFrame, receipts: DataFrame,
-                   issues: DataFrame, part_master: DataFrame, part_catalog: DataFrame,
-                   period: RunPeriod) -> DataFrame:
+def stock_position(part_opening: DataFrame, warehouse_opening: DataFrame,
+                   receipts: DataFrame | None, issues: DataFrame | None, part_master: DataFrame,
+                   part_catalog: DataFrame, period: RunPeriod, *,
+                   lines: DataFrame | None = None) -> DataFrame:
     """The 30-column morning stock report, one row per reported part and qualifying unit.
 
     The ledger is deduplicated and aggregated once per part and store; part totals, rejects
-    and store columns all roll up from that one aggregate (see ``report_rows``).
+    and store columns all roll up from that one aggregate (see ``report_rows``). ``lines``
+    may give the month-to-date lines from the movement table instead of the raw extracts.
     """
-    rows = P.report_rows(part_opening, warehouse_opening, receipts, issues, period)
+    rows = P.report_rows(part_opening, warehouse_opening, receipts, issues, period, lines=lines)
     rows = rows.withColumn("reject_qty", P._q(F.col("opening_reject_qty") + F.col("reject_in_qty")
                                               - F.col("reject_out_qty")))
     j = part_attributes(rows, part_master, part_catalog, period)

@@ -214,3 +214,21 @@ def test_part_turnover_from_daily_balances(spark, sf0001):
             assert abs(r.turnover - float(b.issued_qty) / float(avg)) < 1e-6 * max(1, r.turnover)
         else:
             assert r.turnover is None
+
+
+def test_reports_from_the_movement_table_equal_reports_from_the_extracts(spark, sf0001,
+                                                                         scratch_dir):
+    from onhand.plans import reports as R
+
+    t = Tables(spark, sf0001)
+    run = RunPeriod.of(dt.date(2026, 3, 20))
+    J.ledger_intake(t.receipts, t.issues, f"{scratch_dir}/mv", f"{scratch_dir}/q")
+    movements = spark.read.parquet(f"{scratch_dir}/mv")
+    lines = L.movement_lines(movements, run.month_start, run.run_date)
+    plan = R.stock_position(t.part_opening, t.warehouse_opening, None, None, t.part_master,
+                            t.part_catalog, run, lines=lines)
+    assert "PartitionFilters: [isnotnull(ym" in plan._jdf.queryExecution().executedPlan() \
+        .toString()
+    direct = R.stock_position(t.part_opening, t.warehouse_opening, t.receipts, t.issues,
+                              t.part_master, t.part_catalog, run)
+    assert Counter(map(tuple, plan.collect())) == Counter(map(tuple, direct.collect()))
