@@ -192,7 +192,9 @@ def site_transfers(transfers: DataFrame, period: RunPeriod,
     t = received_transfers(transfers, period).where(
         (F.col("from_site") == F.lit(home_site)) | (F.col("to_site") == F.lit(home_site)))
     rows = t.select("*", F.explode_outer("lines").alias("ln"))
-    return (rows.orderBy("received_ts")
+    # Ties in receipt time may come in any order; the extra sort columns let the range
+    # partitioning of the sort split a timestamp shared by very many lines.
+    return (rows.orderBy("received_ts", "transfer_no", F.col("ln.model"), F.col("ln.pallet_type"))
                 .select(F.to_date("received_ts").alias("received_date"),
                         F.when(F.col("ln").isNotNull(), F.col("transfer_no")).alias("transfer_no"),
                         F.col("ln.model").alias("model"),
