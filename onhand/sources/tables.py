@@ -19,11 +19,15 @@ class SchemaMismatch(ValueError):
 
 
 def _comparable(dtype: T.DataType) -> str:
-    # Nullability is not part of the contract of an extract; names and types are.
+    # Nullability is not part of the contract of an extract; names and types are. Whether a
+    # session infers zone-less parquet timestamps as TIMESTAMP or TIMESTAMP_NTZ is a
+    # session setting, so both count as a timestamp; the read uses the declared type.
     if isinstance(dtype, T.StructType):
         return "struct<" + ",".join(f"{f.name}:{_comparable(f.dataType)}" for f in dtype) + ">"
     if isinstance(dtype, T.ArrayType):
         return f"array<{_comparable(dtype.elementType)}>"
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return "timestamp"
     return dtype.simpleString()
 
 
