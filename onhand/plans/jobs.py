@@ -260,29 +260,31 @@ def ledger_intake(receipts: DataFrame, issues: DataFrame, movements_target: str,
                   quarantine_target: str) -> JobResult:
     """Load the ledger into the typed movement table and the quarantine table.
 
-    One pass: every distinct line is typed and checked, staged once, then split into
-    ``movements_target`` (partitioned by movement month ``ym`` so later jobs can prune) and
-    ``quarantine_target`` (with the first failing reason). Counts of distinct lines read,
-    kept and quarantined are observed while staging; kept plus quarantined equals read.
+    Every distinct line is typed and checked once; the checked lines are kept on executors
+    (memory, spilling to disk) while ``movements_target`` (partitioned by movement month
+    ``ym`` so later jobs can prune) and ``quarantine_target`` (with the first failing
+    reason) are written from them. A lost cached block is recomputed from the extracts.
+    Counts of distinct lines read, kept and quarantined are observed during the first
+    write; kept plus quarantined equals read. Rerunning replaces both tables.
     """
+    from pyspark import StorageLevel
+
     from onhand.operators import ledger as L
 
-    spark = receipts.sparkSession
     obs = Observation("ledger_intake")
     bad = F.col("reason").isNotNull()
     lines = L.split_ledger(receipts, issues).observe(
         obs, F.count(F.lit(1)).alias("read"), F.count(F.when(~bad, F.lit(1))).alias("kept"),
         F.count(F.when(bad, F.lit(1))).alias("quarantined"))
-    staging = sinks._stage(lines, movements_target)
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        staged = spark.read.parquet(staging)
         columns = [f.name for f in schemas.MOVEMENTS]
-        (staged.where(~bad).select(*columns,
-                                   F.date_format("movement_date", "yyyyMM").alias("ym"))
+        (lines.where(~bad).select(*columns,
+                                  F.date_format("movement_date", "yyyyMM").alias("ym"))
          .write.mode("overwrite").partitionBy("ym").parquet(movements_target))
-        (staged.where(bad).select("source", "entry_id", "reason")
+        (lines.where(bad).select("source", "entry_id", "reason")
          .write.mode("overwrite").parquet(quarantine_target))
     finally:
-        sinks.remove_own_folder(spark, staging)
+        lines.unpersist()
     counts = {k: int(v) for k, v in obs.get.items()}
     return JobResult("ledger_intake", movements_target, counts["kept"], counts)
