@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from onhand.functions.dates import RunPeriod, parse_yyyymmdd, text_date_prefilter
 from onhand.functions.keys import key_ok, normalize_keys, trim_text
 from onhand.functions.status import ACTIVE, part_status
-from onhand.operators import catalog as C
 from onhand.operators import ledger as L
 from onhand.operators import parts as P
 from onhand.sources.schemas import SUM_QTY
