@@ -279,7 +279,8 @@ def start_part_stock_sync(spark: SparkSession, part_opening: DataFrame, current:
 
     Zero balances are written too. The first batch covers every opening key. Each batch
     writes a full new version ``versions/batch_id=N`` from the newest older version, so a
-    replayed batch rebuilds the same version; nothing is ever deleted.
+    replayed batch rebuilds the same version; nothing is ever deleted. A later batch reads
+    only the totals it just logged, not the whole log, and does not re-run the stream.
     """
     from onhand.plans import jobs as J
 
@@ -292,12 +293,16 @@ def start_part_stock_sync(spark: SparkSession, part_opening: DataFrame, current:
         if older:
             target = spark.read.parquet(_batch_folder(versions, older[-1])).select(
                 *J.SYNCED_COLUMNS)
-            changed = batch.select("part_no", "cm")
+            # Update mode logs exactly the parts this batch changed, with their new totals.
+            totals = spark.read.schema(TOTALS_SCHEMA).parquet(_batch_folder(totals_log,
+                                                                            batch_id))
+            keys = opening.join(totals.select("part_no", "cm"), ["part_no", "cm"],
+                                "left_semi")
         else:
             target = J.current_by_key(current)
-            changed = opening.select("part_no", "cm")
-        totals = latest_per_key(spark, totals_log, ["part_no", "cm"], TOTALS_SCHEMA)
-        bal = _balances(opening.join(changed, ["part_no", "cm"], "left_semi"), totals)
+            totals = latest_per_key(spark, totals_log, ["part_no", "cm"], TOTALS_SCHEMA)
+            keys = opening
+        bal = _balances(keys, totals)
         source = bal.where(F.col("balance_qty").isNotNull()).select("part_no", "cm",
                                                                     "balance_qty")
         merged = J.sync_plan(target, source, dt.datetime.now())
