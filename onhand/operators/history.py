@@ -92,17 +92,20 @@ def day_over_day_change(part_opening: DataFrame, receipts: DataFrame, issues: Da
     one side counts as NULL there.
     """
     prev = period.previous_day()
-    now = P.part_balance(part_opening, receipts, issues, period)
     if prev.ym == period.ym:
-        # Same month: both balances come from one aggregation over the run's lines.
-        lines = L.mtd_lines(receipts, issues, period)
+        # Same month: one aggregation over the run's lines gives the month-to-date totals
+        # and the run date's own change, so the ledger is read once.
+        lines = L.period_lines(receipts, issues, period.month_start, period.run_date,
+                               P.PART_LINE_COLUMNS + ["movement_date"])
         change = net_change(F.col("source"), F.col("ledger"), F.col("qty"))
-        today = lines.where(F.col("movement_date") == F.lit(period.run_date)) \
-            .groupBy("part_no", "cm").agg(F.sum(change).alias("today"))
-        j = now.join(today, ["part_no", "cm"], "left").select(
+        today = F.sum(F.when(F.col("movement_date") == F.lit(period.run_date), change))
+        totals = P.part_totals(lines, {"today": today})
+        now = P.balance_rows(P.opening_balance(part_opening, period), totals)
+        j = now.select(
             "part_no", "cm", F.col("balance_qty").alias("balance_now"),
             _q(F.col("balance_qty") - F.coalesce(F.col("today"), F.lit(0))).alias("balance_prev"))
     else:
+        now = P.part_balance(part_opening, receipts, issues, period)
         before = P.part_balance(part_opening, receipts, issues, prev)
         j = (before.select("part_no", "cm", F.col("balance_qty").alias("balance_prev"))
              .join(now.select("part_no", "cm", F.col("balance_qty").alias("balance_now")),

@@ -95,12 +95,16 @@ PART_MEASURES = ["received_qty", "reject_out_qty", "issued_qty", "reject_in_qty"
 PART_LINE_COLUMNS = ["part_no", "cm", "qty", "reject_flag", "ledger"]
 
 
-def part_totals(lines: DataFrame) -> DataFrame:
+def part_totals(lines: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Per part, from deduplicated lines: receipts (net and rejects sent back) and main-ledger
-    issues (net and rejects returned), every store included."""
+    issues (net and rejects returned), every store included.
+
+    ``extra`` adds further aggregates to the same pass; :func:`balance_rows` carries them on.
+    """
     m = _line_measures()
     return lines.groupBy("part_no", "cm").agg(
-        *[_q(F.coalesce(F.sum(m[c]), zero())).alias(c) for c in PART_MEASURES])
+        *[_q(F.coalesce(F.sum(m[c]), zero())).alias(c) for c in PART_MEASURES],
+        *[agg.alias(name) for name, agg in (extra or {}).items()])
 
 
 def store_totals(lines: DataFrame) -> DataFrame:

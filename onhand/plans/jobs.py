@@ -159,9 +159,15 @@ def sync_actions(merged: DataFrame) -> DataFrame:
                          F.col("stock_qty").alias("stock_after"))
 
 
-def stale_current_stock(merged: DataFrame, balance: DataFrame) -> DataFrame:
-    """Synced rows left untouched although the part's balance is now zero or unknown."""
-    j = merged.select(*SYNCED_COLUMNS).join(
+def stale_current_stock(current: DataFrame, balance: DataFrame) -> DataFrame:
+    """Current-stock rows the sync leaves untouched although the part's balance is now zero
+    or unknown.
+
+    The sync publishes only non-NULL, non-zero balances, so such a key is never matched and
+    its row stays exactly as it is in ``current``. Comparing the table with the balances
+    therefore needs one balance plan and no sync plan.
+    """
+    j = current_by_key(current).select(*SYNCED_COLUMNS).join(
         balance.select("part_no", "cm", "balance_qty"), ["part_no", "cm"], "inner")
     stale = ((F.col("balance_qty").isNull() | (F.col("balance_qty") == 0))
              & ~F.col("stock_qty").eqNullSafe(F.col("balance_qty")))

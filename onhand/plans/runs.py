@@ -489,13 +489,12 @@ def part_stock_sync_actions(spark: SparkSession, base_dir: str,
     return J.sync_actions(merged)
 
 
-def stale_current_stock(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE,
-                        run_ts: dt.datetime | None = None) -> DataFrame:
+def stale_current_stock(spark: SparkSession, base_dir: str,
+                        run_date: dt.date = params.RUN_DATE) -> DataFrame:
     """Current-stock rows the sync leaves stale although the balance is zero or unknown."""
-    t, period, source = _sync_inputs(spark, base_dir, run_date, False)
-    merged = J.sync_plan(t.part_stock_current, source, run_ts or params.run_ts_for(run_date))
-    bal = P.part_balance(t.part_opening, t.receipts, t.issues, period)
-    return J.stale_current_stock(merged, bal)
+    t = _t(spark, base_dir)
+    bal = P.part_balance(t.part_opening, t.receipts, t.issues, RunPeriod.of(run_date))
+    return J.stale_current_stock(t.part_stock_current, bal)
 
 
 def model_snapshot(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE,

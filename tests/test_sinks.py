@@ -118,8 +118,9 @@ def test_sync_actions_and_stale_rows(spark):
     from onhand.operators import parts as P
 
     bal = P.part_balance(opening, r, i, RUN)
-    stale = sorted(r.part_no for r in J.stale_current_stock(merged, bal).collect())
+    stale = sorted(r.part_no for r in J.stale_current_stock(current, bal).collect())
     assert stale == ["X2", "X5"]
+    assert all(actions[p][0] == "untouched" for p in stale)
 
 
 def test_empty_source_changes_nothing(spark, scratch_dir):
