@@ -222,12 +222,14 @@ def transfer_flow_by_site(transfers: DataFrame, period: RunPeriod) -> DataFrame:
     return agg.withColumn("net_qty", _q(F.col("in_qty") - F.col("out_qty")))
 
 
-def model_movement_totals(movements: DataFrame, shipped: DataFrame, domestic: DataFrame,
-                          period: RunPeriod) -> DataFrame:
+def model_movement_totals(movements: DataFrame, shipped: DataFrame,
+                          domestic: DataFrame | None, period: RunPeriod) -> DataFrame:
     """Per model, from month start to the run date: assortments in and out, shipped, domestic.
 
     ``movements`` is :func:`assortment_movements`, ``shipped`` :func:`shipments`, ``domestic``
     :func:`domestic_sales`. Directions other than exactly ``IN`` and ``OUT`` are ignored.
+    With ``domestic=None`` the deliveries are not read for domestic sales and the result has
+    no ``domestic_qty`` column (the inventory formula does not use it).
     """
     none = F.lit(None).cast(SUM_QTY)
     cut = F.lit(period.run_date)
@@ -235,15 +237,19 @@ def model_movement_totals(movements: DataFrame, shipped: DataFrame, domestic: Da
         "model",
         F.when(F.col("direction") == F.lit(IN), F.col("qty")).alias("assort_in_qty"),
         F.when(F.col("direction") == F.lit(OUT), F.col("qty")).alias("assort_out_qty"),
-        none.alias("shipped_qty"), none.alias("domestic_qty"))
+        none.alias("shipped_qty"))
     s = shipped.where(F.col("load_date") <= cut).select(
         "model", none.alias("assort_in_qty"), none.alias("assort_out_qty"),
-        F.col("picked_qty").alias("shipped_qty"), none.alias("domestic_qty"))
-    d = domestic.where(F.col("delivery_date") <= cut).select(
-        "model", none.alias("assort_in_qty"), none.alias("assort_out_qty"),
-        none.alias("shipped_qty"), F.col("picked_qty").alias("domestic_qty"))
-    rows = a.unionByName(s).unionByName(d).where(F.col("model").isNotNull())
-    cols = ["assort_in_qty", "assort_out_qty", "shipped_qty", "domestic_qty"]
+        F.col("picked_qty").alias("shipped_qty"))
+    rows = a.unionByName(s)
+    cols = ["assort_in_qty", "assort_out_qty", "shipped_qty"]
+    if domestic is not None:
+        d = domestic.where(F.col("delivery_date") <= cut).select(
+            "model", none.alias("assort_in_qty"), none.alias("assort_out_qty"),
+            none.alias("shipped_qty"), F.col("picked_qty").alias("domestic_qty"))
+        rows = rows.withColumn("domestic_qty", none).unionByName(d)
+        cols.append("domestic_qty")
+    rows = rows.where(F.col("model").isNotNull())
     return rows.groupBy("model").agg(*[_q(F.coalesce(F.sum(c), zero())).alias(c) for c in cols])
 
 
@@ -271,8 +277,7 @@ def model_inventory(models: DataFrame, stock_balance: DataFrame, assortments: Da
     Domestic and export sales and transfers do not enter the formula.
     """
     totals = model_movement_totals(assortment_movements(assortments, period, company),
-                                   shipments(deliveries, period),
-                                   domestic_sales(deliveries, period, company), period)
+                                   shipments(deliveries, period), None, period)
     return model_inventory_from(F.broadcast(active_model_names(models)),
                                 monthly_stock(stock_balance, period, company, sites), totals)
 
