@@ -160,21 +160,6 @@ def ledger_validation(receipts: DataFrame, issues: DataFrame) -> DataFrame:
     return dedupe_lines(lines.where(F.col("reason").isNotNull()))
 
 
-def split_ledger(receipts: DataFrame, issues: DataFrame) -> DataFrame:
-    """Every distinct line typed, with ``reason`` NULL for lines that pass.
-
-    One pass feeds both the movement table and the quarantine table.
-    """
-    lines = raw_lines(receipts, issues)
-    return dedupe_lines(lines.select(
-        "source", "entry_id",
-        parse_yyyymmdd("date_text").alias("movement_date"),
-        trim_text("part_no").alias("part_no"), trim_text("cm").alias("cm"),
-        trim_text("warehouse").alias("warehouse"), "qty",
-        trim_text("reject_flag").alias("reject_flag"), "ledger", "entry_ts",
-        failure_reason().alias("reason")))
-
-
 def ledger_duplicates(receipts: DataFrame, issues: DataFrame) -> DataFrame:
     """``(source, entry_id)`` carried by more than one raw row, with the number of copies."""
     ids = (receipts.select(F.lit(RECEIPT).alias("source"), "entry_id")

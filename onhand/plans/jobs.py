@@ -266,31 +266,26 @@ def ledger_intake(receipts: DataFrame, issues: DataFrame, movements_target: str,
                   quarantine_target: str) -> JobResult:
     """Load the ledger into the typed movement table and the quarantine table.
 
-    Every distinct line is typed and checked once; the checked lines are kept on executors
-    (memory, spilling to disk) while ``movements_target`` (partitioned by movement month
-    ``ym`` so later jobs can prune) and ``quarantine_target`` (with the first failing
-    reason) are written from them. A lost cached block is recomputed from the extracts.
-    Counts of distinct lines read, kept and quarantined are observed during the first
-    write; kept plus quarantined equals read. Rerunning replaces both tables.
+    Two passes over the extracts, with nothing cached. The first writes every distinct
+    passing line to ``movements_target``, partitioned by movement month ``ym`` so later
+    jobs can prune. The second reads only the columns the checks need, keeps the failing
+    lines before its shuffle and writes them with the first failing reason to
+    ``quarantine_target``. Holding the typed ledger on executors instead would spill it,
+    several times its parquet size, to local disks. A line passes or fails the same way in
+    every copy, so the counts observed while writing (distinct lines kept and quarantined)
+    add up to the distinct lines read. Rerunning replaces both tables.
     """
-    from pyspark import StorageLevel
-
     from onhand.operators import ledger as L
 
-    obs = Observation("ledger_intake")
-    bad = F.col("reason").isNotNull()
-    lines = L.split_ledger(receipts, issues).observe(
-        obs, F.count(F.lit(1)).alias("read"), F.count(F.when(~bad, F.lit(1))).alias("kept"),
-        F.count(F.when(bad, F.lit(1))).alias("quarantined"))
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        columns = [f.name for f in schemas.MOVEMENTS]
-        (lines.where(~bad).select(*columns,
-                                  F.date_format("movement_date", "yyyyMM").alias("ym"))
-         .write.mode("overwrite").partitionBy("ym").parquet(movements_target))
-        (lines.where(bad).select("source", "entry_id", "reason")
-         .write.mode("overwrite").parquet(quarantine_target))
-    finally:
-        lines.unpersist()
-    counts = {k: int(v) for k, v in obs.get.items()}
+    kept_obs, bad_obs = Observation("ledger_kept"), Observation("ledger_quarantined")
+    columns = [f.name for f in schemas.MOVEMENTS]
+    (L.ledger_intake(receipts, issues).observe(kept_obs, F.count(F.lit(1)).alias("kept"))
+     .select(*columns, F.date_format("movement_date", "yyyyMM").alias("ym"))
+     .write.mode("overwrite").partitionBy("ym").parquet(movements_target))
+    (L.ledger_validation(receipts, issues)
+     .observe(bad_obs, F.count(F.lit(1)).alias("quarantined"))
+     .select("source", "entry_id", "reason")
+     .write.mode("overwrite").parquet(quarantine_target))
+    counts = {k: int(v) for k, v in {**kept_obs.get, **bad_obs.get}.items()}
+    counts["read"] = counts["kept"] + counts["quarantined"]
     return JobResult("ledger_intake", movements_target, counts["kept"], counts)
