@@ -1,7 +1,9 @@
 """Finished goods: active models, monthly stock, assortments, deliveries and transfers.
 
-``models`` and ``stock_balance`` stop growing near a few thousand rows, so their derived
-frames are broadcast. Deliveries and transfers carry their loads, items and lines as
+Joins carry no broadcast hints: the model master and monthly stock are small in practice,
+but nothing bounds them, so Spark broadcasts them only when its size estimate or the
+shuffle size measured by adaptive execution is under the broadcast threshold, and uses a
+shuffled join otherwise. Deliveries and transfers carry their loads, items and lines as
 nested lists; those are exploded in place and aggregated map-side before any shuffle.
 """
 
@@ -256,10 +258,9 @@ def model_movement_totals(movements: DataFrame, shipped: DataFrame,
 def model_inventory_from(active: DataFrame, stock: DataFrame, totals: DataFrame) -> DataFrame:
     """``inventory_qty = opening + assort_in - shipped - assort_out`` per active model.
 
-    Every missing term is 0, so an idle model reports 0; negatives stay. ``active`` and
-    ``stock`` come from bounded master tables and are broadcast.
+    Every missing term is 0, so an idle model reports 0; negatives stay.
     """
-    j = (active.join(F.broadcast(stock.select("model", "opening_qty")), "model", "left")
+    j = (active.join(stock.select("model", "opening_qty"), "model", "left")
                .join(totals, "model", "left"))
     def term(c: str) -> Column:
         return F.coalesce(F.col(c), zero())
@@ -278,7 +279,7 @@ def model_inventory(models: DataFrame, stock_balance: DataFrame, assortments: Da
     """
     totals = model_movement_totals(assortment_movements(assortments, period, company),
                                    shipments(deliveries, period), None, period)
-    return model_inventory_from(F.broadcast(active_model_names(models)),
+    return model_inventory_from(active_model_names(models),
                                 monthly_stock(stock_balance, period, company, sites), totals)
 
 
@@ -302,8 +303,8 @@ def model_stock_by_day(models: DataFrame, stock_balance: DataFrame, assortments:
               .groupBy("model", "stock_date").agg(F.sum("delta").alias("delta")))
     stock = monthly_stock(stock_balance, period, company, sites).select("model", "opening_qty")
     days = F.sequence(F.lit(period.month_start), F.lit(period.run_date))
-    grid = (F.broadcast(active_model_names(models))
-            .join(F.broadcast(stock), "model", "left")
+    grid = (active_model_names(models)
+            .join(stock, "model", "left")
             .select("model", "opening_qty", F.explode(days).alias("stock_date")))
     j = grid.join(deltas, ["model", "stock_date"], "left")
     w = Window.partitionBy("model").orderBy("stock_date").rowsBetween(
