@@ -13,6 +13,7 @@ from onhand.functions.keys import key_ok, normalize_keys, trim_text
 from onhand.functions.status import ACTIVE, part_status
 from onhand.operators import ledger as L
 from onhand.operators import parts as P
+from onhand.session import ensure_checkpoint_dir
 from onhand.sources.schemas import SUM_QTY
 
 # Number of hash buckets a per-store ranking is split into before the final ranking, so no
@@ -220,11 +221,14 @@ def approx_active_parts(movements: DataFrame, rsd: float = 0.01) -> DataFrame:
 def frequent_parts(issue_lines: DataFrame, threshold: float) -> DataFrame:
     """Parts whose share of all issue lines is at least ``threshold``.
 
-    Counts are exact (map-side combined per part); the total is a scalar subquery, so
-    nothing passes through the driver.
+    Counts are exact (map-side combined per part). The counts, one row per part, are
+    checkpointed to the shared checkpoint folder, so the total (a scalar subquery over them)
+    and the shares read the same counts and the lines are scanned and deduplicated once.
+    Nothing passes through the driver.
     """
-    counts = issue_lines.groupBy("part_no", "cm").agg(F.count(F.lit(1)).alias("n"))
-    total = issue_lines.select(F.count(F.lit(1))).scalar()
+    ensure_checkpoint_dir(issue_lines.sparkSession)
+    counts = issue_lines.groupBy("part_no", "cm").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counts.select(F.sum("n")).scalar()
     return (counts.select("part_no", "cm", (F.col("n") / total).cast("double").alias("line_share"))
                   .where(F.col("line_share") >= F.lit(threshold)))
 
