@@ -1,5 +1,5 @@
 """Physical plans: no Python UDFs, no cartesian products, filters pushed to the scans, and
-the morning report reads each ledger once."""
+the morning report and the single-balance checks read each ledger once."""
 
 from __future__ import annotations
 
@@ -51,6 +51,26 @@ def test_report_reads_each_ledger_once(spark, sf0001):
     assert text.count("receipts.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["day_over_day_change", "stale_current_stock"])
+def test_single_balance_jobs_read_each_ledger_once(name, spark, sf0001):
+    text = _plan(getattr(runs, name)(spark, sf0001))
+    assert text.count("issues.parquet") == 1
+    assert text.count("receipts.parquet") == 1
+
+
+def test_frequent_parts_shares_read_the_checkpointed_counts(spark, sf0001):
+    # The counts were computed, with one read of the issues, when the plan was built.
+    text = _plan(runs.approx_frequent_parts(spark, sf0001))
+    assert text.count("issues.parquet") == 0
+
+
+def test_inventory_reads_deliveries_only_for_shipments(spark, sf0001):
+    # Shipments join first load days to picked items: two reads. Domestic sales are not
+    # part of the inventory formula and must not add a third.
+    text = _plan(runs.model_inventory(spark, sf0001))
+    assert text.count("deliveries.parquet") == 2
+
+
 def test_scans_read_only_the_needed_columns(spark, sf0001):
     plan = _plan(runs.part_balance(spark, sf0001))
     assert "ReadSchema: struct<entry_id:bigint,receipt_date:string,part_no:string,cm:string," \
