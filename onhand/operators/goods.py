@@ -121,12 +121,30 @@ def shipments(deliveries: DataFrame, period: RunPeriod) -> DataFrame:
 
     Items of every row with the same invoice and order count, whatever the company, flags or
     dates. A delivery without items keeps one row with NULL model and quantity.
+
+    One read of the deliveries: each row carries its earliest load of the month and its
+    items (an outer explode keeps item-less rows, marked by a NULL position). A map-side
+    combined aggregation per delivery and model is followed by a window per delivery, which
+    holds one row per model, to take the delivery's first load and whether it has items.
     """
-    picked = (delivery_items(deliveries).groupBy("invoice_no", "order_no", "model")
-              .agg(_q(F.sum("picked_qty")).alias("picked_qty")))
-    return (first_load_dates(deliveries, period)
-            .join(picked, ["invoice_no", "order_no"], "left")
-            .select("invoice_no", "order_no", "load_date", "model", "picked_qty"))
+    rows = deliveries.select(
+        "invoice_no", "order_no",
+        F.array_min(F.filter("loads", lambda t: in_month(t, period))).alias("row_load_ts"),
+        F.posexplode_outer("items").alias("pos", "it"))
+    is_item = F.col("pos").isNotNull()
+    per_model = (rows.select("invoice_no", "order_no", "row_load_ts", is_item.alias("is_item"),
+                             F.when(is_item, trim_text(F.col("it.model"))).alias("model"),
+                             F.col("it.picked_qty").alias("picked_qty"))
+                 .groupBy("invoice_no", "order_no", "is_item", "model")
+                 .agg(F.min("row_load_ts").alias("load_ts"),
+                      _q(F.sum("picked_qty")).alias("picked_qty")))
+    w = Window.partitionBy("invoice_no", "order_no")
+    j = per_model.select("*", F.min("load_ts").over(w).alias("first_load_ts"),
+                         F.max(F.col("is_item").cast("int")).over(w).alias("any_item"))
+    return (j.where(F.col("first_load_ts").isNotNull()
+                    & (F.col("is_item") | (F.col("any_item") == 0)))
+             .select("invoice_no", "order_no", F.to_date("first_load_ts").alias("load_date"),
+                     "model", F.when(F.col("is_item"), F.col("picked_qty")).alias("picked_qty")))
 
 
 def loads_without_lines(deliveries: DataFrame, period: RunPeriod) -> DataFrame:

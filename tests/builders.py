@@ -34,7 +34,8 @@ def _cell(v, dtype):
     if isinstance(dtype, T.DecimalType):
         return D(v)
     if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
-        return [tuple(_cell(e.get(f.name), f.dataType) for f in dtype.elementType) for e in v]
+        return [None if e is None else tuple(_cell(e.get(f.name), f.dataType)
+                                             for f in dtype.elementType) for e in v]
     return v
 
 

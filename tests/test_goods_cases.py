@@ -110,3 +110,57 @@ def test_open_pallets(spark):
     ])
     got = [tuple(r) for r in G.open_pallets(rows, RUN).collect()]
     assert got == [("P2", ts(1998, 3, 6), "A", None, Decimal("5"))]
+
+
+def _brute_shipments(rows, period):
+    """Shipments worked out row by row in Python."""
+    first, picked = {}, {}
+    for r in rows:
+        key = (r["invoice_no"], r["order_no"])
+        for t in r.get("loads") or []:
+            if t is not None and (t.year, t.month) == (period.run_date.year, period.run_date.month):
+                first[key] = min(first.get(key, t), t)
+        for it in r.get("items") or []:
+            model = None if it is None or it.get("model") is None else it["model"].strip()
+            qty = None if it is None else it.get("picked_qty")
+            slot = picked.setdefault(key, {})
+            prev = slot.get(model, None)
+            slot[model] = prev if qty is None else (qty if prev is None else prev + qty)
+            slot.setdefault(model, None)
+    out = set()
+    for key, t in first.items():
+        models = picked.get(key)
+        if not models:
+            out.add((*key, t.date(), None, None))
+        for model, qty in (models or {}).items():
+            out.add((*key, t.date(), model, None if qty is None else Decimal(qty)))
+    return out
+
+
+def test_shipments_match_a_row_by_row_count(spark):
+    rows = [
+        # Same delivery under two companies: one copy with items, one without.
+        {"invoice_no": "E1", "order_no": "O", "company": "C1", "updated_ts": ts(1998, 3, 1),
+         "loads": [ts(1998, 3, 12, 9)], "items": [{"model": " M1 ", "picked_qty": 5},
+                                                  {"model": "M1", "picked_qty": 2}]},
+        {"invoice_no": "E1", "order_no": "O", "company": "C2", "updated_ts": ts(1998, 3, 1),
+         "loads": [ts(1998, 3, 4, 9), None], "items": []},
+        # A NULL item element and an item without a model.
+        {"invoice_no": "E2", "order_no": "O", "company": "C1", "updated_ts": ts(1998, 3, 1),
+         "loads": [ts(1998, 3, 31, 23)], "items": [None, {"model": None, "picked_qty": 3},
+                                                   {"model": "M2", "picked_qty": None}]},
+        # Loads only outside the month, and no loads at all.
+        {"invoice_no": "E3", "order_no": "O", "company": "C1", "updated_ts": ts(1998, 3, 1),
+         "loads": [ts(1998, 4, 1, 0)], "items": [{"model": "M1", "picked_qty": 9}]},
+        {"invoice_no": "E4", "order_no": "O", "company": "C1", "updated_ts": ts(1998, 3, 1),
+         "loads": None, "items": [{"model": "M1", "picked_qty": 9}]},
+        # Item-less in every copy, with NULL items.
+        {"invoice_no": "E5", "order_no": "O", "company": "C1", "updated_ts": ts(1998, 3, 1),
+         "loads": [ts(1998, 3, 15, 9)], "items": None},
+        {"invoice_no": "E5", "order_no": "O", "company": "C2", "updated_ts": ts(1998, 3, 1),
+         "loads": [ts(1998, 3, 14, 9)], "items": []},
+    ]
+    got = {tuple(r) for r in G.shipments(frame(spark, "deliveries", rows), RUN).collect()}
+    assert got == _brute_shipments(rows, RUN)
+    assert (("E1", "O", dt.date(1998, 3, 4), "M1", Decimal("7"))) in got
+    assert (("E5", "O", dt.date(1998, 3, 14), None, None)) in got

@@ -64,11 +64,11 @@ def test_frequent_parts_shares_read_the_checkpointed_counts(spark, sf0001):
     assert text.count("issues.parquet") == 0
 
 
-def test_inventory_reads_deliveries_only_for_shipments(spark, sf0001):
-    # Shipments join first load days to picked items: two reads. Domestic sales are not
-    # part of the inventory formula and must not add a third.
+def test_inventory_reads_deliveries_once(spark, sf0001):
+    # Shipments take first load days and picked items from one read; domestic sales are not
+    # part of the inventory formula and must not add another.
     text = _plan(runs.model_inventory(spark, sf0001))
-    assert text.count("deliveries.parquet") == 2
+    assert text.count("deliveries.parquet") == 1
 
 
 def test_scans_read_only_the_needed_columns(spark, sf0001):
