@@ -64,20 +64,25 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = stop
 
 
-def hash_words(starts: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice in order, and for each row the index of its first word.
+def word_starts(starts: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a slice begins, and for each row the index of its first word.
 
     The second array has one more entry, the number of words. Words never reach over rows.
     """
     if not len(raw):
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
+        return np.zeros(0, np.int64), np.zeros(len(starts), np.int64)
     inside = ~_SPACES[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = starts[:-1][starts[:-1] < len(raw)]
     begins[heads] = inside[heads]
     at = np.flatnonzero(begins)
-    firsts = np.searchsorted(at, starts)
+    return at, np.searchsorted(at, starts)
+
+
+def hash_words(starts: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a slice in order, and for each row the index of its first word."""
+    at, firsts = word_starts(starts, raw)
     if not len(at):
         return np.zeros(0, np.uint64), firsts
     up, down = _power_table(len(raw))
@@ -85,6 +90,17 @@ def hash_words(starts: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndar
     return mix(sums * down[at]), firsts
 
 
+def hash_stems(at: np.ndarray, raw: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the first ``size`` bytes of the words at ``at``; 0 for words that are shorter."""
+    stems, whole = np.full(len(at), size, np.uint64), np.ones(len(at), bool)
+    padded = np.concatenate((raw, np.full(size, 0x20, np.uint8)))
+    for k in range(size):
+        byte = padded[at + k]
+        whole &= ~_SPACES[byte]
+        stems = stems * np.uint64(_STEP) + _BYTES[byte]
+    return np.where(whole, mix(stems), np.uint64(0))
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of the runs of ``size`` words starting at each word, shorter ones left out."""
     n = len(words) - size + 1

@@ -21,3 +21,8 @@ def make_docs(spark):
         full = [(r[0], r[1], "en", r[2] if len(r) > 2 else "s", len(r[1] or "")) for r in rows]
         return spark.createDataFrame(full, SCHEMA).repartition(3)
     return make
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
