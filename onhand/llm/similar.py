@@ -1,8 +1,9 @@
 """Groups of near-copies among documents, by exact Jaccard similarity of word shingles.
 
-The join keeps a matrix of shingles by document groups: documents whose first shingle is the
-same form a group, and a group owns the union of its members' leading shingles. A document is
-compared with a group's members only if it shares enough shingles with that union.
+Documents that share a min-hash are compared with one leader each, and those linked form a group.
+The join then keeps a matrix of shingles by groups: a group owns the union of its members'
+leading shingles, and a document is compared with another group's members only if it shares
+enough shingles with that union. Members of one group are never compared with each other.
 
 Shingles are ordered by (common, hash), where common ones are the most frequent of the whole
 corpus. Of two documents whose similarity reaches the threshold, the first
@@ -26,6 +27,9 @@ from onhand.sources.tables import read_table
 
 COMMON = 1 << 18        # most frequent shingles that are ordered last: 2 MB on every executor
 MEMBERS, QUERIES = 512, 2048     # documents of a group that one task compares
+# Odd factors that reorder shingles: one min-hash, and so one leader, for each.
+ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+                   0xD6E8FEB86659FD93], np.uint64)
 
 
 def _least(n):
@@ -61,16 +65,17 @@ def _common_shingles(docs: DataFrame, size: int, id_col: str, text_col: str) ->
 
 def _prints(docs: DataFrame, size: int, percent: int, common: np.ndarray, id_col: str,
             text_col: str) -> DataFrame:
-    """Per document: number of shingles, 128-bit digest of the set, and leading shingles."""
+    """Per document: number of shingles, 128-bit digest of the set, leading shingles, min-hashes."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, ones, twos, heads = [], [], [], []
+            counts, ones, twos, heads, keys = [], [], [], [], []
             for found in row_shingles(batch[1], size):
                 found = distinct(found)
                 n = len(found)
                 counts.append(n)
                 ones.append(int(found.sum()))
                 twos.append(int(mix(found).sum()))
+                keys.append([int((found * k).min().view(np.int64)) for k in ORDERS] if n else [])
                 lead = n - (percent * n + 99) // 100 + _least(n)
                 if len(common) and n:
                     last = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] \
@@ -81,17 +86,17 @@ def _prints(docs: DataFrame, size: int, percent: int, common: np.ndarray, id_col
                 [batch[0], pa.array(counts, pa.int64()),
                  pa.array(np.array(ones, np.uint64).view(np.int64)),
                  pa.array(np.array(twos, np.uint64).view(np.int64)),
-                 pa.array([int(h[0]) if len(h) else None for h in heads], pa.int64()),
+                 pa.array(keys, pa.list_(pa.int64())),
                  pa.ListArray.from_arrays(np.cumsum([0, *map(len, heads)], dtype=np.int32),
                                           np.concatenate([*heads, np.zeros(0, np.int64)]))],
-                names=["id", "n", "d1", "d2", "first", "lead"])
+                names=["id", "n", "d1", "d2", "keys", "lead"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
-        read, "id long, n long, d1 long, d2 long, first long, lead array<long>")
+        read, "id long, n long, d1 long, d2 long, keys array<long>, lead array<long>")
 
 
 def _compare(percent: int):
-    """Link the members of a group's block with each other and with the block's queries."""
+    """Link the queries (role 1) and the members (role 0) of a group's block."""
     def links(table: pa.Table) -> pa.Table:
         ids, role = table["id"].to_numpy(), table["role"].to_numpy()
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
@@ -102,48 +107,41 @@ def _compare(percent: int):
         number = np.empty(len(every), np.int64)
         number[order] = np.cumsum(np.concatenate(([0], ranked[1:] != ranked[:-1])))
         starts = np.concatenate(([0], np.cumsum(size)))
-        members = np.flatnonzero(role == 0)
         mark = np.zeros(len(every), np.int64)
-        left, right = [], []
-        for m in members:
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for m in np.flatnonzero(role == (2 * role.sum() < len(role))):      # the fewer ones
             own = number[starts[m]:starts[m + 1]]
             mark[own] = 1
             both = np.add.reduceat(mark[number], starts[:-1])
             mark[own] = 0
-            near = np.flatnonzero(100 * both >= percent * (size + size[m] - both))
+            near = np.flatnonzero((role != role[m])
+                                  & (100 * both >= percent * (size + size[m] - both)))
             left.append(np.full(len(near), m))
             right.append(near)
-        root = forest(len(ids), np.concatenate(left), np.concatenate(right)) if left \
-            else np.arange(len(ids))
-        home = root[np.flatnonzero(ids == table["grp"][0].as_py())[0]]
-        return pa.table({"id": table["id"], "other": pa.array(ids[root]),
-                         "stray": pa.array((role == 0) & (root != home)),
-                         "grp": table["grp"]})
+        root = forest(len(ids), np.concatenate(left), np.concatenate(right))
+        moved = root != np.arange(len(ids))
+        return pa.table({"id": ids[moved], "other": ids[root[moved]]})
     return links
 
 
-def _spread(members: DataFrame, queries: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows (grp, block, chunk, id, role): who is compared where.
+def _spread(members: DataFrame, queries: DataFrame) -> DataFrame:
+    """Rows (grp, block, chunk, id, role): who is compared where, both given as (id, grp).
 
-    Members are dealt into blocks and queries into chunks; every chunk meets every block. The
-    group's first document, whose id names it, is in every block, so linked members of
-    different blocks stay connected.
+    Members are dealt into blocks and queries into chunks; every chunk meets every block.
     """
-    asked = queries.groupBy("grp").agg(F.count("*").alias("asks"))
-    plan = groups.join(asked, "grp", "left").select(
-        "grp", F.ceil(F.col("size") / MEMBERS).cast("int").alias("blocks"),
-        F.ceil(F.greatest(F.coalesce("asks", F.lit(0)), F.lit(1)) / QUERIES).cast("int")
-        .alias("chunks"))
-    all_of = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    one_of = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)).cast("int"))
-    own = members.join(plan, "grp").select(
-        "grp", "id", F.lit(0).alias("role"), F.explode(all_of("chunks")).alias("chunk"),
-        F.when(F.col("id") == F.col("grp"), all_of("blocks")).otherwise(one_of("blocks"))
-        .alias("block"))
-    asking = queries.join(plan, "grp").select(
-        "grp", "id", F.lit(1).alias("role"), F.explode(one_of("chunks")).alias("chunk"),
-        all_of("blocks").alias("block"))
-    return own.unionByName(asking).withColumn("block", F.explode("block"))
+    count = lambda rows, name: rows.groupBy("grp").agg(F.count("*").alias(name))
+    parts = lambda name, most: F.ceil(F.col(name) / most).cast("int")
+    plan = count(members, "held").join(count(queries, "asks"), "grp").select(
+        "grp", parts("held", MEMBERS).alias("blocks"), parts("asks", QUERIES).alias("chunks"))
+    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    one_of = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    held = members.join(plan, "grp").select("grp", "id", F.lit(0).alias("role"),
+                                            one_of("blocks").alias("block"),
+                                            all_of("chunks").alias("chunk"))
+    asked = queries.join(plan, "grp").select("grp", "id", F.lit(1).alias("role"),
+                                             all_of("blocks").alias("block"),
+                                             one_of("chunks").alias("chunk"))
+    return held.unionByName(asked)
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -155,7 +153,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     fewer words is one shingle; a null text or one without words has no shingles and no
     links. Rows with a null id get a null component; rows that share an id are one node.
 
-    Equal sets are compared once. Groups of any size are compared in blocks of bounded size.
+    Equal sets are compared once. Groups of any size are compared in blocks of bounded size, and
+    large groups of near-copies take one comparison per document and leader.
     """
     spark = docs.sparkSession
     base = new_run_dir(spark, "similar")
@@ -166,11 +165,36 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
     common = _common_shingles(docs, size, id_col, text_col)
     prints = stored(_prints(docs, size, percent, common, id_col, text_col), "prints")
-    classes = (prints.where("n > 0 and id is not null").groupBy("n", "d1", "d2")
-               .agg(F.min("id").alias("id"), F.min("first").alias("first")))
-    groups = (classes.groupBy("first").agg(F.min("id").alias("grp"), F.count("*").alias("size"),
-                                           F.min("n").alias("low"), F.max("n").alias("high")))
-    members = stored(classes.join(groups, "first").drop("first", "d1", "d2"), "members")
+    classes = stored(prints.where("n > 0 and id is not null").groupBy("n", "d1", "d2")
+                     .agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "classes")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [distinct(s).tobytes() for s in row_shingles(batch[1], size)]
+            yield pa.record_batch([batch[0], pa.array(sets, pa.binary())], names=["id", "shingles"])
+
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col)
+
+    def linked(members: DataFrame, queries: DataFrame, name: str) -> DataFrame:
+        """Links (id, other) between the queries and the members of their groups."""
+        wanted = stored(members.select("id").unionByName(queries.select("id")).distinct(),
+                        f"{name}-ids")
+        sets = (texts.join(wanted, "id", "left_semi").mapInArrow(read, "id long, shingles binary"))
+        return stored(_spread(members, queries).join(stored(sets, f"{name}-sets"), "id")
+                      .groupBy("grp", "block", "chunk").applyInArrow(
+                          _compare(percent), "id long, other long"), name)
+
+    keyed = classes.select("id", F.posexplode("keys").alias("order", "key"))
+    leaders = keyed.groupBy("order", "key").agg(
+        F.min_by("id", F.xxhash64("id", "order")).alias("grp"), F.count("*").alias("size"))
+    follow = stored(keyed.join(leaders.where("size > 1"), ["order", "key"])
+                    .where("id <> grp").select("id", "grp").distinct(), "followers")
+    near = linked(follow.select(F.col("grp").alias("id"), "grp").distinct(), follow, "near")
+    members = classes.select("id", "n").join(components(near), "id", "left").select(
+        "id", "n", F.coalesce("component", "id").alias("grp"))
+    groups = stored(members.groupBy("grp").agg(
+        F.count("*").alias("size"), F.min("n").alias("low"), F.max("n").alias("high")), "groups")
+    members = stored(members.join(groups.select("grp", "size"), "grp"), "members")
     # One cell per group and shingle, and what each document asks them.
     cells = (prints.select("id", "n", "lead").join(members.select("id", "n", "grp", "size"),
                                                    ["id", "n"])
@@ -181,39 +205,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     hits = (cells.join(matrix, "shingle")
             .where("of_size > size or of_size = size and of < grp")
             .groupBy("id", "of").agg(F.count("*").alias("hits")))
-    groups = groups.select("grp", "size", "low", "high")
     queries = stored(
         hits.join(members.select("id", "n"), "id")
         .join(groups.select(F.col("grp").alias("of"), "low", "high"), "of")
         .where(F.col("hits") >= F.least(_least_of("n"), _least_of("low")))
         .where(f"high * 100 >= n * {percent} and low * {percent} <= n * 100")
         .select("id", F.col("of").alias("grp")).distinct(), "queries")
-    opened = stored(groups.join(queries.select("grp").distinct().withColumn("hit", F.lit(1)), "grp",
-                                "left").where("size > 1 or hit = 1").drop("hit"), "opened")
-    members = members.select("id", "grp").join(opened.select("grp"), "grp", "left_semi")
-    wanted = stored(members.select("id").unionByName(queries.select("id")).distinct(), "wanted")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [distinct(s).tobytes() for s in row_shingles(batch[1], size)]
-            yield pa.record_batch([batch[0], pa.array(sets, pa.binary())], names=["id", "shingles"])
-
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col)
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(read, "id long, shingles binary"),
-                  "sets")
-
-    def compared(spread: DataFrame) -> DataFrame:
-        return spread.join(sets, "id").groupBy("grp", "block", "chunk").applyInArrow(
-            _compare(percent), "id long, other long, stray boolean, grp long")
-
-    found = stored(compared(_spread(members, queries, opened)), "links")
-    # In groups of several blocks, members not linked with the leader meet the other blocks too.
-    large = opened.where(f"size > {MEMBERS}")
-    strays = found.where("stray").select("id", "grp").distinct().join(
-        large.select("grp"), "grp", "left_semi")
-    again = compared(_spread(members.join(large.select("grp"), "grp", "left_semi"), strays, large))
-    links = found.select("id", "other").unionByName(again.select("id", "other"))
-    roots = components(links)
+    opened = members.select("id", "grp").join(queries.select("grp").distinct(), "grp", "left_semi")
+    far = linked(opened, queries, "far")
+    roots = components(near.unionByName(far))
     reps = classes.join(roots, "id", "left").select(
         "n", "d1", "d2", F.coalesce("component", "id").alias("component_id"))
     return (prints.select("id", "n", "d1", "d2").join(reps, ["n", "d1", "d2"], "left")
