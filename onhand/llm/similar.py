@@ -1,9 +1,10 @@
 """Groups of near-copies among documents, by exact Jaccard similarity of word shingles.
 
-Documents that share a min-hash are compared with one leader each, and those linked form a group.
+Documents that share min-hashes are compared with a few leaders, and alike ones form a group.
 The join then keeps a matrix of shingles by groups: a group owns the union of its members'
 leading shingles, and a document is compared with another group's members only if it shares
-enough shingles with that union. Members of one group are never compared with each other.
+enough shingles with that union. Within a group, only members that no leader has linked with the
+others are compared with all of it.
 
 Shingles are ordered by (common, hash), where common ones are the most frequent of the whole
 corpus. Of two documents whose similarity reaches the threshold, the first
@@ -27,9 +28,11 @@ from onhand.sources.tables import read_table
 
 COMMON = 1 << 18        # most frequent shingles that are ordered last: 2 MB on every executor
 MEMBERS, QUERIES = 512, 2048     # documents of a group that one task compares
-# Odd factors that reorder shingles: one min-hash, and so one leader, for each.
-ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
-                   0xD6E8FEB86659FD93], np.uint64)
+# Odd factors that reorder shingles. Two min-hashes make a key; near-copies share most of the
+# keys, and documents with a common passage few. Everybody is compared with each key's leaders.
+ORDERS = mix(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
+LEADERS = 4
+ALIKE = 0.6              # share of the threshold from which documents form a group
 
 
 def _least(n):
@@ -75,7 +78,8 @@ def _prints(docs: DataFrame, size: int, percent: int, common: np.ndarray, id_col
                 counts.append(n)
                 ones.append(int(found.sum()))
                 twos.append(int(mix(found).sum()))
-                keys.append([int((found * k).min().view(np.int64)) for k in ORDERS] if n else [])
+                least = np.array([(found * k).min() for k in ORDERS] if n else [], np.uint64)
+                keys.append(mix(least[::2] * ORDERS[0] + least[1::2]).view(np.int64))
                 lead = n - (percent * n + 99) // 100 + _least(n)
                 if len(common) and n:
                     last = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] \
@@ -96,7 +100,10 @@ def _prints(docs: DataFrame, size: int, percent: int, common: np.ndarray, id_col
 
 
 def _compare(percent: int):
-    """Link the queries (role 1) and the members (role 0) of a group's block."""
+    """Link the queries (role 1) and the members (role 0) of a group's block.
+
+    Links that reach the threshold are ``sure``; the others only say that documents are alike.
+    """
     def links(table: pa.Table) -> pa.Table:
         ids, role = table["id"].to_numpy(), table["role"].to_numpy()
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
@@ -108,19 +115,23 @@ def _compare(percent: int):
         number[order] = np.cumsum(np.concatenate(([0], ranked[1:] != ranked[:-1])))
         starts = np.concatenate(([0], np.cumsum(size)))
         mark = np.zeros(len(every), np.int64)
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        found = {sure: [np.zeros((2, 0), np.int64)] for sure in (True, False)}
         for m in np.flatnonzero(role == (2 * role.sum() < len(role))):      # the fewer ones
             own = number[starts[m]:starts[m + 1]]
             mark[own] = 1
             both = np.add.reduceat(mark[number], starts[:-1])
             mark[own] = 0
-            near = np.flatnonzero((role != role[m])
-                                  & (100 * both >= percent * (size + size[m] - both)))
-            left.append(np.full(len(near), m))
-            right.append(near)
-        root = forest(len(ids), np.concatenate(left), np.concatenate(right))
-        moved = root != np.arange(len(ids))
-        return pa.table({"id": ids[moved], "other": ids[root[moved]]})
+            for sure, most in ((True, percent), (False, ALIKE * percent)):
+                near = np.flatnonzero((role != role[m])
+                                      & (100 * both >= most * (size + size[m] - both)))
+                found[sure].append(np.stack([np.full(len(near), m), near]))
+        out = []
+        for sure, pairs in found.items():
+            root = forest(len(ids), *np.concatenate(pairs, axis=1))
+            moved = root != np.arange(len(ids))
+            out.append(pa.table({"id": ids[moved], "other": ids[root[moved]],
+                                 "sure": np.full(moved.sum(), sure)}))
+        return pa.concat_tables(out)
     return links
 
 
@@ -154,7 +165,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     links. Rows with a null id get a null component; rows that share an id are one node.
 
     Equal sets are compared once. Groups of any size are compared in blocks of bounded size, and
-    large groups of near-copies take one comparison per document and leader.
+    in large groups of near-copies most documents only meet a few leaders.
     """
     spark = docs.sparkSession
     base = new_run_dir(spark, "similar")
@@ -176,25 +187,36 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col)
 
     def linked(members: DataFrame, queries: DataFrame, name: str) -> DataFrame:
-        """Links (id, other) between the queries and the members of their groups."""
+        """Links (id, other, sure) between the queries and the members of their groups."""
         wanted = stored(members.select("id").unionByName(queries.select("id")).distinct(),
                         f"{name}-ids")
         sets = (texts.join(wanted, "id", "left_semi").mapInArrow(read, "id long, shingles binary"))
         return stored(_spread(members, queries).join(stored(sets, f"{name}-sets"), "id")
                       .groupBy("grp", "block", "chunk").applyInArrow(
-                          _compare(percent), "id long, other long"), name)
+                          _compare(percent), "id long, other long, sure boolean"), name)
 
     keyed = classes.select("id", F.posexplode("keys").alias("order", "key"))
     leaders = keyed.groupBy("order", "key").agg(
-        F.min_by("id", F.xxhash64("id", "order")).alias("grp"), F.count("*").alias("size"))
+        F.count("*").alias("size"), F.array_distinct(F.array(*[
+            F.min_by("id", F.xxhash64("id", "order", F.lit(k))) for k in range(LEADERS)]))
+        .alias("grp"))
     follow = stored(keyed.join(leaders.where("size > 1"), ["order", "key"])
-                    .where("id <> grp").select("id", "grp").distinct(), "followers")
+                    .withColumn("grp", F.explode("grp")).where("id <> grp").select("id", "grp").distinct(), "followers")
     near = linked(follow.select(F.col("grp").alias("id"), "grp").distinct(), follow, "near")
-    members = classes.select("id", "n").join(components(near), "id", "left").select(
-        "id", "n", F.coalesce("component", "id").alias("grp"))
-    groups = stored(members.groupBy("grp").agg(
-        F.count("*").alias("size"), F.min("n").alias("low"), F.max("n").alias("high")), "groups")
-    members = stored(members.join(groups.select("grp", "size"), "grp"), "members")
+    root = lambda links, name: components(links.select("id", "other")).withColumnRenamed(
+        "component", name)
+    members = stored(
+        classes.select("id", "n").join(root(near, "grp"), "id", "left")
+        .join(root(near.where("sure"), "home"), "id", "left")
+        .select("id", "n", F.coalesce("grp", "id").alias("grp"), F.coalesce("home", "id").alias("home")),
+        "homes")
+    groups = stored(
+        members.groupBy("grp", "home").agg(F.count("*").alias("size"), F.min("n").alias("low"),
+                                           F.max("n").alias("high"))
+        .groupBy("grp").agg(F.max_by("home", F.struct("size", "home")).alias("main"),
+                            F.sum("size").alias("size"), F.min("low").alias("low"),
+                            F.max("high").alias("high")), "groups")
+    members = stored(members.join(groups.select("grp", "size", "main"), "grp"), "members")
     # One cell per group and shingle, and what each document asks them.
     cells = (prints.select("id", "n", "lead").join(members.select("id", "n", "grp", "size"),
                                                    ["id", "n"])
@@ -211,9 +233,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         .where(F.col("hits") >= F.least(_least_of("n"), _least_of("low")))
         .where(f"high * 100 >= n * {percent} and low * {percent} <= n * 100")
         .select("id", F.col("of").alias("grp")).distinct(), "queries")
+    queries = queries.unionByName(members.where("home <> main").select("id", "grp"))
     opened = members.select("id", "grp").join(queries.select("grp").distinct(), "grp", "left_semi")
     far = linked(opened, queries, "far")
-    roots = components(near.unionByName(far))
+    roots = components(near.unionByName(far).where("sure").select("id", "other"))
     reps = classes.join(roots, "id", "left").select(
         "n", "d1", "d2", F.coalesce("component", "id").alias("component_id"))
     return (prints.select("id", "n", "d1", "d2").join(reps, ["n", "d1", "d2"], "left")
