@@ -92,14 +92,17 @@ def scan_secrets(docs: DataFrame, repo_col: str, owner_col: str, max_owners: int
              .join(counts, "__value").groupBy("__list")
              .agg(F.map_from_entries(F.collect_list(F.struct(
                  "__value", F.struct("owners", "repositories")))).alias("__counts")))
-    joined = found.join(known, F.col("secrets.value_hash") == F.col("__list"), "left")
-    return joined.withColumn("secrets", F.transform("secrets", lambda s: F.struct(
+    joined = held.join(known, F.col("secrets.value_hash") == F.col("__list"))
+    counted = joined.withColumn("secrets", F.transform("secrets", lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         s["value_hash"].alias("value_hash"),
         F.col("__counts")[s["value_hash"]]["owners"].alias("owners"),
         F.col("__counts")[s["value_hash"]]["repositories"].alias("repositories"),
         (F.col("__counts")[s["value_hash"]]["owners"] <= max_owners).alias("live")))
     ).select(*keep, "secrets")
+    # Documents without candidates, which are most, need no lookup.
+    none = F.array().cast(counted.schema["secrets"].dataType)
+    return counted.unionByName(found.where(F.size("secrets") == 0).withColumn("secrets", none))
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
