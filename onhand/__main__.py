@@ -3,8 +3,9 @@
     python -m onhand stock_position --base-dir /data/extracts --param run_date=2026-03-20 \
         --output /data/reports/stock_position/2026-03-20
 
-``--param`` values are parsed as dates (``YYYY-MM-DD``), timestamps (``YYYY-MM-DDTHH:MM``),
-integers, floats, ``true``/``false``, comma-separated lists, or kept as text. Without
+``--param`` values are parsed by the type that the job declares for the parameter: dates
+(``YYYY-MM-DD``), timestamps (``YYYY-MM-DDTHH:MM``), numbers, ``true``/``false``, comma-separated
+lists, or text. Without
 ``--output`` the first rows are printed. ``--master`` is for local runs; on a cluster the
 session comes from spark-submit.
 """
@@ -19,17 +20,16 @@ import sys
 from onhand.plans import runs
 
 
-def parse_value(text: str):
-    low = text.lower()
-    if low in ("true", "false"):
-        return low == "true"
-    for parse in (dt.date.fromisoformat, dt.datetime.fromisoformat, int, float):
-        try:
-            return parse(text)
-        except ValueError:
-            continue
-    if "," in text:
+def parse_value(text: str, declared: str):
+    """``text`` as the declared type, given as its annotation, e.g. ``dt.date | None``."""
+    if any(word in declared for word in ("Sequence", "list", "tuple", "Iterable")):
         return [p.strip() for p in text.split(",")]
+    for word, parse in (("datetime.datetime", dt.datetime.fromisoformat),
+                        ("dt.datetime", dt.datetime.fromisoformat), ("date", dt.date.fromisoformat),
+                        ("bool", lambda t: {"true": True, "false": False}[t.lower()]),
+                        ("int", int), ("float", float)):
+        if word in declared:
+            return parse(text)
     return text
 
 
@@ -51,10 +51,12 @@ def main(argv: list[str] | None = None) -> int:
 
     from onhand.session import build_session
 
-    params = {}
+    declared, params = inspect.signature(getattr(runs, args.job)).parameters, {}
     for item in args.param:
         name, _, value = item.partition("=")
-        params[name] = parse_value(value)
+        if name not in declared:
+            ap.error(f"{args.job} has no parameter {name}")
+        params[name] = parse_value(value, str(declared[name].annotation))
     spark = build_session(args.master, f"onhand-{args.job}")
     df = getattr(runs, args.job)(spark, args.base_dir, **params)
     if args.output:

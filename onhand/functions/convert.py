@@ -98,7 +98,8 @@ def convert_columns(df: DataFrame, rules: dict[str, str]) -> DataFrame:
         else:
             failed = F.regexp_replace(trim_text(raw), ",", "").try_cast("double").isNull()
             if rule == "decimal":
-                failed = failed | ~F.regexp_replace(trim_text(raw), ",", "").rlike(DECIMAL_TEXT)
+                number = F.regexp_replace(trim_text(raw), ",", "")
+                failed = ~number.rlike(DECIMAL_TEXT) | number.try_cast(T.DecimalType(18, 4)).isNull()
         out.append(converted.alias(name))
         out.append((~blank & F.coalesce(failed, F.lit(True))).alias(f"{name}_defaulted"))
     return df.select(*out)

@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from onhand.functions.keys import trim_text
 
 
+
+def wall_time(ts: dt.datetime) -> Column:
+    """A plant-local time as a literal; no session or Python time zone shifts it."""
+    return F.lit(ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def valid_yyyymmdd(col: Column | str) -> Column:
     """True when the trimmed text is eight digits forming a real date; NULL text gives false."""
     return F.coalesce(parse_yyyymmdd(col).isNotNull(), F.lit(False))

@@ -178,11 +178,11 @@ def dimension_key_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, keys in DIMENSION_KEYS.items():
         df = tables[name]
-        key_text = F.concat_ws("|", *[F.coalesce(trim_text(k), F.lit("")) for k in keys])
-        per_key = (df.distinct().groupBy(key_text.alias("key_text"))
+        key_text = F.concat_ws("|", *[F.coalesce(F.col(k), F.lit("")) for k in keys])
+        per_key = (df.distinct().groupBy(*[trim_text(k).alias(k) for k in keys])
                    .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                    .where(F.col("rows") > 1)
-                   .select(F.lit(name).alias("table_name"), "key_text", "rows"))
+                   .select(F.lit(name).alias("table_name"), key_text.alias("key_text"), "rows"))
         out = per_key if out is None else out.unionByName(per_key)
     return out
 

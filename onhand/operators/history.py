@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from onhand.functions.dates import RunPeriod
+from onhand.functions.dates import RunPeriod, wall_time
 from onhand.functions.keys import normalize_keys, trim_text
 from onhand.operators import ledger as L
 from onhand.operators import parts as P
@@ -146,8 +146,8 @@ def opening_reconciliation(part_opening: DataFrame, receipts: DataFrame, issues:
     prev = period.previous_month()
     r, i = receipts, issues
     if booked_before is not None:
-        r = r.where(F.col("entry_ts") < F.lit(booked_before))
-        i = i.where(F.col("entry_ts") < F.lit(booked_before))
+        r = r.where(F.col("entry_ts") < wall_time(booked_before))
+        i = i.where(F.col("entry_ts") < wall_time(booked_before))
     net = monthly_net(L.month_lines(r, i, prev)).drop("ym")
     expected = (P.opening_balance(part_opening, prev).join(net, ["part_no", "cm"], "left")
                 .select("part_no", "cm", _q(F.col("opening_qty") + F.coalesce(F.col("net"),
@@ -220,44 +220,32 @@ def store_daily_movements(movements: DataFrame) -> DataFrame:
         F.count(F.when(is_i, F.lit(1))).cast("bigint").alias("issue_lines"))
 
 
-def demand_forecast(movements: DataFrame, period: RunPeriod, months: int = 3,
-                    alpha: float = 0.5) -> DataFrame:
-    """Forecast of next month's main-ledger issued quantity per part.
+def demand_forecast(movements: DataFrame, period: RunPeriod,
+                    half_life_days: float = 30.0) -> DataFrame:
+    """Forecast of next month's main-ledger issued quantity per part, from its whole history.
 
-    History is the monthly issued total of the ``months`` months ending with the run month,
-    the run month scaled from month-to-date to a full month. Months without issues count as
-    0 once a part has appeared. The forecast is an exponentially weighted average of those
-    months (weight ``alpha`` on the newest), so recent demand counts most.
+    The daily demand is a weighted mean over the days since the part's first issue; a day's
+    weight halves every ``half_life_days`` before the run date. Steady demand is thus forecast
+    exactly, however young the part and wherever the ledger starts. Returns can outweigh
+    issues; the forecast is then 0.
     """
-    starts = [period.month_start]
-    for _ in range(months - 1):
-        starts.insert(0, RunPeriod(starts[0]).previous_month().month_start)
-    first = starts[0]
     issued = movements.where((F.col("source") == L.ISSUE) & (F.col("ledger") == L.MAIN)
-                             & (F.col("movement_date") >= F.lit(first))
-                             & (F.col("movement_date") <= F.lit(period.run_date)))
-    days_in_month = (period.next_month - period.month_start).days
-    elapsed = (period.run_date - period.month_start).days + 1
-    scale = days_in_month / elapsed
-    per_month = issued.groupBy("part_no", "cm",
-                               F.date_format("movement_date", "yyyyMM").alias("ym")).agg(
-        F.sum("qty").alias("qty"))
-    yms = [d.strftime("%Y%m") for d in starts]
-    # Weight of month k (0 = oldest): alpha * (1 - alpha) ** (months - 1 - k), normalised.
-    raw = [alpha * (1 - alpha) ** (months - 1 - k) for k in range(months)]
-    weights = [w / sum(raw) for w in raw]
-    weight = F.lit(0.0)
-    for ym, wgt in zip(yms, weights):
-        weight = F.when(F.col("ym") == F.lit(ym), F.lit(wgt)).otherwise(weight)
-    full = F.when(F.col("ym") == F.lit(period.ym), F.col("qty").cast("double") * F.lit(scale)) \
-        .otherwise(F.col("qty").cast("double"))
-    out = per_month.groupBy("part_no", "cm").agg(
-        F.sum(full * weight).alias("forecast"),
-        F.count(F.lit(1)).cast("bigint").alias("months_with_issues"))
-    return out.select("part_no", "cm",
-                      F.lit(RunPeriod(period.next_month).ym).alias("forecast_ym"),
-                      F.round(F.col("forecast"), 4).cast(SUM_QTY).alias("forecast_qty"),
-                      "months_with_issues")
+                             & (F.col("movement_date") <= F.lit(period.run_date))
+                             ).select("part_no", "cm", "movement_date", "qty")
+    keep = 0.5 ** (1 / half_life_days)
+    age = F.date_diff(F.lit(period.run_date), F.col("movement_date"))
+    days = (RunPeriod(period.next_month).next_month - period.next_month).days
+    per_part = issued.groupBy("part_no", "cm").agg(
+        F.sum(F.col("qty").cast("double") * F.pow(F.lit(keep), age)).alias("demand"),
+        F.max(age).alias("oldest"),
+        F.size(F.collect_set(F.date_format("movement_date", "yyyyMM"))).cast("bigint")
+        .alias("months_with_issues"))
+    weights = (1 - F.pow(F.lit(keep), F.col("oldest") + 1)) / (1 - keep)
+    forecast = F.greatest(F.coalesce(F.col("demand"), F.lit(0.0)) / weights * days, F.lit(0.0))
+    return per_part.select("part_no", "cm",
+                           F.lit(RunPeriod(period.next_month).ym).alias("forecast_ym"),
+                           F.round(forecast, 4).cast(SUM_QTY).alias("forecast_qty"),
+                           "months_with_issues")
 
 
 def store_stock_by_day(warehouse_opening: DataFrame, receipts: DataFrame, issues: DataFrame,

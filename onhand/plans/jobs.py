@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from onhand.functions.dates import RunPeriod
+from onhand.functions.dates import RunPeriod, wall_time
 from onhand.functions.keys import trim_text
 from onhand.operators import catalog as C
 from onhand.operators import goods as G
@@ -63,7 +63,7 @@ def part_snapshot_rows(part_opening: DataFrame, receipts: DataFrame, issues: Dat
                     F.coalesce(code, F.lit("")).alias("supplier_code"),
                     _q(F.coalesce(F.col("balance_qty"), F.lit(0))).alias("stock_qty"),
                     F.lit(SNAPSHOT_REVISION).alias("revision"),
-                    F.lit(run_ts).cast("timestamp_ntz").alias("inserted_ts"))
+                    wall_time(run_ts).alias("inserted_ts"))
 
 
 def morning_part_snapshot(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
@@ -126,7 +126,7 @@ def sync_plan(current: DataFrame, source: DataFrame, run_ts: dt.datetime) -> Dat
     return sinks.upsert(
         current_by_key(current), source, ["part_no", "cm"],
         on_update={"stock_qty": F.col("s_balance_qty"),
-                   "updated_ts": F.lit(run_ts).cast("timestamp_ntz")},
+                   "updated_ts": wall_time(run_ts)},
         on_insert={"stock_qty": F.col("s_balance_qty"), "area": F.lit(NEW_PART_AREA),
                    "updated_ts": F.lit(None).cast("timestamp_ntz")})
 
@@ -201,7 +201,7 @@ def model_snapshot_rows(models: DataFrame, stock_balance: DataFrame, assortments
     inv = G.model_inventory(models, stock_balance, assortments, deliveries, period, company,
                             sites)
     return inv.select(F.lit(period.run_date).alias("snapshot_date"), "model", "inventory_qty",
-                      F.lit(run_ts).cast("timestamp_ntz").alias("created_ts"),
+                      wall_time(run_ts).alias("created_ts"),
                       F.lit(MODEL_SNAPSHOT_CREATOR).alias("created_by"))
 
 
@@ -216,13 +216,16 @@ def model_snapshot(models: DataFrame, stock_balance: DataFrame, assortments: Dat
     """
     rows = model_snapshot_rows(models, stock_balance, assortments, deliveries, period, run_ts,
                                company, sites)
-    written = sinks.replace_days(rows, target, day_col="snapshot_date", days=[period.run_date],
-                                 keep_if_empty=False)
     aside = model_set_aside(stock_balance, assortments, deliveries).withColumn(
         "snapshot_date", F.lit(period.run_date))
-    aside_counts = sinks.replace_days(aside, f"{target.rstrip('/')}.set_aside",
-                                      day_col="snapshot_date", days=[period.run_date],
-                                      keep_if_empty=False)
+    # All input is read before the day's old rows go.
+    aside_target = f"{target.rstrip('/')}.set_aside"
+    staged, staged_aside = sinks.stage(rows, target), sinks.stage(aside, aside_target)
+    written = sinks.replace_days(rows, target, day_col="snapshot_date", days=[period.run_date],
+                                 keep_if_empty=False, staged=staged)
+    aside_counts = sinks.replace_days(aside, aside_target, day_col="snapshot_date",
+                                      days=[period.run_date], keep_if_empty=False,
+                                      staged=staged_aside)
     n = written[period.run_date]
     return JobResult("goods", target, n,
                      {"processed": n, "set_aside": aside_counts[period.run_date]})

@@ -50,41 +50,41 @@ def append_rows(df: DataFrame, target: str, audit: dict[str, Column] | None = No
     out.write.mode("append").parquet(target)
 
 
-def _stage(df: DataFrame, target: str) -> str:
+def stage(df: DataFrame, target: str) -> str:
+    """Write rows next to their target, ready for :func:`replace_days`."""
     staging = f"{target.rstrip('/')}.staging/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
     return staging
 
 
 def replace_days(df: DataFrame, target: str, *, day_col: str, days: Iterable[dt.date],
-                 keep_if_empty: bool) -> dict[dt.date, int]:
+                 keep_if_empty: bool, staged: str | None = None) -> dict[dt.date, int]:
     """Replace the slices of ``days`` in a day-partitioned target; other days stay as they were.
 
     With ``keep_if_empty`` a day without new rows keeps its old slice (dynamic partition
     overwrite touches only days that have rows); otherwise such a day is cleared. Reruns
-    are idempotent. Returns the number of rows written per day.
+    are idempotent. ``staged`` names rows already written by :func:`stage`. The staged copy is
+    removed only after the target is complete. Returns the number of rows written per day.
     """
     spark = df.sparkSession
     days = sorted(set(days))
-    staging = _stage(df, target)
-    try:
-        staged = spark.read.schema(df.schema).parquet(staging)
-        counts = {r[0]: r[1] for r in
-                  staged.groupBy(day_col).count().collect()}
-        if keep_if_empty:
-            if counts:
-                (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(day_col).parquet(target))
-        else:
-            for day in days:
-                (staged.where(F.col(day_col) == F.lit(day)).drop(day_col)
-                 .write.mode("overwrite").parquet(f"{target.rstrip('/')}/{day_col}={day.isoformat()}"))
-            extra = sorted(set(counts) - set(days))
-            if extra:
-                (staged.where(F.col(day_col).isin(*extra)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(target))
-    finally:
-        remove_own_folder(spark, staging)
+    staging = staged or stage(df, target)
+    rows = spark.read.schema(df.schema).parquet(staging)
+    counts = {r[0]: r[1] for r in
+              rows.groupBy(day_col).count().collect()}
+    if keep_if_empty:
+        if counts:
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(day_col).parquet(target))
+    else:
+        for day in days:
+            (rows.where(F.col(day_col) == F.lit(day)).drop(day_col)
+             .write.mode("overwrite").parquet(f"{target.rstrip('/')}/{day_col}={day.isoformat()}"))
+        extra = sorted(set(counts) - set(days))
+        if extra:
+            (rows.where(F.col(day_col).isin(*extra)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(target))
+    remove_own_folder(spark, staging)
     return {d: int(counts.get(d, 0)) for d in days}
 
 

@@ -6,6 +6,7 @@ part files). Reads are lazy: Catalyst pushes filters and column pruning into the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,26 +43,40 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Paths whose footer schema was already checked in this process, keyed with the path's
-# modification time and length so a replaced or grown extract is checked again.
+# Part files whose footers were already checked in this process: path, time and length.
 _CHECKED: set[tuple[str, int, int]] = set()
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _part_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    st = fs.getFileStatus(p)
-    return (path, int(st.getModificationTime()), int(st.getLen()))
+    found, files = [], fs.listFiles(p, True) if fs.exists(p) else None
+    while files is not None and files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found.append((status.getPath().toString(), int(status.getModificationTime()),
+                          int(status.getLen())))
+    return found
+
+
+def check_files(spark: SparkSession, path: str, declared: T.StructType, name: str) -> None:
+    """Check the footer of every new or changed part file below ``path``, several at a time.
+
+    A file that lacks a column would otherwise be read with NULLs in its place.
+    """
+    new = [f for f in _part_files(spark, path) if f not in _CHECKED]
+    with ThreadPoolExecutor(16) as pool:
+        schemas_found = pool.map(lambda f: spark.read.parquet(f[0]).schema, new)
+        for file, schema in zip(new, schemas_found):
+            check_schema(schema, declared, f"{name} ({file[0]})")
+            _CHECKED.add(file)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, *, check: bool = True,
                where: str | None = None) -> DataFrame:
     """Read one extract with its declared schema, checking the files against it first.
 
-    The check reads parquet footers once per path and version; the read itself then uses
+    The check reads every part file's footer once per version; the read itself then uses
     the declared schema, so types are stable and a file whose column types change fails
     the scan. ``where`` is an optional SQL predicate pushed into the scan.
     """
@@ -70,11 +85,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *, check: bool = T
     if declared is None:
         df = spark.read.parquet(path)
     else:
-        key = _fingerprint(spark, path) if check else None
-        if check and (key is None or key not in _CHECKED):
-            check_schema(spark.read.parquet(path).schema, declared, name)
-            if key is not None:
-                _CHECKED.add(key)
+        if check:
+            check_files(spark, path, declared, name)
         df = spark.read.schema(declared).parquet(path)
     return df.where(where) if where else df
 

@@ -29,7 +29,7 @@ from onhand.operators import goods as G
 from onhand.operators import ledger as L
 from onhand.operators import parts as P
 from onhand.sources import schemas, sinks
-from onhand.sources.tables import check_schema
+from onhand.sources.tables import check_files
 
 BATCH = "batch_id"
 
@@ -61,7 +61,7 @@ def read_stream(spark: SparkSession, path: str, table: str,
     """
     declared = schemas.INPUTS[table]
     if _has_files(spark, path):
-        check_schema(spark.read.parquet(path).schema, declared, table)
+        check_files(spark, path, declared, table)
     reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -113,21 +113,20 @@ def test_rollforward_equals_closing_month_by_month(spark, sf0001):
     assert {ym for _, _, ym in roll} == {"202602", "202603", "202604"}
 
 
-def test_demand_forecast_matches_a_hand_computation(spark):
-    # Made-up issues: part F1 issued 30 in January, 60 in February, 10 by 2026-03-10.
-    rows = [issue("20260115", "F1", "A", "W1", 30), issue("20260201", "F1", "A", "W1", 60),
-            issue("20260305", "F1", "A", "W1", 10), issue("20260306", "F1", "A", "W1", 5,
-                                                            ledger="extra")]
-    issues = frame(spark, "issues", rows)
-    receipts = frame(spark, "receipts", [])
-    movements = L.ledger_intake(receipts, issues)
-    out = H.demand_forecast(movements, RunPeriod.of(dt.date(2026, 3, 10))).collect()
-    assert len(out) == 1
-    march_full = 10 * 31 / 10
-    w = [0.5 * 0.25, 0.5 * 0.5, 0.5]
-    expected = (30 * w[0] + 60 * w[1] + march_full * w[2]) / sum(w)
-    assert out[0].forecast_ym == "202604"
-    assert abs(float(out[0].forecast_qty) - expected) < 1e-3
+def test_steady_demand_is_forecast_exactly(spark):
+    # Made-up issues of 2 a day: an old part, a new one, and one with more returns than issues.
+    days = [dt.date(2026, 3, 20) - dt.timedelta(days=k) for k in range(200)]
+    rows = [issue(d.strftime("%Y%m%d"), "OLD", "A", "W1", 2) for d in days]
+    rows += [issue(d.strftime("%Y%m%d"), "NEW", "A", "W1", 2) for d in days[:5]]
+    rows += [issue("20260310", "BACK", "A", "W1", 3), issue("20260318", "BACK", "A", "W1", -5),
+             issue("20251001", "PAST", "A", "W1", 900),
+             issue("20260306", "OTHER", "A", "W1", 5, ledger="extra")]
+    movements = L.ledger_intake(frame(spark, "receipts", []), frame(spark, "issues", rows))
+    out = {r.part_no: (r.forecast_ym, float(r.forecast_qty), r.months_with_issues)
+           for r in H.demand_forecast(movements, RunPeriod.of(dt.date(2026, 3, 20))).collect()}
+    assert out["OLD"] == ("202604", 60.0, 7) and out["NEW"] == ("202604", 60.0, 1)
+    assert out["BACK"][1] == 0.0 and 0 < out["PAST"][1] < 900 and set(out) == {
+        "OLD", "NEW", "BACK", "PAST"}
 
 
 def test_ledger_intake_job_writes_both_tables_and_counts(spark, sf0001, scratch_dir):
