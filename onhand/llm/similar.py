@@ -99,21 +99,26 @@ def _prints(docs: DataFrame, size: int, percent: int, common: np.ndarray, id_col
         read, "id long, n long, d1 long, d2 long, keys array<long>, lead array<long>")
 
 
-def _compare(percent: int):
+def _compare(size: int, percent: int):
     """Link the queries (role 1) and the members (role 0) of a group's block.
 
     Links that reach the threshold are ``sure``; the others only say that documents are alike.
+    Texts are cut into shingles here, as a compressed text is far smaller on its way than its
+    hashes.
     """
     def links(table: pa.Table) -> pa.Table:
-        ids, role = table["id"].to_numpy(), table["role"].to_numpy()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
-        size = np.array([len(s) for s in sets])
+        texts = table["text"].cast(pa.large_string()).combine_chunks()
+        sets = [distinct(s) for s in row_shingles(texts, size)]
+        sizes = np.array([len(s) for s in sets])
+        filled = sizes > 0      # rows that share an id may differ in text, and one may be empty
+        ids, role = table["id"].to_numpy()[filled], table["role"].to_numpy()[filled]
+        sets, sizes = [s for s in sets if len(s)], sizes[filled]
         every = np.concatenate(sets)
         order = np.argsort(every, kind="stable")
         ranked = every[order]
         number = np.empty(len(every), np.int64)
         number[order] = np.cumsum(np.concatenate(([0], ranked[1:] != ranked[:-1])))
-        starts = np.concatenate(([0], np.cumsum(size)))
+        starts = np.concatenate(([0], np.cumsum(sizes)))
         mark = np.zeros(len(every), np.int64)
         found = {sure: [np.zeros((2, 0), np.int64)] for sure in (True, False)}
         for m in np.flatnonzero(role == (2 * role.sum() < len(role))):      # the fewer ones
@@ -123,7 +128,7 @@ def _compare(percent: int):
             mark[own] = 0
             for sure, most in ((True, percent), (False, ALIKE * percent)):
                 near = np.flatnonzero((role != role[m])
-                                      & (100 * both >= most * (size + size[m] - both)))
+                                      & (100 * both >= most * (sizes + sizes[m] - both)))
                 found[sure].append(np.stack([np.full(len(near), m), near]))
         out = []
         for sure, pairs in found.items():
@@ -179,21 +184,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     classes = stored(prints.where("n > 0 and id is not null").groupBy("n", "d1", "d2")
                      .agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "classes")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [distinct(s).tobytes() for s in row_shingles(batch[1], size)]
-            yield pa.record_batch([batch[0], pa.array(sets, pa.binary())], names=["id", "shingles"])
-
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_col)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def linked(members: DataFrame, queries: DataFrame, name: str) -> DataFrame:
         """Links (id, other, sure) between the queries and the members of their groups."""
-        wanted = stored(members.select("id").unionByName(queries.select("id")).distinct(),
-                        f"{name}-ids")
-        sets = (texts.join(wanted, "id", "left_semi").mapInArrow(read, "id long, shingles binary"))
-        return stored(_spread(members, queries).join(stored(sets, f"{name}-sets"), "id")
-                      .groupBy("grp", "block", "chunk").applyInArrow(
-                          _compare(percent), "id long, other long, sure boolean"), name)
+        dealt = stored(_spread(members, queries), f"{name}-dealt")
+        return stored(dealt.join(texts, "id").groupBy("grp", "block", "chunk").applyInArrow(
+            _compare(size, percent), "id long, other long, sure boolean"), name)
 
     keyed = classes.select("id", F.posexplode("keys").alias("order", "key"))
     leaders = keyed.groupBy("order", "key").agg(

@@ -75,11 +75,11 @@ def test_equals_all_pairs(make_docs, monkeypatch):
 
 def test_null_and_repeated_ids_and_empty_tables(make_docs):
     text = "a b c d e f g h"
-    rows = [(None, text), (3, text), (3, text), (2, text), (5, None)]
+    rows = [(None, text), (3, text), (3, text), (2, text), (2, None), (5, None)]
     assert sorted(map(tuple, similar_documents(make_docs(rows)).collect()), key=str) == [
-        (2, 4, 2), (3, 4, 2), (3, 4, 2), (5, 0, 5), (None, 4, None)]
+        (2, 0, 2), (2, 4, 2), (3, 4, 2), (3, 4, 2), (5, 0, 5), (None, 4, None)]
     kept = keep_one_of_similar(make_docs(rows)).collect()
-    assert sorted((r["doc_id"] for r in kept), key=str) == [2, 5, None]
+    assert sorted((r["doc_id"] for r in kept), key=str) == [2, 2, 5, None]
     assert similar_documents(make_docs([])).count() == 0
 
 
