@@ -29,10 +29,11 @@ REVIEWED = 8.0           # log odds that a reviewer's label adds
 SUREST = 0.99            # rules overlap, so together they are never surer than this
 
 # Words that insult the reader or other people.
-INSULTS = re.compile(
-    r"\b(?:bastard|bitch|clown|cretin|degenerate|disgusting|dumb|filth|fool|idiot|idiotic|imbecile|"
-    r"jerk|loser|lowlife|moron|moronic|parasite|pathetic|pig|retard|scum|scumbag|stupid|trash|"
-    r"vermin|worthless)s?\b", re.I)
+INSULTS = (
+    "bastard", "bitch", "clown", "cretin", "degenerate", "disgusting", "dumb", "filth", "fool",
+    "idiot", "idiotic", "imbecile", "jerk", "loser", "lowlife", "moron", "moronic", "parasite",
+    "pathetic", "pig", "retard", "scum", "scumbag", "stupid", "trash", "vermin", "worthless")
+WHOLE_INSULTS = re.compile(rf"\b(?:{'|'.join(INSULTS)})s?\b")
 SYMBOLS = b"#$%&*|!~^=<>{}[]\\@_+"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -53,13 +54,19 @@ RULES = [
 FORM = 7
 
 
+def _insults(text: str) -> list[str]:
+    """The insults in a text; the plain search spares most texts the slower pattern."""
+    text = text.lower()
+    return WHOLE_INSULTS.findall(text) if any(word in text for word in INSULTS) else []
+
+
 def _measures(text: str, words: np.ndarray) -> list[float]:
     raw, n = text.encode(), len(words)
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
     capitals = len(raw) - len(raw.translate(None, CAPITALS))
     ranked = np.sort(words)
     borders = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1], [True])))
-    insults = [m.lower() for m in INSULTS.findall(text)]
+    insults = _insults(text)
     lone = len(re.findall(r"(?<!\S)\S(?!\S)", text)) if symbols > 0.005 * len(raw) else 0
     changes = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1], [True])))
     return [1 - (len(changes) - 1) / n, np.diff(changes).max(), np.diff(borders).max() / n,
@@ -247,7 +254,8 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text")
                   for f in _features(pa.Array.from_pandas(texts, type=pa.string()))]
         return pd.Series(1 / (1 + np.exp(np.clip(np.array(scores, float), -50, 50))))
 
-    return docs.withColumn("quality", quality(text_col))
+    # Declared non-deterministic, so that a filter on the score does not compute it twice.
+    return docs.withColumn("quality", quality.asNondeterministic()(text_col))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame | None = None, least: float = 0.5, id_col: str = "doc_id",
