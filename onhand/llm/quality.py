@@ -171,10 +171,13 @@ def train(rows: list[np.ndarray], target: np.ndarray, epochs: int = 12, rate: fl
     Only features whose share of bad texts is ``least`` standard errors from the average get a
     weight, so a long text does not add up noise. AdaGrad steps over small batches.
     """
-    index, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), list(map(len, rows)))
     average = float(np.clip(target.mean(), 1e-3, 1 - 1e-3))
-    texts = np.bincount(index, minlength=BUCKETS)
-    above = np.bincount(index, target[owner] - average, BUCKETS)
+    texts, above = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for at in range(0, len(rows), 512):     # a part at a time, to spare the driver's memory
+        part = rows[at:at + 512]
+        index, share = np.concatenate(part), np.repeat(target[at:at + 512], list(map(len, part)))
+        texts += np.bincount(index, minlength=BUCKETS)
+        above += np.bincount(index, share - average, BUCKETS)
     told = np.abs(above) > least * np.sqrt(np.maximum(texts, 5) * average * (1 - average))
     rows = [np.append(r[told[r]], BUCKETS) for r in rows]
     weights, squares = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-4)
@@ -238,7 +241,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, sample: int = S
     if not len(rows):
         return np.zeros(BUCKETS + 1)
     votes = np.array([np.frombuffer(v.as_py(), np.int64) for v in rows["votes"]])
-    found = [np.frombuffer(f.as_py(), np.uint32).astype(np.int64) for f in rows["found"]]
+    found = [np.frombuffer(f.as_buffer(), np.uint32) for f in rows["found"]]
     reviewed = np.stack([rows["form"].to_numpy(), rows["tone"].to_numpy()], axis=1)
     return train(found, bad_chance(votes, models, reviewed))
 
