@@ -32,6 +32,7 @@ MEMBERS, QUERIES = 512, 2048     # documents of a group that one task compares
 # keys, and documents with a common passage few. Everybody is compared with each key's leaders.
 ORDERS = mix(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
 LEADERS = 4
+MARKS = 1 << 18          # rows of 64 marks that say which texts a join needs: 4 MB on every executor
 ALIKE = 0.6              # share of the threshold from which documents form a group
 
 
@@ -160,6 +161,20 @@ def _spread(members: DataFrame, queries: DataFrame) -> DataFrame:
     return held.unionByName(asked)
 
 
+def _marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``wanted``, and a few others.
+
+    Every wanted id sets one of ``64 * MARKS`` bits. The table of bits has a fixed size, so it can
+    go to every executor, and texts that nobody asks for stay where they are. Other ids may share
+    a bit, so a join by id has to follow.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("place")
+    bit = "shiftleft(1L, cast(pmod(xxhash64(id, 1), 64) as int))"
+    marks = wanted.groupBy(place).agg(F.expr(f"bit_or({bit})").alias("marks"))
+    return (texts.withColumn("place", place).join(F.broadcast(marks), "place")
+            .where(F.expr(f"marks & {bit} <> 0")).select(texts.columns))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``, under ``id_col``'s name.
@@ -189,7 +204,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     def linked(members: DataFrame, queries: DataFrame, name: str) -> DataFrame:
         """Links (id, other, sure) between the queries and the members of their groups."""
         dealt = stored(_spread(members, queries), f"{name}-dealt")
-        return stored(dealt.join(texts, "id").groupBy("grp", "block", "chunk").applyInArrow(
+        return stored(dealt.join(_marked(texts, dealt), "id").groupBy("grp", "block", "chunk").applyInArrow(
             _compare(size, percent), "id long, other long, sure boolean"), name)
 
     keyed = classes.select("id", F.posexplode("keys").alias("order", "key"))
@@ -218,8 +233,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     cells = (prints.select("id", "n", "lead").join(members.select("id", "n", "grp", "size"),
                                                    ["id", "n"])
              .select("id", "grp", "size", F.explode("lead").alias("shingle")))
-    matrix = cells.select("shingle", F.col("grp").alias("of"), F.col("size").alias("of_size")
-                          ).distinct()
+    cell = cells.select("shingle", F.col("grp").alias("of"), F.col("size").alias("of_size"))
+    # A document alone in its group owns each of its shingles once.
+    matrix = cell.where("of_size = 1").unionByName(cell.where("of_size > 1").distinct())
     # The document of the smaller group asks the larger group; of equals the one named later.
     hits = (cells.join(matrix, "shingle")
             .where("of_size > size or of_size = size and of < grp")
