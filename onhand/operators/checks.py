@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from onhand.functions.keys import key_ok, normalize_keys, trim_text
 from onhand.functions.status import ACTIVE, part_status
 from onhand.operators import ledger as L
 from onhand.operators import parts as P
-from onhand.session import ensure_checkpoint_dir
+from onhand.session import ensure_checkpoint_dir, new_run_dir
 from onhand.sources.schemas import SUM_QTY
 
 # Number of hash buckets a per-store ranking is split into before the final ranking, so no
@@ -233,6 +234,41 @@ def frequent_parts(issue_lines: DataFrame, threshold: float) -> DataFrame:
                   .where(F.col("line_share") >= F.lit(threshold)))
 
 
+def abc_classes(issue_lines: DataFrame, a_share: float, b_share: float) -> DataFrame:
+    """Parts ranked by number of picks (issue lines with a positive quantity), with their class.
+
+    A part is in class A while the better-ranked parts together have less than ``a_share`` of all
+    picks, in B while they have less than ``b_share``, else in C. Ties are ranked by key. Parts are
+    sorted into ranges and written once; ranks and running sums are taken within a range and
+    start from the totals of the ranges before it, so no task sees all parts.
+    """
+    spark = issue_lines.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = f"{new_run_dir(spark, 'abc_classes')}/ranges"
+    order = [F.desc("picks"), F.col("part_no"), F.col("cm")]
+    (issue_lines.where("qty > 0").groupBy("part_no", "cm").agg(F.count("*").alias("picks"))
+     .checkpoint().repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("at", F.monotonically_increasing_id()).write.parquet(path))
+    rows = spark.read.parquet(path).withColumn("part", F.shiftright("at", 33))
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    ranges = rows.groupBy("part").agg(F.count("*").alias("keys"), F.sum("picks").alias("sum"))
+    before = earlier(Window.orderBy("part"))
+    ranges = ranges.select("part", F.sum("keys").over(before).alias("keys_before"),
+                           F.sum("sum").over(before).alias("picks_before"),
+                           F.sum("sum").over(Window.partitionBy()).alias("total"))
+    within = Window.partitionBy("part").orderBy("at")
+    none = F.lit(0)
+    better = (F.coalesce("picks_before", none)
+              + F.coalesce(F.sum("picks").over(earlier(within)), none))
+    ranked = rows.join(ranges, "part").select(
+        "part_no", "cm", "picks", "total", better.alias("better"),
+        (F.coalesce("keys_before", none) + F.row_number().over(within)).alias("pick_rank"))
+    below = lambda share: F.col("better") < F.col("total") * F.lit(Decimal(str(share)))
+    return ranked.select("part_no", "cm", "picks", "pick_rank", F.when(below(a_share), "A")
+                         .when(below(b_share), "B").otherwise("C").alias("abc_class"))
+
+
 def cycle_count_sample(store_balance: DataFrame, n: int, seed: int) -> DataFrame:
     """A reproducible sample of ``min(n, candidates)`` stocked parts per store.
 

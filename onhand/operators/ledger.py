@@ -143,7 +143,8 @@ def month_lines(receipts: DataFrame | None, issues: DataFrame | None,
                         period.next_month - dt.timedelta(days=1))
 
 
-def ledger_intake(receipts: DataFrame, issues: DataFrame) -> DataFrame:
+def ledger_intake(receipts: DataFrame | None = None,
+                  issues: DataFrame | None = None) -> DataFrame:
     """The typed movement table: one row per distinct passing ``(source, entry_id)``.
 
     ``movement_date`` is the parsed date, keys and store trimmed, ``reject_flag`` trimmed,

@@ -146,6 +146,11 @@ def _mtd(receipts: DataFrame | None, issues: DataFrame | None, period: RunPeriod
     return L.period_lines(receipts, issues, period.month_start, period.run_date, columns)
 
 
+def _main(issues: DataFrame | None) -> DataFrame | None:
+    """Main-ledger issues; part-level totals use no others, so the rest stay in the scan."""
+    return None if issues is None else issues.where(F.col("ledger") == L.MAIN)
+
+
 def part_balance(part_opening: DataFrame, receipts: DataFrame | None,
                  issues: DataFrame | None, period: RunPeriod, *,
                  lines: DataFrame | None = None) -> DataFrame:
@@ -156,7 +161,7 @@ def part_balance(part_opening: DataFrame, receipts: DataFrame | None,
     give the month-to-date lines directly (e.g. :func:`onhand.operators.ledger.movement_lines`
     over the movement table) instead of the raw extracts.
     """
-    totals = part_totals(_mtd(receipts, issues, period, lines, PART_LINE_COLUMNS))
+    totals = part_totals(_mtd(receipts, _main(issues), period, lines, PART_LINE_COLUMNS))
     return balance_rows(opening_balance(part_opening, period), totals).select(*BALANCE_COLUMNS)
 
 
@@ -172,7 +177,7 @@ def nonzero_balances(balance: DataFrame, include_zero: bool = False) -> DataFram
 def reject_balance(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
                    period: RunPeriod) -> DataFrame:
     """Rejected stock per part: opening rejects + rejects returned - rejects sent back."""
-    lines = L.period_lines(receipts, issues, period.month_start, period.run_date,
+    lines = L.period_lines(receipts, _main(issues), period.month_start, period.run_date,
                            PART_LINE_COLUMNS)
     rows = balance_rows(opening_balance(part_opening, period), part_totals(lines))
     return rows.select(
@@ -211,13 +216,18 @@ def issue_totals(issues: DataFrame, period: RunPeriod, *,
                     F.col("lines").cast("bigint").alias("lines"))
 
 
-def store_opening(warehouse_opening: DataFrame, period: RunPeriod) -> DataFrame:
-    """Store openings of the run month, one per trimmed ``(part_no, cm, warehouse)``."""
+def _month_stores(openings: DataFrame, period: RunPeriod) -> DataFrame:
+    """Opening rows of the run month with a valid key and store, all trimmed."""
     ym = period.ym
-    rows = (warehouse_opening.where(F.col("ym").contains(ym))
+    rows = (openings.where(F.col("ym").contains(ym))
             .where(trim_text("ym") == F.lit(ym)))
     rows = normalize_keys(rows).withColumn("warehouse", trim_text("warehouse"))
-    rows = rows.where(F.col("warehouse").isNotNull() & (F.col("warehouse") != ""))
+    return _store_rows(rows)
+
+
+def store_opening(warehouse_opening: DataFrame, period: RunPeriod) -> DataFrame:
+    """Store openings of the run month, one per trimmed ``(part_no, cm, warehouse)``."""
+    rows = _month_stores(warehouse_opening, period)
     return rows.groupBy("part_no", "cm", "warehouse").agg(
         _q(_sum_or_null_if_any_null("opening_qty")).alias("opening_qty"))
 
@@ -239,6 +249,26 @@ def warehouse_balance(warehouse_opening: DataFrame, receipts: DataFrame | None,
                     _q(F.col("opening_qty") + received - issued).alias("balance_qty"))
 
 
+def reject_stock_by_store(reject_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
+                          period: RunPeriod) -> DataFrame:
+    """Rejected stock per part and store: opening rejects + returned - sent back.
+
+    A part and store has a row when it has opening rejects of the month or a reject line since
+    month start. Only reject lines are deduplicated and shuffled.
+    """
+    keys = ["part_no", "cm", "warehouse"]
+    lines = L.period_lines(receipts.where(F.col("qty") < 0),
+                           _main(issues).where(trim_text("reject_flag") == "R"),
+                           period.month_start, period.run_date)
+    opening = _month_stores(reject_opening, period).groupBy(*keys).agg(
+        F.sum("opening_reject_qty").alias("opening_reject_qty"))
+    rows = opening.join(store_totals(_store_rows(lines)), keys, "full")
+    held, back, sent = (F.coalesce(F.col(c), zero())
+                        for c in ("opening_reject_qty", "reject_in_qty", "reject_out_qty"))
+    return rows.select(*keys, _q(held).alias("opening_reject_qty"), _q(back).alias("reject_in_qty"),
+                       _q(sent).alias("reject_out_qty"), _q(held + back - sent).alias("reject_qty"))
+
+
 def store_column(code: str) -> str:
     return f"{code.lower()}_qty"
 

@@ -30,5 +30,7 @@ SAMPLE_SIZE = 20
 SAMPLE_SEED = 7
 MIN_DELAY_DAYS = 1
 HOT_KEY_THRESHOLD = 0.01
+A_SHARE = 0.80
+B_SHARE = 0.95
 BACKFILL_FROM = dt.date(2026, 2, 1)
 BACKFILL_TO = RUN_DATE

@@ -65,6 +65,14 @@ def reject_balance(spark: SparkSession, base_dir: str,
     return P.reject_balance(t.part_opening, t.receipts, t.issues, RunPeriod.of(run_date))
 
 
+def reject_stock_by_store(spark: SparkSession, base_dir: str,
+                          run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Rejected stock per part and store, so quality can find where rejects sit."""
+    t = _t(spark, base_dir)
+    return P.reject_stock_by_store(t.warehouse_reject_opening, t.receipts, t.issues,
+                                   RunPeriod.of(run_date))
+
+
 def warehouse_balance(spark: SparkSession, base_dir: str,
                       run_date: dt.date = params.RUN_DATE) -> DataFrame:
     """Stock per part and store, counting both issue ledgers."""
@@ -293,6 +301,13 @@ def approx_frequent_parts(spark: SparkSession, base_dir: str,
     return K.frequent_parts(issues, threshold)
 
 
+def abc_classes(spark: SparkSession, base_dir: str, a_share: float = params.A_SHARE,
+                b_share: float = params.B_SHARE) -> DataFrame:
+    """Parts ranked by picks over the whole ledger and split into classes A, B and C."""
+    issues = _t(spark, base_dir).issues
+    return K.abc_classes(L.ledger_intake(issues=issues), a_share, b_share)
+
+
 def clean_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct raw date text of the parts extracts, parsed and flagged."""
     t = _t(spark, base_dir)

@@ -20,6 +20,9 @@ PART_OPENING = _struct(("ym", S), ("part_no", S), ("cm", S), ("division", S),
 WAREHOUSE_OPENING = _struct(("ym", S), ("part_no", S), ("cm", S), ("warehouse", S),
                             ("opening_qty", QTY))
 
+WAREHOUSE_REJECT_OPENING = _struct(("ym", S), ("part_no", S), ("cm", S), ("warehouse", S),
+                                   ("opening_reject_qty", QTY))
+
 RECEIPTS = _struct(("entry_id", T.LongType()), ("receipt_date", S), ("part_no", S), ("cm", S),
                    ("warehouse", S), ("qty", QTY), ("entry_ts", TS))
 
@@ -67,6 +70,7 @@ TRANSFERS = _struct(("transfer_no", S), ("received_ts", TS), ("from_site", S), (
 INPUTS: dict[str, T.StructType] = {
     "part_opening": PART_OPENING,
     "warehouse_opening": WAREHOUSE_OPENING,
+    "warehouse_reject_opening": WAREHOUSE_REJECT_OPENING,
     "receipts": RECEIPTS,
     "issues": ISSUES,
     "part_master": PART_MASTER,
