@@ -14,6 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streams remember every ledger line they have counted; this store keeps that on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Recording the Python call site of every column function costs a JVM round trip per
     # call while a plan is built; batch jobs do without it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -180,8 +180,9 @@ def start_late_line_alerts(spark: SparkSession, receipts_path: str, issues_path:
     """Alert once per ledger line booked at least ``min_delay_days`` after its movement date."""
     lines = _typed_with_reason(ledger_lines_stream(spark, receipts_path, issues_path,
                                                    max_files_per_trigger))
-    kept = lines.where(F.col("reason").isNull()).dropDuplicates(["source", "entry_id"])
-    alerts = L.late_ledger_entries(kept, min_delay_days)
+    # Late lines are chosen first, so the state holds only their ids.
+    alerts = L.late_ledger_entries(lines.where(F.col("reason").isNull()), min_delay_days) \
+        .dropDuplicates(["source", "entry_id"])
     out = paths.output("alerts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
