@@ -146,11 +146,6 @@ def _mtd(receipts: DataFrame | None, issues: DataFrame | None, period: RunPeriod
     return L.period_lines(receipts, issues, period.month_start, period.run_date, columns)
 
 
-def _main(issues: DataFrame | None) -> DataFrame | None:
-    """Main-ledger issues; part-level totals use no others, so the rest stay in the scan."""
-    return None if issues is None else issues.where(F.col("ledger") == L.MAIN)
-
-
 def part_balance(part_opening: DataFrame, receipts: DataFrame | None,
                  issues: DataFrame | None, period: RunPeriod, *,
                  lines: DataFrame | None = None) -> DataFrame:
@@ -161,7 +156,7 @@ def part_balance(part_opening: DataFrame, receipts: DataFrame | None,
     give the month-to-date lines directly (e.g. :func:`onhand.operators.ledger.movement_lines`
     over the movement table) instead of the raw extracts.
     """
-    totals = part_totals(_mtd(receipts, _main(issues), period, lines, PART_LINE_COLUMNS))
+    totals = part_totals(_mtd(receipts, issues, period, lines, PART_LINE_COLUMNS))
     return balance_rows(opening_balance(part_opening, period), totals).select(*BALANCE_COLUMNS)
 
 
@@ -177,7 +172,7 @@ def nonzero_balances(balance: DataFrame, include_zero: bool = False) -> DataFram
 def reject_balance(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
                    period: RunPeriod) -> DataFrame:
     """Rejected stock per part: opening rejects + rejects returned - rejects sent back."""
-    lines = L.period_lines(receipts, _main(issues), period.month_start, period.run_date,
+    lines = L.period_lines(receipts, issues, period.month_start, period.run_date,
                            PART_LINE_COLUMNS)
     rows = balance_rows(opening_balance(part_opening, period), part_totals(lines))
     return rows.select(
@@ -258,7 +253,7 @@ def reject_stock_by_store(reject_opening: DataFrame, receipts: DataFrame, issues
     """
     keys = ["part_no", "cm", "warehouse"]
     lines = L.period_lines(receipts.where(F.col("qty") < 0),
-                           _main(issues).where(trim_text("reject_flag") == "R"),
+                           issues.where((F.col("ledger") == L.MAIN) & (trim_text("reject_flag") == "R")),
                            period.month_start, period.run_date)
     opening = _month_stores(reject_opening, period).groupBy(*keys).agg(
         F.sum("opening_reject_qty").alias("opening_reject_qty"))
