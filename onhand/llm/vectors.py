@@ -1,4 +1,4 @@
-"""Groups of nearly equal embeddings, found in several sorted passes over random projections."""
+"""Groups of nearly equal embeddings, found in runs of vectors that share random projections."""
 
 from __future__ import annotations
 
@@ -7,89 +7,87 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from onhand.llm.components import components, forest
 from onhand.session import new_run_dir
 from onhand.sources.tables import read_table
 
-BLOCK, WINDOW = 2048, 512     # vectors compared in one task, and neighbours before them
-BITS = 48                     # hashes concatenated to a sort key
+BLOCK = 2048      # vectors of a run that one task compares with as many others
+WINDOW = 512      # the largest label is split into runs of this many vectors or fewer on average
 SEED = 11
 
 
+def _bits(largest: int) -> int:
+    """Random bits that split ``largest`` vectors into runs of a window."""
+    return max(0, math.ceil(math.log2(max(largest, 1) / WINDOW)))
+
+
 def passes_needed(largest: int, cosine: float, missed: float = 1e-4) -> int:
-    """Sorted passes that leave a pair at the threshold apart with a chance of ``missed``.
+    """Passes that leave a pair at the threshold apart with a chance of ``missed``.
 
-    A pair is compared when it agrees in the bits that split the largest label into runs of
-    half a window. Vectors at an angle a agree in one random bit with a chance of 1 - a / pi.
+    A pair is compared when it agrees in all bits of a pass. Vectors at an angle a agree in one
+    random bit with a chance of 1 - a / pi.
     """
-    bits = max(0.0, math.log2(max(largest, 1) / (WINDOW / 2)))
     if largest <= WINDOW:
         return 1
-    together = (1 - math.acos(cosine) / math.pi) ** bits
+    together = (1 - math.acos(cosine) / math.pi) ** _bits(largest)
     return max(1, math.ceil(math.log(missed) / math.log1p(-together)))
 
 
-def _numbers(column: pa.Array) -> list[np.ndarray]:
-    return [np.asarray(v.values.to_numpy(zero_copy_only=False), np.float64) for v in column]
+def _matrix(column: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
+    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
 
 
-def _sort_keys(passes: int):
-    """For every vector and pass the sign bits of random projections as one number."""
+def _run_keys(passes: int, bits: int):
+    """Add to every vector its sign bits of random projections, as one number per pass."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _numbers(batch["vector"])
-            dims = np.array([len(v) for v in vectors])
-            out = np.zeros((len(vectors), passes), np.int64)
-            for dim in set(dims.tolist()):
+            dims, out = batch["dim"].to_numpy(), np.zeros((len(batch), passes), np.int64)
+            for dim in set(dims.tolist()) if bits else ():
                 rows = np.flatnonzero(dims == dim)
-                planes = np.random.default_rng([SEED, dim]).standard_normal((dim, passes * BITS))
-                bits = np.stack([vectors[r] for r in rows]) @ planes > 0
-                out[rows] = bits.reshape(-1, passes, BITS) @ (1 << np.arange(BITS)[::-1])
-            yield pa.record_batch([
-                pa.array(np.repeat(batch["id"].to_numpy(), passes)),
-                pa.array(np.tile(np.arange(passes, dtype=np.int32), len(vectors))),
-                pa.array(out.reshape(-1))], names=["id", "pass", "key"])
+                planes = np.random.default_rng([SEED, dim]).standard_normal((dim, passes * bits))
+                signs = _matrix(batch["vector"].take(pa.array(rows)), dim) @ planes > 0
+                out[rows] = signs.reshape(-1, passes, bits) @ (1 << np.arange(bits))
+            ends = np.arange(len(batch) + 1, dtype=np.int32) * passes
+            yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(ends, out.reshape(-1))],
+                                  names=[*batch.schema.names, "keys"])
     return keys
 
 
 def _compare(cosine: float):
-    """Count and join the links of one block in one pass that no earlier pass has compared."""
+    """Count and join the links between two blocks of a run that no earlier pass has compared."""
     def links(table: pa.Table) -> pa.Table:
-        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
-        ranks = np.stack([np.asarray(r.values.to_numpy()) for r in table["ranks"]])
-        now, block = table["pass"][0].as_py(), table["block"][0].as_py()
-        own = ranks[:, now] // BLOCK == block
-        vectors = _numbers(table["vector"])
-        groups: dict[tuple, list[int]] = {}
-        for row, (label, vector) in enumerate(zip(table["label"].to_pylist(), vectors)):
-            groups.setdefault((label, len(vector)), []).append(row)
-        count, lefts, rights = np.zeros(len(ids), np.int64), [], []
-        for rows in map(np.array, groups.values()):
-            unit = np.stack([vectors[r] for r in rows])
-            unit /= np.abs(unit).max(axis=1, keepdims=True)
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            a, b = np.nonzero(np.triu(unit @ unit.T >= cosine, 1))
-            a, b = rows[a], rows[b]
-            new = own[a] | own[b]
+        ids, copies, block = (table[c].to_numpy() for c in ("id", "copies", "block"))
+        now, dim, low, high = (table[c][0].as_py() for c in ("pass", "dim", "low", "high"))
+        unit = _matrix(table["vector"], dim)
+        unit /= np.abs(unit).max(axis=1, keepdims=True)
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        near = unit[left] @ unit[right].T >= cosine
+        if low == high:
+            near = np.triu(near, 1)
+        if now:
+            keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
             for before in range(now):
-                low = np.minimum(ranks[a, before], ranks[b, before])
-                high = np.maximum(ranks[a, before], ranks[b, before])
-                new &= ~((high // BLOCK == low // BLOCK) | (high // BLOCK == low // BLOCK + 1)
-                         & (low % BLOCK >= BLOCK - WINDOW))
-            a, b = a[new], b[new]
-            np.add.at(count, a, copies[b])
-            np.add.at(count, b, copies[a])
-            lefts.append(a)
-            rights.append(b)
-        root = forest(len(ids), np.concatenate(lefts), np.concatenate(rights))
+                near &= keys[left, before][:, None] != keys[right, before]
+        a, b = np.nonzero(near)
+        a, b = left[a], right[b]
+        count = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
+        root = forest(len(ids), a, b)
         linked = count > 0
         return pa.table({"id": ids[linked], "other": ids[root[linked]], "links": count[linked]})
     return links
 
 
+def _effort(n):
+    """Work for a run of n vectors: sending one takes about as long as comparing it with a block."""
+    return n.cast("double") * (n + BLOCK * F.ceil(n / BLOCK))
+
+
 def similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id",
                     vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """(id, n_links, component_id, kept) for every row, under ``id_col``'s name.
@@ -99,10 +97,12 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec
     numbers, and those without a label, link with nothing. Equal vectors are compared once and
     counted as often as they occur. A row with a null id gets nulls.
 
-    Each pass sorts all vectors by label and random sign bits and compares blocks of
-    neighbours. Pairs are counted in the first pass that brings them together and never
-    leave their task: it returns a number and one link per vector. A pair farther apart than a
-    block in every pass is missed; ``passes_needed`` chooses the passes.
+    Each pass splits the labels into runs of vectors that agree in some random sign bits, and
+    compares every pair of a run; a run of any size is dealt to tasks in pairs of blocks. Pairs
+    are counted in the first pass that brings them together and never leave their task: it
+    returns a number and one link per vector. A label that takes less work as a single run, such
+    as a small one or one that is mostly one cluster, is compared as a whole. Elsewhere a pair
+    that differs in the bits of every pass is missed; ``passes_needed`` chooses the passes.
     """
     spark = vectors.sparkSession
     base = new_run_dir(spark, "vectors")
@@ -120,35 +120,38 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec
         F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), vector.alias("vector"),
         F.coalesce(sound, F.lit(False)).alias("sound"), F.xxhash64(vector).alias("h1"),
         F.xxhash64(F.lit(1), vector).alias("h2"))
-    same = ["label", "h1", "h2"]
+    same, kind = ["label", "h1", "h2"], ["label", "dim"]
     classes = stored(rows.where("sound").groupBy(*same).agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
-        "classes")
-    largest = classes.groupBy("label").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .withColumn("dim", F.size("vector")), "classes")
+    largest = classes.groupBy(*kind).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
     passes = passes_needed(largest, cosine)
-    keys = (classes.select("id", "vector").mapInArrow(_sort_keys(passes), "id long, pass int, key long")
-            .join(classes.select("id", "label"), "id"))
-    order = ["pass", "label", "key", "id"]
-    placed = stored(keys.repartitionByRange(*order).sortWithinPartitions(*order).select(
-        "id", "pass", F.monotonically_increasing_id().alias("at")), "order")
-    part = F.shiftright("at", 33)
-    sizes = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
-    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    ranks = (placed.withColumn("part", part).join(before, "part")
-             .select("id", "pass", (F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)).alias("rank"))
-             .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("pass", "rank"))).alias("r"))
-             .select("id", F.col("r.rank").alias("ranks")))
-    block = F.floor(F.col("rank") / BLOCK)
-    near = F.col("rank") % BLOCK >= BLOCK - WINDOW
-    dealt = (classes.select("id", "label", "vector", "copies").join(ranks, "id")
-             .select("*", F.posexplode("ranks").alias("pass", "rank"))
-             .withColumn("block", F.explode(F.when(near, F.array(block, block + 1))
-                                            .otherwise(F.array(block)))).drop("rank"))
-    found = stored(dealt.groupBy("pass", "block").applyInArrow(
+    placed = classes.select(*kind, "id", "copies", "vector")
+    placed = stored(placed.mapInArrow(_run_keys(passes, _bits(largest)), StructType(
+        [*placed.schema.fields]).add("keys", ArrayType(LongType()))), "placed")
+    run = [*kind, "pass", "key"]
+    runs = stored(placed.select(*kind, F.posexplode("keys").alias("pass", "key"))
+                  .groupBy(*run).agg(F.count("*").alias("n")), "runs")
+    whole = stored(runs.groupBy(*kind).agg(F.sum(F.when(F.col("pass") == 0, F.col("n"))).alias("n"),
+                                           F.sum(_effort(F.col("n"))).alias("effort"))
+                   .where(_effort(F.col("n")) <= F.col("effort"))
+                   .select(*kind, F.lit(0).alias("pass"), F.lit(0).cast("long").alias("key"), "n"), "whole")
+    large = stored(runs.join(whole.select(*kind), kind, "left_anti").unionByName(whole)
+                   .where(F.col("n") > BLOCK)
+                   .select(*run, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "large")
+    keys = F.when(F.col("one"), F.array(F.lit(0).cast("long"))).otherwise(F.col("keys"))
+    dealt = (placed.join(whole.select(*kind, F.lit(True).alias("one")), kind, "left")
+             .withColumn("keys", keys).select("*", F.posexplode("keys").alias("pass", "key"))
+             .join(large, run, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .drop("one", "blocks", "other"))
+    found = stored(dealt.groupBy(*run, "low", "high").applyInArrow(
         _compare(cosine), "id long, other long, links long"), "links")
     roots = components(found.select("id", "other"))
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
-    known = (classes.drop("vector").join(linked, "id", "left").join(roots, "id", "left").select(
+    known = (classes.drop("vector", "dim").join(linked, "id", "left").join(roots, "id", "left").select(
         *same, F.lit(True).alias("sound"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id")))
     own = F.coalesce("component_id", "id")

@@ -61,6 +61,23 @@ def test_equals_all_pairs_with_odd_vectors(spark, monkeypatch):
     assert _got(similar_vectors(frame)) == _expected(rows)
 
 
+def _clusters(rng, sizes, noise, label=1):
+    return [((base + rng.standard_normal(32) * noise).astype("f4").tolist(), label)
+            for size in sizes for base in [rng.standard_normal(32)] for _ in range(size)]
+
+
+def test_large_clusters_are_counted_in_full(spark, monkeypatch):
+    # Clusters of many blocks: one fills its label, one lies among many others.
+    monkeypatch.setattr(vectors, "BLOCK", 32)
+    monkeypatch.setattr(vectors, "WINDOW", 16)
+    rng = np.random.default_rng(8)
+    rows = _clusters(rng, [400], 0.2) + _clusters(rng, [150] + [2] * 900, 0.05, label=2)
+    rows = [(int(i), *r) for i, r in zip(rng.permutation(len(rows)), rows)]
+    frame = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    assert _got(similar_vectors(frame)) == _expected(rows)
+    assert _got(similar_vectors(frame)) == _expected(rows)
+
+
 def test_empty_table_and_null_id(spark):
     assert similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, [1.0, 2.0], 1, ""), (4, [1.0, 2.0], 1, "")]
