@@ -3,8 +3,8 @@
 Overlapping rules each call a text good or bad or abstain. Expectation-maximisation estimates
 how reliable each rule is from the vote patterns of the whole corpus. The resulting
 probabilities label a bounded sample, on which a linear scorer over hashed words and word stems
-is trained. Where people have reviewed documents, their labels are one more voice; they teach
-the scorer what no rule knows, such as insults in other languages.
+is trained. Where people have reviewed documents, these are added to the sample; they teach the
+scorer what no rule knows, such as insults in other languages. With few reviews the rules decide.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ STEMS = (4, 5, 6)        # bytes of the word stems that are features
 SAMPLE = 16384           # documents that the scorer is trained on
 GOOD, BAD = 1, 2         # votes; 0 abstains
 REVIEWED = 8.0           # log odds that a reviewer's label adds
+FEW = 30                 # reviews; with more, documents without one count less in training
 SUREST = 0.99            # rules overlap, so together they are never surer than this
 
 # Words that insult the reader or other people.
@@ -164,20 +165,22 @@ def bad_chance(votes: np.ndarray, models: list[np.ndarray], labels: np.ndarray)
     return 1 - good
 
 
-def train(rows: list[np.ndarray], target: np.ndarray, epochs: int = 12, rate: float = 0.2,
-          least: float = 5.0, seed: int = 5) -> np.ndarray:
+def train(rows: list[np.ndarray], target: np.ndarray, counts: np.ndarray, epochs: int = 12,
+          rate: float = 0.2, least: float = 5.0, seed: int = 5) -> np.ndarray:
     """Weights of a logistic scorer of P(bad), with the intercept last.
 
+    ``counts`` says how much each text counts beside the others.
+
     Only features whose share of bad texts is ``least`` standard errors from the average get a
     weight, so a long text does not add up noise. AdaGrad steps over small batches.
     """
-    average = float(np.clip(target.mean(), 1e-3, 1 - 1e-3))
+    average = float(np.clip(np.average(target, weights=counts), 1e-3, 1 - 1e-3))
     texts, above = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for at in range(0, len(rows), 512):     # a part at a time, to spare the driver's memory
         part = rows[at:at + 512]
-        index, share = np.concatenate(part), np.repeat(target[at:at + 512], list(map(len, part)))
-        texts += np.bincount(index, minlength=BUCKETS)
-        above += np.bincount(index, share - average, BUCKETS)
+        index, sizes, count = np.concatenate(part), list(map(len, part)), counts[at:at + 512]
+        texts += np.bincount(index, np.repeat(count ** 2, sizes), BUCKETS)
+        above += np.bincount(index, np.repeat(count * (target[at:at + 512] - average), sizes), BUCKETS)
     told = np.abs(above) > least * np.sqrt(np.maximum(texts, 5) * average * (1 - average))
     rows = [np.append(r[told[r]], BUCKETS) for r in rows]
     weights, squares = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-4)
@@ -190,6 +193,7 @@ def train(rows: list[np.ndarray], target: np.ndarray, epochs: int = 12, rate: fl
             owner = np.repeat(np.arange(len(batch)), [len(rows[r]) for r in batch])
             score = np.bincount(owner, weights[index], len(batch))
             error = 1 / (1 + np.exp(-np.clip(score, -50, 50))) - target[batch]
+            error *= counts[batch]
             touched, place = np.unique(index, return_inverse=True)
             step = np.bincount(place, error[owner], len(touched)) / len(batch)
             squares[touched] += step ** 2
@@ -202,9 +206,9 @@ def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, sample: int = S
     """Fit the label models on all documents and the scorer on ``sample`` of them.
 
     ``labels`` has the id, quality (0: bad form) and toxic (1: bad tone) of reviewed documents;
-    if given, the sample is taken from them. The sample is a seeded random one and the only
-    part of the fit that is bounded; it holds the driver's memory to the hashed words of that
-    many documents.
+    up to ``sample`` of them are used, and other documents fill the sample, at least a quarter
+    of its size. Samples are seeded random ones and the only part of the fit that is bounded;
+    they hold the driver's memory to the hashed words of 1.25 times ``sample`` documents.
     """
     patterns = vote_patterns(docs, text_col).toPandas()
     total = int(patterns["n"].sum())
@@ -221,29 +225,36 @@ def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, sample: int = S
             yield pa.record_batch([pa.array(marks, pa.binary()), pa.array(found, pa.binary()),
                                    batch[1], batch[2]], names=["votes", "found", "form", "tone"])
 
-    if labels is None:
-        # Slightly more rows than wanted pass the hash, and the limit takes the lowest.
-        h = F.xxhash64(F.lit(7), id_col, text_col)
-        share = int(-2 ** 63 + min(1.0, 1.2 * sample / total) * (2 ** 64 - 2 ** 12))
-        picked = docs.where(h <= share).select(text_col, F.lit(0).alias("form"),
-                                               F.lit(0).alias("tone"), h.alias("h"))
-        picked = picked.orderBy("h", text_col).limit(sample).drop("h")
-    else:
-        chosen = (labels.where(F.col(id_col).isNotNull())
-                  .select(F.col(id_col).alias("__id"),
+    others, judged, held = docs, None, 0
+    if labels is not None:
+        ids = docs.select(F.col(id_col).alias("__id"))
+        # At most ``sample`` rows of three numbers.
+        chosen = F.broadcast(
+            labels.select(F.col(id_col).alias("__id"),
                           F.expr("case quality when 0 then 2 when 1 then 1 else 0 end").alias("form"),
                           F.expr("case toxic when 1 then 2 when 0 then 1 else 0 end").alias("tone"))
-                  .orderBy(F.xxhash64(F.lit(7), "__id"), "form", "tone").limit(sample))
-        # At most ``sample`` rows of three numbers.
-        picked = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select(
-            text_col, "form", "tone")
+            .where("form + tone > 0").join(ids, "__id", "left_semi")
+            .orderBy(F.xxhash64(F.lit(7), "__id"), "form", "tone").limit(sample))
+        held, same = chosen.count(), F.col(id_col) == F.col("__id")
+        judged = docs.join(chosen, same).select(text_col, "form", "tone")
+        others = docs.join(chosen, same, "left_anti")
+    # Slightly more rows than wanted pass the hash, and the limit takes the lowest.
+    wanted = max(sample - held, sample // 4)
+    h = F.xxhash64(F.lit(7), id_col, text_col)
+    share = int(-2 ** 63 + min(1.0, 1.2 * wanted / max(total - held, 1)) * (2 ** 64 - 2 ** 12))
+    picked = others.where(h <= share).select(text_col, F.lit(0).alias("form"), F.lit(0).alias("tone"), h.alias("h"))
+    picked = picked.orderBy("h", text_col).limit(wanted).drop("h")
+    if judged is not None:
+        picked = picked.unionByName(judged)
     rows = picked.mapInArrow(read, "votes binary, found binary, form int, tone int").toArrow()
     if not len(rows):
         return np.zeros(BUCKETS + 1)
     votes = np.array([np.frombuffer(v.as_py(), np.int64) for v in rows["votes"]])
     found = [np.frombuffer(f.as_buffer(), np.uint32) for f in rows["found"]]
     reviewed = np.stack([rows["form"].to_numpy(), rows["tone"].to_numpy()], axis=1)
-    return train(found, bad_chance(votes, models, reviewed))
+    known = reviewed.any(axis=1)
+    counts = np.where(known, 1.0, FEW / max(known.sum(), FEW))
+    return train(found, bad_chance(votes, models, reviewed), counts)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:

@@ -31,6 +31,15 @@ def test_held_out_accuracy(spark, sf01):
     assert found > 0.7 and kept > 0.995
 
 
+def test_rules_decide_when_reviews_are_few_or_missing(spark, sf01):
+    docs = read_table(spark, sf01, "documents").select("doc_id", "text")
+    labels = read_table(spark, sf01, "labels")
+    good = labels.where("quality = 1 and toxic = 0").orderBy("doc_id")
+    for few in (labels.limit(0), labels.withColumn("doc_id", -1 - F.col("doc_id")), good.limit(5)):
+        found, kept = _rates(score_quality(docs, fit_scorer(docs, few)), labels)
+        assert found > 0.7 and kept > 0.995
+
+
 def test_label_model_finds_how_reliable_rules_are():
     rng = np.random.default_rng(4)
     bad = rng.random(20000) < 0.2
