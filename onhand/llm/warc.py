@@ -118,27 +118,32 @@ def _payload(data: bytes, headers: dict[str, str], start: int, stop: int) -> mem
     return memoryview(data)[start:stop]
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, memoryview | None]]:
+def salvage(data: bytes, members: bool = True
+            ) -> Iterator[tuple[int, int, dict[str, str] | None, memoryview | None]]:
     """Records and gaps of an archive: (start, end, headers, payload), the last two None for gaps.
 
-    Records may be plain or gzip members of their own, also mixed. After a record that fails
-    its checks, the next version line or member that starts a sound record ends the gap.
+    Records may be plain or in gzip members (unless ``members`` is false), also mixed. A member
+    may hold any number of records; they and the gaps between them have its start and end.
+    After a record that fails its checks, the next version line or member that starts a sound
+    record ends the gap.
     """
     view, at, gap = memoryview(data), 0, None
     while at < len(data):
-        found, packed = None, data[at:at + 3] == MEMBER
+        found, packed = [], members and data[at:at + 3] == MEMBER
         if packed:
             member = _member(view, at)
-            if member and (record := _record(member[0], 0)):
-                found = (member[1], record[0], _payload(member[0], *record))
+            inner = list(salvage(member[0], members=False)) if member else []
+            if any(row[2] is not None for row in inner):
+                found = [(member[1], *row[2:]) for row in inner]
         elif record := _record(data, at):
-            found = (record[2] + 4, record[0], _payload(data, *record))
+            found = [(record[2] + 4, record[0], _payload(data, *record))]
         if found:
             if gap is not None:
                 yield gap, at, None, None
                 gap = None
-            yield at, *found
-            at = found[0]
+            for row in found:
+                yield at, *row
+            at = found[0][0]
         else:
             gap = at if gap is None else gap
             ahead = START.search(data, at + 1)

@@ -54,6 +54,17 @@ def test_damage_is_skipped_and_logged():
     assert [bytes(r[3])[:1] if r[2] else None for r in found] == [b"A", None, b"C", b"A"]
 
 
+def test_archives_packed_as_a_whole():
+    # The second archive is deliberately damaged, made up for the test.
+    one, two, three = (_record(n, bytes([65 + n]) * 50) for n in range(3))
+    for data, want in [(one + two + three, [b"A", b"B", b"C"]),
+                       (one + two[:-30] + three, [b"A", None, b"C"])]:
+        packed = gzip.compress(data)
+        found = list(salvage(packed + one))
+        assert [bytes(r[3])[:1] if r[2] else None for r in found] == [*want, b"A"]
+        assert {r[:2] for r in found[:-1]} == {(0, len(packed))}
+
+
 def test_damaged_files_through_spark(spark, scratch_dir):
     # A deliberately damaged archive, made up for the test.
     Path(scratch_dir, "a.warc").write_bytes(_record(1, b"x") + b"torn" + _record(2, b"y"))
