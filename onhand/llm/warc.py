@@ -17,6 +17,7 @@ from onhand.sources.tables import read_table
 VERSION = b"WARC/1.1\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MEMBER = b"\x1f\x8b\x08"                       # how a gzip member begins
+HEAD_END = re.compile(rb"\r\n(?:(\r\n)|WARC/1\.[01]\r\n)")     # or the next record
 START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 
 
@@ -93,8 +94,9 @@ def _record(data: bytes, at: int) -> tuple[dict[str, str], int, int] | None:
     """
     if data[at:at + 6] != b"WARC/1":
         return None
-    end = data.find(b"\r\n\r\n", at, at + 65536)
-    lines = data[at:end].split(b"\r\n")[1:] if end > 0 else []
+    blank = HEAD_END.search(data, at)
+    end = blank.start() if blank and blank[1] else at
+    lines = data[at:end].split(b"\r\n")[1:]
     headers = {k.strip().lower().decode("utf-8", "replace"): v.strip().decode("utf-8", "replace")
                for k, colon, v in (x.partition(b":") for x in lines) if colon}
     if not headers.get("content-length", "").isdigit():

@@ -35,6 +35,12 @@ def test_pages_survive_the_round_trip(spark, scratch_dir):
                          for i, _, h in rows if i != 6)
 
 
+def test_urls_of_any_length(spark, scratch_dir):
+    url = "data:text/html," + "x" * 100000 + "WARC/1.1"
+    write_warc(spark.createDataFrame([(1, url, "<p>a", 200)], PAGES), f"{scratch_dir}/warc")
+    assert [r["url"] for r in read_warc(spark, f"{scratch_dir}/warc").collect()] == [url]
+
+
 def test_damage_is_skipped_and_logged():
     # Deliberately damaged archives, made up for the test.
     one, two, three = (_record(n, bytes([65 + n]) * 50) for n in range(3))
