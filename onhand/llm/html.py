@@ -29,10 +29,13 @@ ASIDE_WORDS = set(
     "modal nav navbar navigation newsletter notice notices notification pagination popup promo "
     "promotion related replies reply respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget widgets".split())
+# Of these, the words of readers' replies, which can be longer than the article.
+REPLY_WORDS = {"comment", "comments", "disqus", "replies", "reply", "respond"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "table", "center"}
 BLOCKS = CONTAINERS | set(
     "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "header hr li ol p pre summary tbody tfoot th thead tr ul".split())
+CELLS = {"td", "th"}
 ARTICLE_WORDS = set("article body content entry main post story text".split())
 
 
@@ -40,17 +43,23 @@ def _words(value: str) -> set[str]:
     return set(re.findall(r"[a-z]+", value.lower()))
 
 
-def page_blocks(html: str, forms: bool = False) -> tuple[list[str], list[tuple]]:
+def page_blocks(html: str, forms: bool = False,
+                kept: frozenset[int] = frozenset()) -> tuple[list[str], list[tuple]]:
     """The text blocks of a page, and its containers as (path, first block, end, weight).
 
-    Content beside the article is left out. A path names each enclosing container with its
-    class, digits made alike, so the pages of one template share it.
+    Content beside the article is left out. An element that only its name marks as such stays if
+    it holds the page's main element or its only article, or most of the text and no such element
+    is elsewhere; ``kept`` has the places of those elements once they are known. A path names each enclosing container with
+    its class, digits made alike, so the pages of one template share it.
     """
     blocks: list[str] = []
     words: list[str] = []
     found: list[tuple] = []
-    stack: list[list] = []           # [tag, path, first block, weight, outside the article?]
+    stack: list[list] = []    # [tag, path, first block, weight, outside the article?, named so]
     outside = 0
+    # Characters, main and article elements so far, all without what its tag marks as an aside.
+    seen, hard = {"text": 0, "main": 0, "article": 0}, 0
+    named: list[tuple] = []          # place, replies?, and what of ``seen`` the element holds
 
     def flush() -> None:
         text = " ".join("".join(words).split())
@@ -59,10 +68,14 @@ def page_blocks(html: str, forms: bool = False) -> tuple[list[str], list[tuple]]
         words.clear()
 
     def close(keep: int) -> None:
-        nonlocal outside
+        nonlocal outside, hard
         while len(stack) > keep:
-            tag, path, first, weight, aside = stack.pop()
+            tag, path, first, weight, aside, mark = stack.pop()
             outside -= aside
+            hard -= aside and mark is None
+            if mark:
+                place, replies, before = mark
+                named.append((place, replies, {k: seen[k] - before[k] for k in seen}))
             if path and len(blocks) > first:
                 found.append((path, first, len(blocks), weight))
 
@@ -72,6 +85,8 @@ def page_blocks(html: str, forms: bool = False) -> tuple[list[str], list[tuple]]
         end = mark.start() if mark else len(html)
         if end > at and not outside:
             words.append(unescape(html[at:end]))
+        if end > at and not hard:
+            seen["text"] += len(html[at:end].strip())
         if not mark:
             break
         at = mark.end()
@@ -86,6 +101,15 @@ def page_blocks(html: str, forms: bool = False) -> tuple[list[str], list[tuple]]
             continue
         if tag in BLOCKS or tag in ASIDE:
             flush()
+            if not closing:
+                # The end tags of paragraphs and cells may be left out.
+                ended = CELLS if tag in CELLS or tag in ("tr", "tbody", "tfoot") else {"p"}
+                scope = {"table"} if ended is CELLS else CONTAINERS
+                for level in range(len(stack) - 1, -1, -1):
+                    if stack[level][0] in ended:
+                        close(level)
+                    if level >= len(stack) or stack[level][0] in scope:
+                        break
         if tag not in CONTAINERS and tag not in ASIDE and tag not in ("ul", "ol", "p", "header",
                                                                       "span", "dl"):
             continue
@@ -98,19 +122,31 @@ def page_blocks(html: str, forms: bool = False) -> tuple[list[str], list[tuple]]
         label = f"{attrs.get('class', '')} {attrs.get('id', '')}"
         inside = any(s[0] in ("article", "main") for s in stack)
         aside = (tag in ASIDE and not (forms and tag == "form")) or tag == "header" and not inside
-        if tag not in ("html", "body", "article", "main"):
+        mark = None
+        if not aside and tag not in ("html", "body", "article", "main") and at not in kept:
             marked = re.sub(r"\b(?:no|has|with|without)-[\w-]+", " ", label)
-            aside |= bool(ASIDE_WORDS & _words(f"{marked} {attrs.get('role', '')}"))
+            names = ASIDE_WORDS & _words(f"{marked} {attrs.get('role', '')}")
+            if names:
+                aside, mark = True, (at, bool(names & REPLY_WORDS), dict(seen))
+        if tag in ("main", "article") and not hard:
+            seen[tag] += 1
         if not aside and tag not in CONTAINERS:
             continue
         name = re.sub(r"\d+", "0", ".".join([tag, *attrs.get("class", "").split()]))
         above = next((s[1] for s in reversed(stack) if s[1]), "")
         weight = (1.5 if tag in ("article", "main") else 0.6 if tag in ("html", "body")
                   else 1.3 if ARTICLE_WORDS & _words(label) else 1.0)
-        stack.append([tag, f"{above}>{name}" if not aside else "", len(blocks), weight, aside])
+        stack.append([tag, f"{above}>{name}" if not aside else "", len(blocks), weight, aside, mark])
         outside += aside
+        hard += aside and mark is None
     flush()
     close(0)
+    wrappers = frozenset(
+        place for place, replies, held in named
+        if held["main"] or not replies and held["article"] == seen["article"] and not seen["main"]
+        and (held["article"] == 1 or 2 * held["text"] > seen["text"]))
+    if wrappers:
+        return page_blocks(html, forms, kept | wrappers)
     return blocks, found
 
 

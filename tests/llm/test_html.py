@@ -31,6 +31,22 @@ def test_odd_pages():
     assert main_text("<div>" * 5000 + "deep", None) == "deep"
 
 
+def test_wrappers_named_like_asides_keep_the_article():
+    text = "A long article. " * 9
+    for page in ("<body><div class='layout sidebar-right'><div class=nav>Menu</div><p>{}</p></div>",
+                 "<div class='search-page'><main><p>{}</p></main></div><div class=x></div>",
+                 "<div><p>{}</p></div><div class='related'><article>Other</article>"
+                 "<article>More</article></div>",
+                 "<table><tr><td class=menu>Home<td><p>{}</table>",
+                 "<table><tr><td class=menu><p>Home<tr><td><p>{}</table>",
+                 "<div><p class=notice>Closed today<p>{}</div>"):
+        assert main_text(page.format(text), None) == text.strip(), page
+    replies = "<div><p>Short text</p><div id=comments><article>{}</article></div></div>"
+    assert main_text(replies.format(text), None) == "Short text"
+    beside = "<div class=ad>{}</div><article><p>Short text</article>"
+    assert main_text(beside.format(text), None) == "Short text"
+
+
 def test_hosts_agree_on_the_container(spark):
     # On one page the unmarked side box is longer than the article; the host's others decide.
     side = "<div class='s'><p>{}</p></div><div class='m'><p>{}</p></div>"
