@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
 
 import pandas as pd
@@ -36,6 +36,7 @@ BLOCKS = CONTAINERS | set(
     "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "header hr li ol p pre summary tbody tfoot th thead tr ul".split())
 CELLS = {"td", "th"}
+MOST = 0.5               # score from which a container can hold a page's article
 ARTICLE_WORDS = set("article body content entry main post story text".split())
 
 
@@ -163,13 +164,23 @@ def _best(scores: dict[str, float]) -> str | None:
     return max(scores, key=lambda p: (round(scores[p], 6), p.count(">"), p), default=None)
 
 
-def main_text(html: str | None, path: str | None) -> str:
-    """Text of the containers at ``path``, or at the page's own best path where it has none."""
+def main_text(html: str | None, path: str | None, beside: Collection[str] = ()) -> str:
+    """Text of the containers at ``path``, or at the page's own best path where it has none.
+
+    Another container that holds most of the page's text, and twice what ``path`` holds, is used
+    instead, unless it is one of those that are known to stand ``beside`` the article.
+    """
     blocks, found = page_blocks(html or "")
     if not blocks and html and "<form" in html.lower():
         blocks, found = page_blocks(html, forms=True)
-    if not any(f[0] == path for f in found):
-        path = _best(container_scores(blocks, found))
+    scores = container_scores(blocks, found)
+    if path not in scores:
+        path = _best(scores)
+    else:
+        # Containers around the article hold its text too and say nothing against it.
+        other = _best({p: s for p, s in scores.items() if not path.startswith(f"{p}>")})
+        if scores[other] >= max(MOST, 2 * scores[path]) and other not in beside:
+            path = other
     if path is None:
         return "\n".join(blocks)
     held = sorted({i for p, first, end, _ in found if p == path for i in range(first, end)})
@@ -184,27 +195,34 @@ def host_of(url):
 
 
 def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The container path that wins the vote of each host's pages: (host, path).
+    """The container path that wins the vote of each host's pages: (host, path, beside).
 
-    Every page gives each of its paths its score. Scores are summed per batch and then per
+    ``beside`` lists containers that hold most of the text on some page, but not on average over
+    the pages that have them, such as a side box next to a short article. Every page gives each of its paths its score. Scores are summed per batch and then per
     host and path before they meet, so a host with most pages is no larger than another.
     """
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total: dict[tuple[str, str], float] = {}
+            total: dict[tuple[str, str], tuple[float, int, float]] = {}
             for host, html in zip(batch[0].to_pylist(), batch[1]):
                 for path, score in container_scores(*page_blocks(html.as_py() or "")).items():
-                    total[host, path] = total.get((host, path), 0.0) + score
+                    held, n, most = total.get((host, path), (0.0, 0, 0.0))
+                    total[host, path] = held + score, n + 1, max(most, score)
             hosts, paths = zip(*total) if total else ((), ())
+            scores, pages, most = zip(*total.values()) if total else ((), (), ())
             yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(paths, pa.string()),
-                                   pa.array(total.values(), pa.float64())],
-                                  names=["host", "path", "score"])
+                                   pa.array(scores, pa.float64()), pa.array(pages, pa.int64()),
+                                   pa.array(most, pa.float64())],
+                                  names=["host", "path", "score", "pages", "most"])
 
     voted = (pages.select(host_of(F.col(url_col)).alias("host"), html_col)
-             .where("host is not null").mapInArrow(votes, "host string, path string, score double"))
+             .where("host is not null").mapInArrow(votes, "host string, path string, score double, pages long, most double"))
     depth = F.size(F.split("path", ">"))
-    return (voted.groupBy("host", "path").agg(F.round(F.sum("score"), 6).alias("score"))
-            .groupBy("host").agg(F.max_by("path", F.struct("score", depth, "path")).alias("path")))
+    small = (F.col("most") >= MOST) & (F.col("score") < MOST * F.col("pages"))
+    return (voted.groupBy("host", "path").agg(F.round(F.sum("score"), 6).alias("score"),
+                                              F.sum("pages").alias("pages"), F.max("most").alias("most"))
+            .groupBy("host").agg(F.max_by("path", F.struct("score", depth, "path")).alias("path"),
+                                 F.collect_list(F.when(small, F.col("path"))).alias("beside")))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -212,21 +230,24 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
 
     Blocks of the article are joined by a line end, with white space inside a block made one
     space. Null, empty and article-less html gives ''. Pages without a host, or whose html
-    lacks the host's winning container, use their own best container.
+    lacks the host's winning container or has its article in another, use their own best one.
     """
     spark = pages.sparkSession
     path = new_run_dir(spark, "host-paths")
     # Written first, so that the planner knows its size when it chooses the join.
     host_paths(pages, url_col, html_col).write.parquet(path)
     winners = spark.read.parquet(path).select(F.col("host").alias("__host"),
-                                              F.col("path").alias("__path"))
+                                              F.col("path").alias("__path"),
+                                              F.col("beside").alias("__beside"))
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, path: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, p) for h, p in zip(html, path)], dtype=object)
+    def extract(html: pd.Series, path: pd.Series, beside: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, p, () if b is None else b)
+                          for h, p, b in zip(html, path, beside)], dtype=object)
 
     joined = pages.join(winners, host_of(pages[url_col]) == F.col("__host"), "left")
-    return joined.withColumn("text", extract(html_col, "__path")).drop(html_col, "__host", "__path")
+    return joined.withColumn("text", extract(html_col, "__path", "__beside")).drop(
+        html_col, "__host", "__path", "__beside")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -59,3 +59,13 @@ def test_hosts_agree_on_the_container(spark):
     assert got[9] == "the article" and got[3] == ("article 3 " * 30).strip()
     assert got[10].endswith("the article itself") and got[None] == ""
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_hosts_with_several_templates(spark):
+    # Most pages have the article in one container; two have only an intro there.
+    one, two = "<div class=m><p>{}</p></div>", "<div class=m><p>Intro</p></div><div class=b><p>{}</p></div>"
+    rows = [(i, f"http://h.org/{i}", (two if i < 2 else one).format(f"article {i} " * 30), "")
+            for i in range(9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = {r["page_id"]: r["text"] for r in extract_text(pages.repartition(3)).collect()}
+    assert got == {i: (f"article {i} " * 30).strip() for i in range(9)}
