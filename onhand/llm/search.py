@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from onhand.operators.checks import top_per_group
 from onhand.session import new_run_dir
-from onhand.sources.sinks import remove_own_folder
 from onhand.sources.tables import read_table
 
 BLOCK_WORDS = 1_000_000   # query words that are sent to every task at a time
@@ -185,7 +184,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     All texts are read in full, once to count words and once per :data:`BLOCK_WORDS` words of
     the queries. Each task searches its own documents and sends k rows per query.
     """
-    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "word-counts")
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "search")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,8 +195,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
 
     docs = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long"), F.col(text_col).cast("binary").alias("text"))
-    word_counts(docs).write.parquet(path)
-    counts = spark.read.parquet(path)
+    word_counts(docs).write.parquet(f"{path}/words")
+    counts = spark.read.parquet(f"{path}/words")
     totals = counts.where("word is null").first()
     n_docs, n_words = (totals["docs"], totals["words"]) if totals else (0, 0)
     weight = F.floor(1000 * F.log(F.lit(2.0 * n_docs + 2) / (2 * F.col("docs") + 1))).cast("long")
@@ -207,18 +206,21 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
              .join(counts, "word").withColumn("weight", weight).where("weight > 0")
              .groupBy("query").agg(F.collect_list(F.struct("word", "weight")).alias("words")))
 
-    found, block, held = None, [], 0
-    for row in asked.toLocalIterator():
-        block.append((row["query"], {bytes(word): weight for word, weight in row["words"]}))
-        held += len(row["words"])
-        if held > BLOCK_WORDS:
-            part = _search_block(docs, block, n_docs, n_words, k)
-            found, block, held = part if found is None else found.union(part), [], 0
-    if block or found is None:
-        part = _search_block(docs, block, n_docs, n_words, k)
-        found = part if found is None else found.union(part)
-    remove_own_folder(spark, path)
-    top = top_per_group(found, "query", [F.desc("score"), F.col("doc_id")], k)
+    def blocks() -> Iterator[list[tuple[str, dict[bytes, int]]]]:
+        block, held = [], 0
+        for row in asked.toLocalIterator():
+            block.append((row["query"], {bytes(word): weight for word, weight in row["words"]}))
+            held += len(row["words"])
+            if held > BLOCK_WORDS:
+                yield block
+                block, held = [], 0
+        yield block
+
+    # Each block is searched and written before the next one is fetched.
+    for block in blocks():
+        _search_block(docs, block, n_docs, n_words, k).write.mode("append").parquet(f"{path}/found")
+    top = top_per_group(spark.read.parquet(f"{path}/found"), "query",
+                        [F.desc("score"), F.col("doc_id")], k)
     return top.select(F.col("query").cast(queries.schema[query_id_col].dataType).alias(query_id_col),
                       F.col("rank").cast("int"), "doc_id", "score")
 
