@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from onhand.functions.dates import parse_yyyymmdd
 from onhand.functions.keys import trim_text
 
+ASCII_SPACE = " \t\n\x0b\x0c\r"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Plain decimal text after thousands separators are removed: no exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -25,10 +26,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _whole_number(col: Column | str) -> Column:
+    """The 32-bit value of whole-number text, NULL for any other text."""
+    t = F.btrim(_c(col), F.lit(ASCII_SPACE))
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast(T.IntegerType()))
+
+
 def text_to_int(col: Column | str) -> Column:
     """Whole-number text to int; blank, malformed, fractional or overflowing text gives 0."""
-    t = trim_text(_c(col))
-    return F.coalesce(F.when(t.rlike(INTEGER_TEXT), t.try_cast(T.IntegerType())), F.lit(0))
+    return F.coalesce(_whole_number(col), F.lit(0))
 
 
 def text_to_double(col: Column | str) -> Column:
@@ -50,17 +56,16 @@ def decimal_to_int(col: Column | str) -> Column:
 
 
 def zero_pad(col: Column | str, width: int) -> Column:
-    """Pads the digits of an integer code, sign excluded, to at least ``width``.
+    """The digits of a whole-number code, sign excluded, with leading zeros up to ``width``.
 
-    Never truncates; non-integer text passes through unchanged; NULL counts as 0.
+    Codes keyed with and without leading zeros become equal. Nothing is cut, other text stays
+    exactly as it is, and NULL counts as 0.
     """
-    t = F.coalesce(trim_text(_c(col)), F.lit("0"))
-    negative = t.startswith("-")
-    digits = F.regexp_replace(t, "^[+-]", "")
+    raw = _c(col)
+    value = F.coalesce(_whole_number(raw), F.when(raw.isNull(), F.lit(0))).cast("long")
+    digits = F.abs(value).cast("string")
     padded = F.lpad(digits, F.greatest(F.lit(width), F.length(digits)), "0")
-    return F.when(t.rlike(INTEGER_TEXT),
-                  F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), padded)) \
-        .otherwise(t)
+    return F.coalesce(F.concat(F.when(value < 0, F.lit("-")).otherwise(F.lit("")), padded), raw)
 
 
 def text_to_date(col: Column | str) -> Column:
@@ -68,11 +73,12 @@ def text_to_date(col: Column | str) -> Column:
     return parse_yyyymmdd(_c(col))
 
 
-RULES: dict[str, Callable[[Column], Column]] = {
+RULES: dict[str, Callable[..., Column]] = {
     "int": text_to_int,
     "double": text_to_double,
     "decimal": text_to_decimal,
     "date": text_to_date,
+    "code": zero_pad,
 }
 
 
@@ -80,21 +86,22 @@ def convert_columns(df: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Convert ``{column: rule}`` in one pass, adding ``<column>_defaulted`` flags.
 
     A value is defaulted when its text is neither NULL nor blank and the rule could not
-    convert it (for dates the result is NULL; for numbers the text did not parse).
+    convert it (for dates the result is NULL; for numbers the text did not parse). The rule
+    ``code:5`` pads whole-number codes to five digits and flags the others.
     """
     out = []
     for name in df.columns:
-        rule = rules.get(name)
-        if rule is None:
+        rule, _, width = rules.get(name, "").partition(":")
+        if not rule:
             out.append(F.col(name))
             continue
         raw = F.col(name)
-        blank = raw.isNull() | (trim_text(raw) == "")
-        converted = RULES[rule](raw)
+        blank = raw.isNull() | (F.btrim(raw, F.lit(ASCII_SPACE)) == "")
+        converted = RULES[rule](raw, *map(int, filter(None, [width])))
         if rule == "date":
             failed = converted.isNull()
-        elif rule == "int":
-            failed = ~trim_text(raw).rlike(INTEGER_TEXT) | trim_text(raw).try_cast("int").isNull()
+        elif rule in ("int", "code"):
+            failed = _whole_number(raw).isNull()
         else:
             failed = F.regexp_replace(trim_text(raw), ",", "").try_cast("double").isNull()
             if rule == "decimal":

@@ -114,14 +114,15 @@ def in_month(col: Column | str, period: RunPeriod) -> Column:
     return period_filter(col, period, "month")
 
 
-def text_date_prefilter(col: str, first: dt.date, last: dt.date) -> Column:
+def text_date_prefilter(col: str, first: dt.date | None, last: dt.date) -> Column:
     """A pushable superset filter for ``first <= parse_yyyymmdd(col) <= last``.
 
     The parse trims the text first, so text with leading white space (which sorts below
     ``'0'``) is kept for the exact check; everything else must already lie in the text range.
-    Parquet min/max statistics can then skip row groups far from the period.
+    Parquet min/max statistics can then skip row groups far from the period. With ``first`` None
+    there is no lower bound.
     """
-    lo = first.strftime("%Y%m%d")
-    hi = (last + dt.timedelta(days=1)).strftime("%Y%m%d")
+    text = lambda day: F.lit(day.isoformat().replace("-", ""))
     c = F.col(col)
-    return ((c >= F.lit(lo)) & (c < F.lit(hi))) | (c < F.lit("0"))
+    until = c < text(last + dt.timedelta(days=1))
+    return until if first is None else ((c >= text(first)) & until) | (c < F.lit("0"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from onhand.functions.convert import convert_columns
 from onhand.functions.dates import RunPeriod, parse_yyyymmdd, text_date_prefilter
 from onhand.functions.keys import key_ok, normalize_keys, trim_text
 from onhand.functions.status import ACTIVE, part_status
@@ -92,7 +92,7 @@ def slow_moving_parts(balance: DataFrame, issues: DataFrame, period: RunPeriod)
     aggregation per part gives both the last day and whether one fell in the month.
     """
     d = parse_yyyymmdd("issue_date")
-    lines = issues.where(text_date_prefilter("issue_date", dt.date(1, 1, 1), period.run_date))
+    lines = issues.where(text_date_prefilter("issue_date", None, period.run_date))
     lines = lines.where(key_ok() & d.isNotNull() & (d <= F.lit(period.run_date))
                         & F.col("qty").isNotNull() & (F.col("qty") != 0))
     last = lines.groupBy(trim_text("part_no").alias("part_no"), trim_text("cm").alias("cm")).agg(
@@ -209,6 +209,27 @@ def clean_columns(receipts: DataFrame, issues: DataFrame, part_master: DataFrame
                           (value.isNull() & ~blank).alias("flagged"), "rows")
 
 
+def padded_codes(columns: dict[str, DataFrame], width: int) -> DataFrame:
+    """Every distinct text of number-like code columns, brought to one width, with a flag.
+
+    ``columns`` names tables and their code columns as ``table.column``. ``flagged`` marks text that
+    is no whole number and not blank; it stays as it is. ``rows`` counts the table rows carrying the
+    text. Texts are counted first, so each distinct one is converted once.
+    """
+    raw = None
+    for name, df in columns.items():
+        table, column = name.split(".")
+        texts = df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                          F.col(column).alias("raw_text"))
+        raw = texts if raw is None else raw.unionByName(texts)
+    counted = raw.groupBy("table_name", "column_name", "raw_text").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"))
+    copies = counted.select("*", F.col("raw_text").alias("code"), F.col("raw_text").alias("int_value"))
+    return convert_columns(copies, {"code": f"code:{width}", "int_value": "int"}).select(
+        "table_name", "column_name", "raw_text", "code", "int_value",
+        F.col("code_defaulted").alias("flagged"), "rows")
+
+
 def approx_active_parts(movements: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct parts moved per store and day (HyperLogLog++, ``rsd`` error).
 

@@ -30,7 +30,8 @@ def net_change(source: Column, ledger: Column, qty: Column) -> Column:
              .when((source == L.ISSUE) & (ledger == L.MAIN), -qty))
 
 
-def _month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
+def months_between(first: dt.date, last: dt.date) -> list[dt.date]:
+    """The first days of the months that ``first..last`` touches."""
     out, d = [], first.replace(day=1)
     while d <= last:
         out.append(d)
@@ -59,7 +60,7 @@ def daily_balances(part_opening: DataFrame, receipts: DataFrame, issues: DataFra
     to the day itself. Returns ``stock_date, ym, part_no, cm, division, balance_qty``; a NULL
     opening gives NULL on every day.
     """
-    months = _month_starts(first, last)
+    months = months_between(first, last)
     lines = L.period_lines(receipts, issues, months[0], last)
     deltas = (lines.groupBy("part_no", "cm", F.col("movement_date").alias("stock_date"))
               .agg(F.sum(net_change(F.col("source"), F.col("ledger"), F.col("qty")))

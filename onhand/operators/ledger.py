@@ -86,10 +86,12 @@ LINE_COLUMNS = ["source", "entry_id", "movement_date", "part_no", "cm", "warehou
                 "reject_flag", "ledger"]
 
 
-def period_lines(receipts: DataFrame | None, issues: DataFrame | None, first: dt.date,
+def period_lines(receipts: DataFrame | None, issues: DataFrame | None, first: dt.date | None,
                  last: dt.date, columns: list[str] | None = None) -> DataFrame:
     """Deduplicated lines with a valid key dated ``first <= movement_date <= last``.
 
+    ``first`` None takes all earlier lines too.
+
     Lines with NULL ``qty`` stay (they count as lines and add nothing). The text-range
     prefilter is pushed to the parquet scan; the exact check follows. ``columns`` chooses
     the typed columns kept (default :data:`LINE_COLUMNS`); ``source`` and ``entry_id`` are
@@ -101,7 +103,8 @@ def period_lines(receipts: DataFrame | None, issues: DataFrame | None, first: dt
         None if issues is None else issues.where(
             text_date_prefilter("issue_date", first, last)))
     d = parse_yyyymmdd("date_text")
-    kept = lines.where(d.isNotNull() & (d >= F.lit(first)) & (d <= F.lit(last)) & key_ok())
+    from_first = F.lit(True) if first is None else d >= F.lit(first)
+    kept = lines.where(d.isNotNull() & from_first & (d <= F.lit(last)) & key_ok())
     cols = ["source", "entry_id"] + [c for c in (columns or LINE_COLUMNS)
                                      if c not in ("source", "entry_id")]
     return dedupe_lines(_typed(kept).select(*cols))
