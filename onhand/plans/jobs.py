@@ -20,8 +20,10 @@ from onhand.operators import catalog as C
 from onhand.operators import goods as G
 from onhand.operators import history as H
 from onhand.operators import parts as P
+from onhand.session import new_run_dir
 from onhand.sources import schemas
 from onhand.sources import sinks
+from onhand.sources.versions import VERSION, VersionedTable
 
 # Revision stamped on morning snapshot rows.
 SNAPSHOT_REVISION = "999"
@@ -132,25 +134,80 @@ def sync_plan(current: DataFrame, source: DataFrame, run_ts: dt.datetime) -> Dat
 
 
 SYNCED_COLUMNS = ["part_no", "cm", "stock_qty", "area", "updated_ts"]
+# Each version of the current-stock table also keeps what its run did to every key.
+CHANGE_COLUMNS = ["run_date", "action", "stock_before"]
 
 
-def part_stock_sync(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
-                    current: DataFrame, target_root: str, period: RunPeriod,
-                    run_ts: dt.datetime, include_zero: bool = False) -> JobResult:
-    """Write the new version of the current-stock table under ``target_root``.
+def start_stock_table(table: VersionedTable, current: DataFrame) -> None:
+    """Make ``current`` version 0 of the current-stock table, unless the table has versions.
 
-    Nothing is deleted; an empty source leaves every row untouched. Counts of updated,
-    inserted and untouched rows are observed while writing.
+    Rows that share a trimmed key are one key; the one updated last stands for it.
+    """
+    if table.current() is not None:
+        return
+    newest = F.struct(F.coalesce("updated_ts", F.lit("0001-01-01").cast("timestamp_ntz")),
+                      F.coalesce("stock_qty", P.zero()), F.coalesce("area", F.lit("")))
+    rows = sinks.first_per_key(current_by_key(current), ["part_no", "cm"], newest)
+    table.write(rows.select(*SYNCED_COLUMNS, F.lit(None).cast("date").alias("run_date"),
+                            F.lit("initial").alias("action"),
+                            F.lit(None).cast(schemas.SUM_QTY).alias("stock_before")))
+
+
+def sync_stock_table(table: VersionedTable, source: DataFrame, run_date: dt.date,
+                     run_ts: dt.datetime) -> JobResult:
+    """Upsert ``source`` into the current version of the table and make the result current.
+
+    Nothing is deleted; an empty source leaves every row untouched. Counts of updated, inserted and
+    untouched rows are observed while writing. If anything fails, the former version stays current.
     """
-    merged = sync_plan(current, sync_source(part_opening, receipts, issues, period,
-                                            include_zero), run_ts)
+    merged = sync_plan(table.read().select(*SYNCED_COLUMNS), source, run_ts)
     obs = Observation("part_stock_sync")
-    a = F.col("action")
-    observed = merged.observe(obs, *[F.count(F.when(a == F.lit(k), F.lit(1))).alias(k)
+    observed = merged.observe(obs, *[F.count(F.when(F.col("action") == k, 1)).alias(k)
                                      for k in ("updated", "inserted", "untouched")])
-    path = sinks.write_version(observed.select(*SYNCED_COLUMNS), target_root)
+    version = table.write(observed.select(*SYNCED_COLUMNS, F.lit(run_date).alias("run_date"), "action",
+                                          F.col("t_stock_qty").alias("stock_before")))
     counts = {k: int(v) for k, v in obs.get.items()}
-    return JobResult("realtime", path, counts["updated"] + counts["inserted"], counts)
+    return JobResult("realtime", table.folders()[version], counts["updated"] + counts["inserted"],
+                     counts)
+
+
+def part_stock_sync(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
+                    current: DataFrame, target_root: str, period: RunPeriod,
+                    run_ts: dt.datetime, include_zero: bool = False) -> JobResult:
+    """Write the next version of the current-stock table that lives under ``target_root``.
+
+    The first run starts from ``current``, every later one from the version before it.
+    """
+    table = VersionedTable(part_opening.sparkSession, target_root)
+    start_stock_table(table, current)
+    return sync_stock_table(table, sync_source(part_opening, receipts, issues, period, include_zero),
+                            period.run_date, run_ts)
+
+
+def part_stock_history(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
+                       current: DataFrame, target_root: str, first: dt.date,
+                       last: dt.date) -> DataFrame:
+    """Run the sync for every day ``first..last`` and return all versions of the table.
+
+    Each day's run, at 06:00, starts from the version before it. All days' balances come from one
+    pass over the ledger and are written by day, so a run reads only its own day's.
+    """
+    spark = part_opening.sparkSession
+    table = VersionedTable(spark, target_root)
+    start_stock_table(table, current)
+    balances = f"{new_run_dir(spark, 'daily-balances')}/balances"
+    daily = P.nonzero_balances(H.daily_balances(part_opening, receipts, issues, first, last))
+    (daily.select("stock_date", "part_no", "cm", "balance_qty").repartition("stock_date", "part_no")
+     .write.partitionBy("stock_date").parquet(balances))
+    schema = "part_no string, cm string, balance_qty decimal(28,4), stock_date date"
+    for i in range((last - first).days + 1):
+        day = first + dt.timedelta(days=i)
+        source = (spark.read.schema(schema).parquet(balances)
+                  .where(F.col("stock_date") == F.lit(day)).drop("stock_date"))
+        sync_stock_table(table, source, day, dt.datetime.combine(day, dt.time(MORNING_RUN_HOUR)))
+    sinks.remove_own_folder(spark, balances)
+    return table.history().select(VERSION, "part_no", "cm", *CHANGE_COLUMNS, "stock_qty", "area",
+                                  "updated_ts")
 
 
 def sync_actions(merged: DataFrame) -> DataFrame:
@@ -243,8 +300,6 @@ def run_configured(spark, tables, flags: dict[str, bool], period: RunPeriod,
     is true. ``targets`` names each job's target folder (a new folder under the shared
     folder when missing). Returns ``job, ran, rows_written`` for all three jobs.
     """
-    from onhand.session import new_run_dir
-
     chosen = next((j for j in JOB_ORDER if flags.get(j)), None)
     written = 0
     if chosen is not None:

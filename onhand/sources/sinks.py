@@ -18,20 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that file system's object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging); never called on input or target paths."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -140,10 +141,3 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
                      .otherwise(F.col(f"t_{name}")).alias(name))
     before = [F.col(f"t_{c}") for c in values]
     return j.select(*cols, action.alias("action"), *before)
-
-
-def write_version(df: DataFrame, target_root: str) -> str:
-    """Write a new version of a table under ``target_root`` and return its folder."""
-    path = f"{target_root.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return path

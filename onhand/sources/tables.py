@@ -136,26 +136,39 @@ class Tables:
         return getattr(self, name)
 
 
-def read_sources(spark: SparkSession, specs: dict[str, dict]) -> dict[str, DataFrame]:
-    """Read tables from several places into one session, one DataFrame per spec.
+class UnreadableSource(RuntimeError):
+    """A configured source that could not be read; the message names it."""
+
 
-    A spec is ``{"format": "parquet", "path": ...}`` or ``{"format": "jdbc", "url": ...,
-    "table": ..., "properties": {...}}``; the frames are then joined like any others.
+def read_source(spark: SparkSession, name: str, spec: dict) -> DataFrame:
+    """One table from its own place, checked against its declared schema.
+
+    A spec is ``{"path": ...}`` (parquet, every part file is checked), ``{"format": ..., "path": ...}``
+    or ``{"format": "jdbc", "url": ..., "table": ..., "properties": {...}}`` with the other arguments
+    of :func:`read_jdbc`. Anything that keeps the table from being read raises
+    :class:`UnreadableSource`.
     """
-    out: dict[str, DataFrame] = {}
-    for name, spec in specs.items():
-        fmt = spec.get("format", "parquet")
-        if fmt == "jdbc":
-            out[name] = read_jdbc(spark, spec["url"], spec["table"],
-                                  properties=spec.get("properties", {}),
-                                  partition_column=spec.get("partition_column"),
-                                  lower_bound=spec.get("lower_bound"),
-                                  upper_bound=spec.get("upper_bound"),
-                                  num_partitions=spec.get("num_partitions"),
-                                  predicates=spec.get("predicates"))
+    kind, declared = spec.get("format", "parquet"), schemas.INPUTS.get(name)
+    place = spec.get("path") or f"{spec.get('url')} {spec.get('table')}"
+    try:
+        if kind == "jdbc":
+            return read_jdbc(spark, **{"properties": {}} | {k: v for k, v in spec.items() if k != "format"})
+        if declared is None or not spec.get("check", True):
+            return spark.read.format(kind).load(spec["path"])
+        if kind == "parquet":
+            check_files(spark, spec["path"], declared, name)
         else:
-            df = spark.read.format(fmt).load(spec["path"])
-            if name in schemas.INPUTS and spec.get("check", True):
-                check_schema(df.schema, schemas.INPUTS[name], name)
-            out[name] = df
-    return out
+            check_schema(spark.read.format(kind).load(spec["path"]).schema, declared, name)
+        return spark.read.format(kind).schema(declared).load(spec["path"])
+    except SchemaMismatch:
+        raise
+    except Exception as error:
+        raise UnreadableSource(f"cannot read {name} from {place}: {error}") from error
+
+
+def read_sources(spark: SparkSession, specs: dict[str, dict]) -> dict[str, DataFrame]:
+    """Tables from several places in one session, one :func:`read_source` each.
+
+    The frames are then joined like any others.
+    """
+    return {name: read_source(spark, name, spec) for name, spec in specs.items()}

@@ -36,7 +36,7 @@ BATCH = "batch_id"
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a one-file glob."""
-    fs, p = sinks._fs(spark, path)
+    fs, p = sinks.hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         parent, name = path.rstrip("/").rsplit("/", 1)
         return f"{parent}/{{{name}}}"
@@ -44,7 +44,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
-    fs, p = sinks._fs(spark, path)
+    fs, p = sinks.hadoop_path(spark, path)
     if not fs.exists(p):
         return False
     if fs.getFileStatus(p).isFile():
@@ -260,7 +260,7 @@ def _balances(opening: DataFrame, totals: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- current-stock sync
 
 def _batch_ids(spark: SparkSession, root: str) -> list[int]:
-    fs, p = sinks._fs(spark, root)
+    fs, p = sinks.hadoop_path(spark, root)
     if not fs.exists(p):
         return []
     out = []
