@@ -93,13 +93,19 @@ def assortment_movements(assortments: DataFrame, period: RunPeriod,
         _q(F.sum("qty")).alias("qty"))
 
 
+def _first_load_in_month(period: RunPeriod) -> Column:
+    """A delivery row's earliest load event in the run month, NULL when it has none."""
+    return F.array_min(F.filter("loads", lambda t: in_month(t, period)))
+
+
 def first_load_dates(deliveries: DataFrame, period: RunPeriod) -> DataFrame:
     """Earliest load day in the run month per ``(invoice_no, order_no)``.
 
     Loads in other months are ignored, so a delivery loaded in two months counts in both.
     """
-    loads = deliveries.select("invoice_no", "order_no", F.explode("loads").alias("load_ts"))
-    return (loads.where(in_month("load_ts", period))
+    loads = deliveries.select("invoice_no", "order_no",
+                              _first_load_in_month(period).alias("load_ts"))
+    return (loads.where(F.col("load_ts").isNotNull())
                  .groupBy("invoice_no", "order_no")
                  .agg(F.to_date(F.min("load_ts")).alias("load_date")))
 
@@ -122,36 +128,33 @@ def shipments(deliveries: DataFrame, period: RunPeriod) -> DataFrame:
     Items of every row with the same invoice and order count, whatever the company, flags or
     dates. A delivery without items keeps one row with NULL model and quantity.
 
-    One read of the deliveries: each row carries its earliest load of the month and its
-    items (an outer explode keeps item-less rows, marked by a NULL position). A map-side
-    combined aggregation per delivery and model is followed by a window per delivery, which
-    holds one row per model, to take the delivery's first load and whether it has items.
+    The orders loaded in the month are found first, from their load events alone. Only their rows
+    are joined and unfolded into items, so all earlier and later deliveries are left alone. A
+    window per delivery, which holds one row per model, tells whether it has any items.
     """
-    rows = deliveries.select(
-        "invoice_no", "order_no",
-        F.array_min(F.filter("loads", lambda t: in_month(t, period))).alias("row_load_ts"),
-        F.posexplode_outer("items").alias("pos", "it"))
+    rows = deliveries.join(first_load_dates(deliveries, period), ["invoice_no", "order_no"]).select(
+        "invoice_no", "order_no", "load_date", F.posexplode_outer("items").alias("pos", "it"))
     is_item = F.col("pos").isNotNull()
-    per_model = (rows.select("invoice_no", "order_no", "row_load_ts", is_item.alias("is_item"),
+    per_model = (rows.select("invoice_no", "order_no", "load_date", is_item.alias("is_item"),
                              F.when(is_item, trim_text(F.col("it.model"))).alias("model"),
                              F.col("it.picked_qty").alias("picked_qty"))
-                 .groupBy("invoice_no", "order_no", "is_item", "model")
-                 .agg(F.min("row_load_ts").alias("load_ts"),
-                      _q(F.sum("picked_qty")).alias("picked_qty")))
+                 .groupBy("invoice_no", "order_no", "load_date", "is_item", "model")
+                 .agg(_q(F.sum("picked_qty")).alias("picked_qty")))
     w = Window.partitionBy("invoice_no", "order_no")
-    j = per_model.select("*", F.min("load_ts").over(w).alias("first_load_ts"),
-                         F.max(F.col("is_item").cast("int")).over(w).alias("any_item"))
-    return (j.where(F.col("first_load_ts").isNotNull()
-                    & (F.col("is_item") | (F.col("any_item") == 0)))
-             .select("invoice_no", "order_no", F.to_date("first_load_ts").alias("load_date"),
-                     "model", F.when(F.col("is_item"), F.col("picked_qty")).alias("picked_qty")))
+    j = per_model.select("*", F.max(F.col("is_item")).over(w).alias("any_item"))
+    return (j.where(F.col("is_item") | ~F.col("any_item"))
+             .select("invoice_no", "order_no", "load_date", "model",
+                     F.when(F.col("is_item"), F.col("picked_qty")).alias("picked_qty")))
 
 
 def loads_without_lines(deliveries: DataFrame, period: RunPeriod) -> DataFrame:
     """Deliveries loaded in the run month of which no row carries any item."""
-    with_items = (delivery_items(deliveries).select("invoice_no", "order_no"))
-    return first_load_dates(deliveries, period).join(
-        with_items, ["invoice_no", "order_no"], "left_anti")
+    rows = deliveries.select("invoice_no", "order_no", _first_load_in_month(period).alias("load_ts"),
+                             F.coalesce(F.size("items") > 0, F.lit(False)).alias("has_items"))
+    return (rows.groupBy("invoice_no", "order_no")
+                .agg(F.min("load_ts").alias("load_ts"), F.max("has_items").alias("has_items"))
+                .where(F.col("load_ts").isNotNull() & ~F.col("has_items"))
+                .select("invoice_no", "order_no", F.to_date("load_ts").alias("load_date")))
 
 
 def export_sales(deliveries: DataFrame, period: RunPeriod,
@@ -301,6 +304,32 @@ def model_inventory(models: DataFrame, stock_balance: DataFrame, assortments: Da
                                 monthly_stock(stock_balance, period, company, sites), totals)
 
 
+def reserved_quantities(deliveries: DataFrame, period: RunPeriod) -> DataFrame:
+    """Quantity allocated per model to orders without any load event up to the run date.
+
+    An order is open only if none of its delivery rows was loaded, whenever and for whichever
+    company, so this is decided per order, before any item is unfolded.
+    """
+    order = ["invoice_no", "order_no"]
+    loaded = F.coalesce(F.exists("loads", lambda t: t < F.lit(period.day_after)), F.lit(False))
+    open_rows = deliveries.where(~loaded).select(*order, "items").join(
+        deliveries.where(loaded).select(*order).distinct(), order, "left_anti")
+    items = open_rows.select(F.explode("items").alias("it"))
+    return items.groupBy(trim_text(F.col("it.model")).alias("model")).agg(
+        F.sum("it.allocated_qty").alias("reserved_qty"))
+
+
+def available_to_promise(inventory: DataFrame, reserved: DataFrame) -> DataFrame:
+    """What sales can still promise per model: stock on hand minus :func:`reserved_quantities`.
+
+    ``inventory`` is :func:`model_inventory`. Negative results stay: they were promised twice.
+    """
+    held = F.coalesce("reserved_qty", zero())
+    return inventory.join(reserved, "model", "left").select(
+        "model", "inventory_qty", _q(held).alias("reserved_qty"),
+        _q(F.col("inventory_qty") - held).alias("available_qty"))
+
+
 def model_stock_by_day(models: DataFrame, stock_balance: DataFrame, assortments: DataFrame,
                        deliveries: DataFrame, period: RunPeriod, company: str = DEFAULT_COMPANY,
                        sites: Sequence[str] = DEFAULT_SITES) -> DataFrame:

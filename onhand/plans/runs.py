@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 
 from onhand.functions.dates import RunPeriod, parse_yyyymmdd
 from onhand.functions.keys import trim_text
+from onhand.operators import audit as A
 from onhand.operators import catalog as C
 from onhand.operators import checks as K
 from onhand.operators import goods as G
 from onhand.operators import history as H
+from onhand.operators import layers
 from onhand.operators import ledger as L
 from onhand.operators import parts as P
 from onhand.plans import jobs as J
 from onhand.plans import params
 from onhand.plans import reports as R
+from onhand.plans.readiness import extract_readiness as extracts_state
 from onhand.session import new_run_dir
 from onhand.sources import schemas, sinks
 from onhand.sources.tables import Tables, table_path
@@ -211,6 +214,15 @@ def model_stock_by_day(spark: SparkSession, base_dir: str, run_date: dt.date = p
                                 RunPeriod.of(run_date), company, sites)
 
 
+def available_to_promise(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE,
+                         company: str = params.COMPANY,
+                         sites: Sequence[str] = params.SITES) -> DataFrame:
+    """How many of each active model sales can still promise."""
+    deliveries = _t(spark, base_dir).deliveries
+    return G.available_to_promise(model_inventory(spark, base_dir, run_date, company, sites),
+                                  G.reserved_quantities(deliveries, RunPeriod.of(run_date)))
+
+
 def loads_without_lines(spark: SparkSession, base_dir: str,
                         run_date: dt.date = params.RUN_DATE) -> DataFrame:
     """Deliveries loaded in the run month that carry no item lines."""
@@ -320,8 +332,51 @@ def dimension_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.dimension_key_conflicts({name: t.get(name) for name in K.DIMENSION_KEYS})
 
 
+def padded_codes(spark: SparkSession, base_dir: str, width: int = params.CODE_WIDTH) -> DataFrame:
+    """Number-like codes brought to one width, so that codes keyed without zeros match."""
+    t = _t(spark, base_dir)
+    return K.padded_codes({"deliveries.invoice_no": t.deliveries, "deliveries.order_no": t.deliveries,
+                           "part_master.disposal_code": t.part_master}, width)
+
+
+def unusual_quantities(spark: SparkSession, base_dir: str,
+                       factor: float = params.UNUSUAL_FACTOR) -> DataFrame:
+    """Ledger lines far above the part's usual quantity, to catch keying errors."""
+    return A.unusual_quantities(kept_lines(spark, base_dir), factor)
+
+
+def extract_readiness(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE,
+                      sources: dict[str, dict] | None = None) -> DataFrame:
+    """Whether every extract has arrived and holds data for the run, and up to which day.
+
+    ``sources`` gives single tables their own place; the others are read from ``base_dir``.
+    """
+    places = {name: {"path": table_path(base_dir, name)} for name in schemas.INPUTS}
+    return extracts_state(spark, places | (sources or {}), RunPeriod.of(run_date))
+
+
 # ---------------------------------------------------------------- balances over time
 
+def stock_card(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """Opening and movements of each reported part since month start, with the running balance."""
+    t = _t(spark, base_dir)
+    return A.stock_card(t.part_opening, t.receipts, t.issues, RunPeriod.of(run_date))
+
+
+def stock_ageing(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE) -> DataFrame:
+    """How long the stock on hand of each part has been lying, first in first out."""
+    return layers.stock_ageing(part_balance(spark, base_dir, run_date), _t(spark, base_dir).receipts,
+                               RunPeriod.of(run_date))
+
+
+def late_stock_corrections(spark: SparkSession, base_dir: str,
+                           from_date: dt.date = params.CORRECTIONS_FROM,
+                           to_date: dt.date = params.CORRECTIONS_TO) -> DataFrame:
+    """Daily part stocks that late bookings have changed since, and by how much."""
+    t = _t(spark, base_dir)
+    return A.late_stock_corrections(t.part_opening, t.receipts, t.issues, from_date, to_date)
+
+
 def stock_by_day(spark: SparkSession, base_dir: str,
                  run_date: dt.date = params.RUN_DATE) -> DataFrame:
     """Balance of each part at the end of every day from month start to the run date."""
@@ -494,6 +549,16 @@ def part_stock_sync(spark: SparkSession, base_dir: str, run_date: dt.date = para
     return spark.read.schema(schemas.PART_STOCK_SYNCED).parquet(result.target)
 
 
+def part_stock_history(spark: SparkSession, base_dir: str, from_date: dt.date = params.HISTORY_FROM,
+                       to_date: dt.date = params.RUN_DATE,
+                       target_root: str | None = None) -> DataFrame:
+    """Sync the current-stock table for every day of a range; return all its versions."""
+    t = _t(spark, base_dir)
+    root = target_root or f"{new_run_dir(spark, 'stock_history')}/part_stock_current"
+    return J.part_stock_history(t.part_opening, t.receipts, t.issues, t.part_stock_current, root,
+                                from_date, to_date)
+
+
 def part_stock_sync_actions(spark: SparkSession, base_dir: str,
                             run_date: dt.date = params.RUN_DATE,
                             run_ts: dt.datetime | None = None,

@@ -22,7 +22,9 @@ LAZY_JOBS = [
     "month_end_closing", "demand_forecast", "negative_stock_parts", "warehouse_total_mismatch",
     "orphan_movements", "obsolete_stock", "slow_moving_parts", "top_issued_parts",
     "supplier_stock_summary", "part_location_list", "current_stock_orphans",
-    "cycle_count_sample", "part_stock_sync_actions", "stale_current_stock",
+    "cycle_count_sample", "part_stock_sync_actions", "stale_current_stock", "stock_ageing",
+    "stock_card", "late_stock_corrections", "unusual_quantities", "padded_codes",
+    "available_to_promise",
 ]
 
 
@@ -64,11 +66,15 @@ def test_frequent_parts_shares_read_the_checkpointed_counts(spark, sf0001):
     assert text.count("issues.parquet") == 0
 
 
-def test_inventory_reads_deliveries_once(spark, sf0001):
-    # Shipments take first load days and picked items from one read; domestic sales are not
-    # part of the inventory formula and must not add another.
-    text = _plan(runs.model_inventory(spark, sf0001))
-    assert text.count("deliveries.parquet") == 1
+def test_only_orders_loaded_in_the_month_are_unfolded(spark, sf0001):
+    # The join with the month's orders comes before (in the plan: below) the explode, and these
+    # orders are found without reading any items.
+    plan = runs.shipments(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("Join Inner")
+    physical = _plan(runs.shipments(spark, sf0001))
+    assert "ReadSchema: struct<invoice_no:string,order_no:string,loads:array<timestamp_ntz>>" in physical
+    # Domestic sales are not part of the inventory formula and must not add another read.
+    assert _plan(runs.model_inventory(spark, sf0001)).count("deliveries.parquet") == 2
 
 
 def test_scans_read_only_the_needed_columns(spark, sf0001):
