@@ -60,13 +60,13 @@ def failure_reason() -> Column:
              .when(F.col("qty").isNull(), F.lit(NULL_QTY)))
 
 
-def _typed(lines: DataFrame) -> DataFrame:
+def _typed(lines: DataFrame, *more: Column) -> DataFrame:
     return lines.select(
         "source", "entry_id",
         parse_yyyymmdd("date_text").alias("movement_date"),
         trim_text("part_no").alias("part_no"), trim_text("cm").alias("cm"),
         trim_text("warehouse").alias("warehouse"), "qty",
-        trim_text("reject_flag").alias("reject_flag"), "ledger", "entry_ts")
+        trim_text("reject_flag").alias("reject_flag"), "ledger", "entry_ts", *more)
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:
@@ -157,6 +157,12 @@ def ledger_intake(receipts: DataFrame | None = None,
     return dedupe_lines(_typed(lines.where(failure_reason().isNull())))
 
 
+def checked_lines(receipts: DataFrame, issues: DataFrame) -> DataFrame:
+    """Every line once, typed, with the ``reason`` why it cannot be used (NULL if it can)."""
+    lines = raw_lines(receipts, issues)
+    return dedupe_lines(_typed(lines, failure_reason().alias("reason")))
+
+
 def ledger_validation(receipts: DataFrame, issues: DataFrame) -> DataFrame:
     """Lines that cannot be used, one row per distinct ``(source, entry_id)``, with the reason."""
     lines = raw_lines(receipts, issues).select("source", "entry_id",

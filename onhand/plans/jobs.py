@@ -19,6 +19,7 @@ from onhand.functions.keys import trim_text
 from onhand.operators import catalog as C
 from onhand.operators import goods as G
 from onhand.operators import history as H
+from onhand.operators import ledger as L
 from onhand.operators import parts as P
 from onhand.session import new_run_dir
 from onhand.sources import schemas
@@ -324,26 +325,25 @@ def ledger_intake(receipts: DataFrame, issues: DataFrame, movements_target: str,
                   quarantine_target: str) -> JobResult:
     """Load the ledger into the typed movement table and the quarantine table.
 
-    Two passes over the extracts, with nothing cached. The first writes every distinct
-    passing line to ``movements_target``, partitioned by movement month ``ym`` so later
-    jobs can prune. The second reads only the columns the checks need, keeps the failing
+    Two passes over the extracts, with nothing cached. The first reads every distinct line, counts
+    it and writes the passing ones to ``movements_target``, partitioned by movement month ``ym`` so
+    later jobs can prune. The second reads only the columns the checks need, keeps the failing
     lines before its shuffle and writes them with the first failing reason to
     ``quarantine_target``. Holding the typed ledger on executors instead would spill it,
-    several times its parquet size, to local disks. A line passes or fails the same way in
-    every copy, so the counts observed while writing (distinct lines kept and quarantined)
-    add up to the distinct lines read. Rerunning replaces both tables.
+    several times its parquet size, to local disks. Lines read, kept and quarantined are counted
+    at three places, so a line lost on the way shows. Rerunning replaces both tables.
     """
-    from onhand.operators import ledger as L
-
-    kept_obs, bad_obs = Observation("ledger_kept"), Observation("ledger_quarantined")
-    columns = [f.name for f in schemas.MOVEMENTS]
-    (L.ledger_intake(receipts, issues).observe(kept_obs, F.count(F.lit(1)).alias("kept"))
+    read, kept, bad = (Observation(f"ledger_{name}") for name in ("read", "kept", "quarantined"))
+    columns, count = [f.name for f in schemas.MOVEMENTS], F.count(F.lit(1))
+    (L.checked_lines(receipts, issues).observe(read, count.alias("read"))
+     .where(F.col("reason").isNull()).observe(kept, count.alias("kept"))
      .select(*columns, F.date_format("movement_date", "yyyyMM").alias("ym"))
      .write.mode("overwrite").partitionBy("ym").parquet(movements_target))
     (L.ledger_validation(receipts, issues)
-     .observe(bad_obs, F.count(F.lit(1)).alias("quarantined"))
+     .observe(bad, count.alias("quarantined"))
      .select("source", "entry_id", "reason")
      .write.mode("overwrite").parquet(quarantine_target))
-    counts = {k: int(v) for k, v in {**kept_obs.get, **bad_obs.get}.items()}
-    counts["read"] = counts["kept"] + counts["quarantined"]
+    counts = {k: int(v) for k, v in {**read.get, **kept.get, **bad.get}.items()}
+    if counts["read"] != counts["kept"] + counts["quarantined"]:
+        raise RuntimeError(f"the ledger's lines do not add up: {counts}")
     return JobResult("ledger_intake", movements_target, counts["kept"], counts)

@@ -2,7 +2,8 @@
 
 Receipts, issues and assortments arrive as parquet files. Every job:
 
-* reads its files with the declared schema (checked against the files present at start),
+* reads its files with the declared schema, against which every file is checked before a batch
+  is written,
 * keeps lines without a lateness cutoff: there is no watermark, so back-dated lines always
   count; deduplication state (``dropDuplicates`` on ``(source, entry_id)``) and aggregation
   state live in the checkpoint, which also records the files already processed,
@@ -10,8 +11,8 @@ Receipts, issues and assortments arrive as parquet files. Every job:
   replayed after a failure replaces its own output instead of adding to it.
 
 Aggregating jobs write a change log (the updated rows of each batch); readers take the
-latest row per key. The state store provider should be RocksDB on a cluster, since
-deduplication keeps one entry per ledger line ever seen.
+latest row per key. State is kept in RocksDB, since deduplication keeps one entry per ledger line
+ever seen.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from onhand.functions.dates import RunPeriod, in_month, parse_yyyymmdd
+from onhand.functions.dates import RunPeriod, in_month, parse_yyyymmdd, wall_time
 from onhand.functions.keys import key_ok, trim_text
 from onhand.operators import goods as G
 from onhand.operators import ledger as L
 from onhand.operators import parts as P
 from onhand.sources import schemas, sinks
 from onhand.sources.tables import check_files
+from onhand.sources.versions import VersionedTable
 
 BATCH = "batch_id"
 
@@ -86,13 +88,35 @@ def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH}={batch_id}"
 
 
-def _start(df: DataFrame, write, paths: StreamPaths, output_mode: str,
-           available_now: bool, processing_time: str | None) -> StreamingQuery:
-    w = (df.writeStream.outputMode(output_mode).foreachBatch(write)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(df: DataFrame, write, paths: StreamPaths, output_mode: str, available_now: bool,
+           processing_time: str | None, sources: dict[str, str]) -> StreamingQuery:
+    """Start a stream whose ``sources`` (table to path) are checked before each batch is written.
+
+    A file that arrived since the last batch with other columns or types fails the batch before
+    anything of it is written. State is kept in RocksDB, on disk, whatever the session's setting.
+    """
+    spark = df.sparkSession
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        for table, path in sources.items():
+            if _has_files(spark, path):
+                check_files(spark, path, schemas.INPUTS[table], table)
+        write(batch, batch_id)
+
+    w = (df.writeStream.outputMode(output_mode).foreachBatch(checked)
          .option("checkpointLocation", paths.checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(
         processingTime=processing_time or "1 minute")
-    return w.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)        # a stream takes the settings it is started with
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -139,32 +163,35 @@ def start_ledger_ingest(spark: SparkSession, receipts_path: str, issues_path: st
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append arriving lines to the movement table once each; failed lines go to quarantine.
 
-    Outputs ``movements`` and ``quarantine`` under ``paths``.
+    Each batch is written in one pass to ``lines`` under ``paths``, parted into both tables.
     """
     lines = _typed_with_reason(ledger_lines_stream(spark, receipts_path, issues_path,
                                                    max_files_per_trigger))
     once = lines.dropDuplicates(["source", "entry_id"])
-    movements, quarantine = paths.output("movements"), paths.output("quarantine")
+    out = paths.output("lines")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            (batch.where(F.col("reason").isNull()).select(*MOVEMENT_COLUMNS)
-             .write.mode("overwrite").parquet(_batch_folder(movements, batch_id)))
-            (batch.where(F.col("reason").isNotNull()).select("source", "entry_id", "reason")
-             .write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id)))
-        finally:
-            batch.unpersist()
+        table = F.when(F.col("reason").isNull(), "movements").otherwise("quarantine")
+        (batch.withColumn("table", table).write.mode("overwrite").partitionBy("table")
+         .parquet(_batch_folder(out, batch_id)))
 
-    return _start(once, write, paths, "append", available_now, processing_time)
+    return _start(once, write, paths, "append", available_now, processing_time,
+                  {"receipts": receipts_path, "issues": issues_path})
+
+
+def _read_lines(spark: SparkSession, paths: StreamPaths, table: str, schema) -> DataFrame:
+    if not sinks.path_exists(spark, paths.output("lines")):
+        return spark.createDataFrame([], schema)
+    lines = read_batches(spark, paths.output("lines"), schema)
+    return lines.where(F.col("table") == table).select(*schema.fieldNames())
 
 
 def read_movements(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_batches(spark, paths.output("movements"), schemas.MOVEMENTS)
+    return _read_lines(spark, paths, "movements", schemas.MOVEMENTS)
 
 
 def read_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_batches(spark, paths.output("quarantine"), schemas.QUARANTINE)
+    return _read_lines(spark, paths, "quarantine", schemas.QUARANTINE)
 
 
 # ---------------------------------------------------------------- late-line alerts
@@ -188,7 +215,8 @@ def start_late_line_alerts(spark: SparkSession, receipts_path: str, issues_path:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.select(*LATE_COLUMNS).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
 
-    return _start(alerts, write, paths, "append", available_now, processing_time)
+    return _start(alerts, write, paths, "append", available_now, processing_time,
+                  {"receipts": receipts_path, "issues": issues_path})
 
 
 def read_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -237,7 +265,8 @@ def start_part_balance(spark: SparkSession, receipts_path: str, issues_path: str
         if on_batch is not None:
             on_batch(batch, batch_id)
 
-    return _start(totals, write, paths, "update", available_now, processing_time)
+    return _start(totals, write, paths, "update", available_now, processing_time,
+                  {"receipts": receipts_path, "issues": issues_path})
 
 
 def read_part_balance(spark: SparkSession, part_opening: DataFrame, paths: StreamPaths,
@@ -278,37 +307,31 @@ def start_part_stock_sync(spark: SparkSession, part_opening: DataFrame, current:
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """After every batch, upsert the parts whose balance changed into the current-stock table.
 
-    Zero balances are written too. The first batch covers every opening key. Each batch
-    writes a full new version ``versions/batch_id=N`` from the newest older version, so a
-    replayed batch rebuilds the same version; nothing is ever deleted. A later batch reads
-    only the totals it just logged, not the whole log, and does not re-run the stream.
+    Zero balances are written too. The first batch covers every opening key. ``current`` is written
+    once, before the first batch. After that each batch writes only the rows it changes, to its own
+    ``changes/batch_id=N``, and readers take the newest row per key; nothing is ever deleted. A
+    replayed batch writes the same changes again.
     """
     from onhand.plans import jobs as J
 
     opening = P.opening_balance(part_opening, period)
-    versions = paths.output("versions")
-    totals_log = paths.output("totals")
+    changes, totals_log = paths.output("changes"), paths.output("totals")
+    table = VersionedTable(spark, paths.output("start"))
+    J.start_stock_table(table, current)
+    known = table.read().select("part_no", "cm", "area", F.lit(True).alias("known"))
 
     def sync(batch: DataFrame, batch_id: int) -> None:
-        older = [b for b in _batch_ids(spark, versions) if b < batch_id]
-        if older:
-            target = spark.read.parquet(_batch_folder(versions, older[-1])).select(
-                *J.SYNCED_COLUMNS)
-            # Update mode logs exactly the parts this batch changed, with their new totals.
-            totals = spark.read.schema(TOTALS_SCHEMA).parquet(_batch_folder(totals_log,
-                                                                            batch_id))
-            keys = opening.join(totals.select("part_no", "cm"), ["part_no", "cm"],
-                                "left_semi")
-        else:
-            target = J.current_by_key(current)
-            totals = latest_per_key(spark, totals_log, ["part_no", "cm"], TOTALS_SCHEMA)
-            keys = opening
-        bal = _balances(keys, totals)
-        source = bal.where(F.col("balance_qty").isNotNull()).select("part_no", "cm",
-                                                                    "balance_qty")
-        merged = J.sync_plan(target, source, dt.datetime.now())
-        (merged.select(*J.SYNCED_COLUMNS).write.mode("overwrite")
-         .parquet(_batch_folder(versions, batch_id)))
+        # Update mode logs exactly the parts this batch changed, with their new totals.
+        totals = spark.read.schema(TOTALS_SCHEMA).parquet(_batch_folder(totals_log, batch_id))
+        is_first = not any(b < batch_id for b in _batch_ids(spark, changes))
+        keys = opening if is_first else opening.join(totals.select("part_no", "cm"),
+                                                     ["part_no", "cm"], "left_semi")
+        changed = _balances(keys, totals).where(F.col("balance_qty").isNotNull())
+        (changed.join(known, ["part_no", "cm"], "left").select(
+            "part_no", "cm", F.col("balance_qty").alias("stock_qty"),
+            F.when(F.col("known"), F.col("area")).otherwise(J.NEW_PART_AREA).alias("area"),
+            wall_time(dt.datetime.now()).alias("updated_ts"))
+         .write.mode("overwrite").parquet(_batch_folder(changes, batch_id)))
 
     return start_part_balance(spark, receipts_path, issues_path, paths, period,
                               available_now=available_now, processing_time=processing_time,
@@ -316,14 +339,19 @@ def start_part_stock_sync(spark: SparkSession, part_opening: DataFrame, current:
 
 
 def read_current_stock(spark: SparkSession, paths: StreamPaths, current: DataFrame) -> DataFrame:
-    """The newest version of the streamed current-stock table (the input before any batch)."""
+    """The current-stock table: its start and the newest change of each key.
+
+    Before the stream has started it is ``current``.
+    """
     from onhand.plans import jobs as J
 
-    ids = _batch_ids(spark, paths.output("versions"))
-    if not ids:
+    table = VersionedTable(spark, paths.output("start"))
+    if table.current() is None:
         return J.current_by_key(current)
-    return spark.read.parquet(_batch_folder(paths.output("versions"), ids[-1])).select(
-        *J.SYNCED_COLUMNS)
+    rows = table.read().select(*J.SYNCED_COLUMNS, F.lit(-1).alias(BATCH))
+    if sinks.path_exists(spark, paths.output("changes")):
+        rows = rows.unionByName(spark.read.parquet(paths.output("changes")))
+    return sinks.first_per_key(rows, ["part_no", "cm"], F.col(BATCH)).select(*J.SYNCED_COLUMNS)
 
 
 # ---------------------------------------------------------------- finished-goods movements
@@ -352,7 +380,8 @@ def start_model_movements(spark: SparkSession, assortments_path: str, paths: Str
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(log, batch_id))
 
-    return _start(totals, write, paths, "update", available_now, processing_time)
+    return _start(totals, write, paths, "update", available_now, processing_time,
+                  {"assortments": assortments_path})
 
 
 def read_model_movements(spark: SparkSession, paths: StreamPaths) -> DataFrame:

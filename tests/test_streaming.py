@@ -127,6 +127,63 @@ def test_streaming_balance_and_sync_equal_the_batch_jobs(spark, sf0001, folders)
                      "sync")
 
 
+def test_a_batch_writes_only_the_stock_it_changes(spark, sf0001, folders):
+    rdir, idir, _, paths = folders
+    t = Tables(spark, sf0001)
+    one = P.part_balance(t.part_opening, t.receipts, t.issues, RUN).where("balance_qty > 0").first()
+    line = t.receipts.limit(1).select(
+        F.lit(-1).cast("long").alias("entry_id"), F.lit("20260319").alias("receipt_date"),
+        F.lit(one.part_no).alias("part_no"), F.lit(one.cm).alias("cm"), "warehouse",
+        F.lit(5).cast("decimal(18,4)").alias("qty"), "entry_ts")
+
+    def run():
+        S.start_part_stock_sync(spark, t.part_opening, t.part_stock_current, rdir, idir, paths, RUN,
+                                available_now=True).awaitTermination()
+
+    t.receipts.write.parquet(rdir)
+    t.issues.write.parquet(idir)
+    run()
+    before = {r[:2]: r.stock_qty for r in S.read_current_stock(spark, paths, t.part_stock_current).collect()}
+    line.write.mode("append").parquet(rdir)
+    run()
+    written = spark.read.parquet(paths.output("changes")).groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert written[0]["count"] > 50 and written[-1]["count"] == 1
+    after = {r[:2]: r.stock_qty for r in S.read_current_stock(spark, paths, t.part_stock_current).collect()}
+    assert after == before | {(one.part_no, one.cm): one.balance_qty + 5}
+
+
+def test_a_bad_file_that_arrives_later_fails_its_batch(spark, sf0001, folders):
+    rdir, idir, _, paths = folders
+    t = Tables(spark, sf0001)
+    t.receipts.limit(20).write.parquet(rdir)
+    t.issues.limit(20).write.parquet(idir)
+    query = S.start_ledger_ingest(spark, rdir, idir, paths, processing_time="1 second")
+    query.processAllAvailable()
+    before = S.read_movements(spark, paths).count() + S.read_quarantine(spark, paths).count()
+    assert before > 30
+    t.receipts.drop("cm").limit(30).write.mode("append").parquet(rdir)
+    with pytest.raises(Exception, match="receipts .*part-"):
+        query.processAllAvailable()
+    assert S.read_movements(spark, paths).count() + S.read_quarantine(spark, paths).count() == before
+
+
+def test_streams_keep_their_state_in_rocksdb(spark, sf0001, folders):
+    _, _, adir, paths = folders
+    Tables(spark, sf0001).assortments.write.parquet(adir)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    own = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, own)
+    try:
+        query = S.start_model_movements(spark, adir, paths, RUN, available_now=True)
+        query.awaitTermination()
+        assert spark.conf.get(setting) == own
+    finally:
+        spark.conf.set(setting, before)
+    assert any("rocksdb" in name.lower() for state in query.lastProgress["stateOperators"]
+               for name in state["customMetrics"])
+
+
 def test_streaming_model_movements_count_every_row_once(spark, sf0001, folders):
     _, _, adir, paths = folders
     pieces = _drip(spark, sf0001, adir, "assortments")
