@@ -10,7 +10,7 @@ scorer what no rule knows, such as insults in other languages. With few reviews
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onhand.llm.words import distinct, hash_stems, hash_words, mix, text_slices, word_starts
+from onhand.session import new_run_dir
 from onhand.sources.tables import read_table
 
 BUCKETS = 1 << 20        # weights of the scorer, 4 MB on every executor
@@ -165,24 +166,39 @@ def bad_chance(votes: np.ndarray, models: list[np.ndarray], labels: np.ndarray)
     return 1 - good
 
 
+def telling_features(sample: DataFrame, judge: Callable, average: float, least: float = 5.0
+                     ) -> np.ndarray:
+    """The features whose share of bad texts is ``least`` standard errors from the average.
+
+    Only they get a weight, so a long text does not add up noise. They are counted where the sample
+    is stored, and ``judge`` tells the target and the count of each of its rows.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            target, counts = judge(batch)
+            found = [np.frombuffer(f.as_buffer(), np.uint32) for f in batch["found"]]
+            sizes = [len(f) for f in found]
+            feature, at = np.unique(np.concatenate(found), return_inverse=True)
+            yield pa.record_batch([
+                pa.array(feature.astype(np.int64)),
+                pa.array(np.bincount(at, np.repeat(counts ** 2, sizes), len(feature))),
+                pa.array(np.bincount(at, np.repeat(counts * (target - average), sizes), len(feature)))],
+                names=["feature", "texts", "above"])
+
+    error = F.sqrt(F.greatest(F.sum("texts"), F.lit(5.0)) * average * (1 - average))
+    told = (sample.mapInArrow(count, "feature long, texts double, above double").groupBy("feature")
+            .agg((F.abs(F.sum("above")) > least * error).alias("told")).where("told"))
+    return np.sort(told.select("feature").toArrow()["feature"].to_numpy())
+
+
 def train(rows: list[np.ndarray], target: np.ndarray, counts: np.ndarray, epochs: int = 12,
-          rate: float = 0.2, least: float = 5.0, seed: int = 5) -> np.ndarray:
+          rate: float = 0.2, seed: int = 5) -> np.ndarray:
     """Weights of a logistic scorer of P(bad), with the intercept last.
 
-    ``counts`` says how much each text counts beside the others.
-
-    Only features whose share of bad texts is ``least`` standard errors from the average get a
-    weight, so a long text does not add up noise. AdaGrad steps over small batches.
+    ``rows`` are the features of each text, ``counts`` how much it counts beside the others. AdaGrad
+    steps over small batches.
     """
-    average = float(np.clip(np.average(target, weights=counts), 1e-3, 1 - 1e-3))
-    texts, above = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for at in range(0, len(rows), 512):     # a part at a time, to spare the driver's memory
-        part = rows[at:at + 512]
-        index, sizes, count = np.concatenate(part), list(map(len, part)), counts[at:at + 512]
-        texts += np.bincount(index, np.repeat(count ** 2, sizes), BUCKETS)
-        above += np.bincount(index, np.repeat(count * (target[at:at + 512] - average), sizes), BUCKETS)
-    told = np.abs(above) > least * np.sqrt(np.maximum(texts, 5) * average * (1 - average))
-    rows = [np.append(r[told[r]], BUCKETS) for r in rows]
+    rows = [np.append(r, BUCKETS) for r in rows]
     weights, squares = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-4)
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
@@ -208,7 +224,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, sample: int = S
     ``labels`` has the id, quality (0: bad form) and toxic (1: bad tone) of reviewed documents;
     up to ``sample`` of them are used, and other documents fill the sample, at least a quarter
     of its size. Samples are seeded random ones and the only part of the fit that is bounded;
-    they hold the driver's memory to the hashed words of 1.25 times ``sample`` documents.
+    the driver holds the telling features of 1.25 times ``sample`` documents.
     """
     patterns = vote_patterns(docs, text_col).toPandas()
     total = int(patterns["n"].sum())
@@ -246,15 +262,34 @@ def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, sample: int = S
     picked = picked.orderBy("h", text_col).limit(wanted).drop("h")
     if judged is not None:
         picked = picked.unionByName(judged)
-    rows = picked.mapInArrow(read, "votes binary, found binary, form int, tone int").toArrow()
-    if not len(rows):
+    # The sample's features stay out of the driver until it is known which ones matter.
+    path = new_run_dir(docs.sparkSession, "quality-sample")
+    picked.mapInArrow(read, "votes binary, found binary, form int, tone int").write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    reviews = rows.where("form + tone > 0").count()
+
+    def judge(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """P(bad) of each row, and how much it counts."""
+        votes = np.array([np.frombuffer(v.as_py(), np.int64) for v in batch["votes"]])
+        reviewed = np.stack([batch["form"].to_numpy(), batch["tone"].to_numpy()], axis=1)
+        return (bad_chance(votes, models, reviewed),
+                np.where(reviewed.any(axis=1), 1.0, FEW / max(reviews, FEW)))
+
+    votes = rows.select("votes", "form", "tone").toArrow()
+    if not len(votes):
         return np.zeros(BUCKETS + 1)
-    votes = np.array([np.frombuffer(v.as_py(), np.int64) for v in rows["votes"]])
-    found = [np.frombuffer(f.as_buffer(), np.uint32) for f in rows["found"]]
-    reviewed = np.stack([rows["form"].to_numpy(), rows["tone"].to_numpy()], axis=1)
-    known = reviewed.any(axis=1)
-    counts = np.where(known, 1.0, FEW / max(known.sum(), FEW))
-    return train(found, bad_chance(votes, models, reviewed), counts)
+    target, counts = judge(votes)
+    told = telling_features(rows, judge, float(np.clip(np.average(target, weights=counts), 1e-3, 1 - 1e-3)))
+
+    def keep_told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(f.as_buffer(), np.uint32) for f in batch["found"]]
+            yield pa.record_batch([pa.array([f[np.isin(f, told)].tobytes() for f in found], pa.binary()),
+                                   *batch.columns[1:]], names=batch.schema.names)
+
+    kept = rows.select("found", "votes", "form", "tone").mapInArrow(
+        keep_told, "found binary, votes binary, form int, tone int").toArrow()
+    return train([np.frombuffer(f.as_buffer(), np.uint32) for f in kept["found"]], *judge(kept))
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
