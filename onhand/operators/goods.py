@@ -304,21 +304,60 @@ def model_inventory(models: DataFrame, stock_balance: DataFrame, assortments: Da
                                 monthly_stock(stock_balance, period, company, sites), totals)
 
 
-def reserved_quantities(deliveries: DataFrame, period: RunPeriod) -> DataFrame:
-    """Quantity allocated per model to orders without any load event up to the run date.
+def open_orders(deliveries: DataFrame, period: RunPeriod) -> DataFrame:
+    """Delivery rows of orders without any load event up to the run date.
 
     An order is open only if none of its delivery rows was loaded, whenever and for whichever
     company, so this is decided per order, before any item is unfolded.
     """
     order = ["invoice_no", "order_no"]
     loaded = F.coalesce(F.exists("loads", lambda t: t < F.lit(period.day_after)), F.lit(False))
-    open_rows = deliveries.where(~loaded).select(*order, "items").join(
+    return deliveries.where(~loaded).select(*order, "delivery_ts", "items").join(
         deliveries.where(loaded).select(*order).distinct(), order, "left_anti")
-    items = open_rows.select(F.explode("items").alias("it"))
+
+
+def reserved_quantities(deliveries: DataFrame, period: RunPeriod) -> DataFrame:
+    """Quantity allocated per model to :func:`open_orders`."""
+    items = open_orders(deliveries, period).select(F.explode("items").alias("it"))
     return items.groupBy(trim_text(F.col("it.model")).alias("model")).agg(
         F.sum("it.allocated_qty").alias("reserved_qty"))
 
 
+def order_fill_plan(inventory: DataFrame, deliveries: DataFrame, period: RunPeriod) -> DataFrame:
+    """Which open orders the finished stock can fill, served by delivery date.
+
+    ``inventory`` is :func:`model_inventory`. One row per open order and model; orders without a date
+    come last, equal dates go by invoice and order number. An order that cannot be completed keeps
+    what it got. A model with very many orders is cut into delivery days, each of which starts from
+    the total of the days before it.
+    """
+    order, it = ["invoice_no", "order_no"], F.col("it")
+    rows = open_orders(deliveries, period)
+    dates = rows.groupBy(*order).agg(F.min("delivery_ts").alias("delivery_ts"))
+    wanted = (rows.select(*order, F.explode("items").alias("it"))
+              .select(*order, trim_text(it["model"]).alias("model"), it["qty"].alias("qty"))
+              .where("model <> '' and qty > 0")
+              .groupBy(*order, "model").agg(_q(F.sum("qty")).alias("ordered_qty"))
+              .join(dates, order)
+              .withColumn("day", F.coalesce(F.to_date("delivery_ts"), F.lit("9999-12-31").cast("date"))))
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    days = wanted.groupBy("model", "day").agg(F.sum("ordered_qty").alias("ordered"))
+    stock = F.greatest(F.coalesce("inventory_qty", zero()), zero())
+    days = days.join(inventory, "model", "left").select(
+        "model", "day", (stock - F.coalesce(F.sum("ordered").over(
+            earlier(Window.partitionBy("model").orderBy("day"))), zero())).alias("left_before"))
+    in_day = earlier(Window.partitionBy("model", "day").orderBy(
+        F.asc_nulls_last("delivery_ts"), *order))
+    before = F.coalesce(F.sum("ordered_qty").over(in_day), zero())
+    filled = F.greatest(F.least("ordered_qty", F.col("left_before") - F.col("before")), zero())
+    served = (wanted.withColumn("before", before).join(days, ["model", "day"])
+              .withColumn("filled_qty", _q(filled))
+              .withColumn("short_qty", _q(F.col("ordered_qty") - F.col("filled_qty"))))
+    ready = F.max("short_qty").over(Window.partitionBy(*order)) == 0
+    return served.select(*order, "model", "delivery_ts", "ordered_qty", "filled_qty", "short_qty",
+                         ready.alias("order_ready"))
+
+
 def available_to_promise(inventory: DataFrame, reserved: DataFrame) -> DataFrame:
     """What sales can still promise per model: stock on hand minus :func:`reserved_quantities`.
 

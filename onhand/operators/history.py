@@ -310,3 +310,51 @@ def part_turnover(part_opening: DataFrame, receipts: DataFrame, issues: DataFram
         F.when(avg_stock > 0, issued / avg_stock).alias("turnover"),
         F.when(issued > 0, F.col("balance_qty").cast("double") / (issued / F.lit(elapsed)))
         .alias("days_of_cover"))
+
+
+def balance_spans(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame, first: dt.date,
+                  last: dt.date) -> DataFrame:
+    """Stretches of days within ``first..last`` and one month on which a part's balance stays the same.
+
+    Columns: part_no, cm, from_day, to_day, balance_qty. A month's opening is taken as the change of
+    its first day, so every balance is a running sum over the days on which something changed. Parts
+    without an opening in a month, or with a NULL one, have no rows in it.
+    """
+    months, keys = months_between(first, last), ["ym", "part_no", "cm"]
+    opening = openings_of_months(part_opening, [m.strftime("%Y%m") for m in months]).where(
+        F.col("opening_qty").isNotNull())
+    lines = L.period_lines(receipts, issues.where(F.col("ledger") == L.MAIN), months[0], last,
+                           ["part_no", "cm", "movement_date", "qty", "ledger"])
+    moves = (lines.groupBy(F.date_format("movement_date", "yyyyMM").alias("ym"), "part_no", "cm",
+                           F.col("movement_date").alias("day"))
+             .agg(F.sum(net_change(F.col("source"), F.col("ledger"), F.col("qty"))).alias("change"))
+             .join(opening.select(*keys), keys, "left_semi"))
+    starts = opening.select(*keys, F.to_date(F.concat("ym", F.lit("01")), "yyyyMMdd").alias("day"),
+                            F.col("opening_qty").alias("change"))
+    by_day = moves.unionByName(starts).groupBy(*keys, "day").agg(F.sum("change").alias("change"))
+    in_month = Window.partitionBy(*keys).orderBy("day")
+    next_day = F.coalesce(F.lead("day").over(in_month), F.date_add(F.last_day("day"), 1))
+    return by_day.select(
+        "part_no", "cm", F.greatest("day", F.lit(first)).alias("from_day"),
+        F.least(F.date_sub(next_day, 1), F.lit(last)).alias("to_day"),
+        _q(F.sum("change").over(in_month.rowsBetween(Window.unboundedPreceding, 0)))
+        .alias("balance_qty")).where("from_day <= to_day")
+
+
+def stockout_periods(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,
+                     first: dt.date, last: dt.date) -> DataFrame:
+    """Unbroken series of days within ``first..last`` on which a part's balance was 0 or less.
+
+    Month ends do not split a period, but a month without a known balance does. Only stretches of
+    unchanged balances are compared, never single days.
+    """
+    by_part = Window.partitionBy("part_no", "cm").orderBy("from_day")
+    out = balance_spans(part_opening, receipts, issues, first, last).where("balance_qty <= 0")
+    follows = F.lag("to_day").over(by_part) == F.date_sub("from_day", 1)
+    begins = out.withColumn("begins", (~F.coalesce(follows, F.lit(False))).cast("int"))
+    periods = begins.withColumn("period", F.sum("begins").over(by_part))
+    return (periods.groupBy("part_no", "cm", "period")
+            .agg(F.min("from_day").alias("first_day"), F.max("to_day").alias("last_day"),
+                 F.min("balance_qty").alias("lowest_qty"))
+            .select("part_no", "cm", "first_day", "last_day",
+                    (F.datediff("last_day", "first_day") + 1).alias("days"), "lowest_qty"))

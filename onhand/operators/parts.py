@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from onhand.functions.dates import RunPeriod
 from onhand.functions.keys import normalize_keys, trim_text
 from onhand.operators import ledger as L
-from onhand.sources.schemas import SUM_QTY
+from onhand.sources.schemas import QTY, SUM_QTY
 
 # Store codes reported as columns, in report order.
 STORE_CODES = ["QC", "W1", "W2", "W3", "WA", "WB", "WC", "WD", "WE"]
@@ -264,6 +264,38 @@ def reject_stock_by_store(reject_opening: DataFrame, receipts: DataFrame, issues
                        _q(sent).alias("reject_out_qty"), _q(held + back - sent).alias("reject_qty"))
 
 
+def next_openings(part_opening: DataFrame, warehouse_opening: DataFrame, reject_opening: DataFrame,
+                  receipts: DataFrame, issues: DataFrame, period: RunPeriod) -> dict[str, DataFrame]:
+    """The openings of the month after ``period``, which ends its own month, by table name.
+
+    Stock and rejects at the end of the month are carried over. Parts and stores that moved without
+    an opening row count as if they had opened with 0. Quantities have the tables' own type.
+    """
+    lines = L.period_lines(receipts, issues, period.month_start, period.run_date)
+    ym, part, store = F.lit(period.next_month.strftime("%Y%m")), ["part_no", "cm"], ["part_no", "cm", "warehouse"]
+    counted = lines.where((F.col("source") == L.RECEIPT) | (F.col("ledger") == L.MAIN))
+
+    def carried(opening: DataFrame, totals: DataFrame, keys: list[str], issued: str) -> DataFrame:
+        known = opening.withColumn("known", F.lit(True)).join(totals, keys, "full")
+        held = F.when(F.col("known"), F.col("opening_qty")).otherwise(zero())
+        moved = F.coalesce("received_qty", zero()) - F.coalesce(issued, zero())
+        return known.withColumn("opening_qty", (held + moved).cast(QTY))
+
+    parts = carried(opening_balance(part_opening, period), part_totals(counted), part, "issued_qty")
+    rejects = (F.coalesce("opening_reject_qty", zero()) + F.coalesce("reject_in_qty", zero())
+               - F.coalesce("reject_out_qty", zero()))
+    stores = carried(store_opening(warehouse_opening, period), store_totals(_store_rows(lines)), store,
+                     "store_issued_qty")
+    by_store = reject_stock_by_store(reject_opening, receipts, issues, period)
+    return {
+        "part_opening": parts.select(ym.alias("ym"), *part, "division", "opening_qty",
+                                     rejects.cast(QTY).alias("opening_reject_qty")),
+        "warehouse_opening": stores.select(ym.alias("ym"), *store, "opening_qty"),
+        "warehouse_reject_opening": by_store.select(ym.alias("ym"), *store,
+                                                    F.col("reject_qty").cast(QTY).alias("opening_reject_qty")),
+    }
+
+
 def store_column(code: str) -> str:
     return f"{code.lower()}_qty"
 

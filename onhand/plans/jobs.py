@@ -232,6 +232,26 @@ def stale_current_stock(current: DataFrame, balance: DataFrame) -> DataFrame:
     return j.where(stale).select("part_no", "cm", "stock_qty", "balance_qty", "updated_ts")
 
 
+# ---------------------------------------------------------------- month close
+
+def month_close(part_opening: DataFrame, warehouse_opening: DataFrame, reject_opening: DataFrame,
+                receipts: DataFrame, issues: DataFrame, targets: dict[str, str], ym: str) -> JobResult:
+    """Write the openings of the month after ``ym`` into the three opening tables.
+
+    ``targets`` names each table's folder, partitioned by ``ym``. All rows are written aside before
+    the first table changes, so an unreadable input replaces nothing. Only the new month's rows are
+    replaced, and a rerun leaves one copy of them.
+    """
+    period = RunPeriod.of_ym(ym)
+    opened = P.next_openings(part_opening, warehouse_opening, reject_opening, receipts, issues, period)
+    month = period.next_month.strftime("%Y%m")
+    staged = {name: sinks.stage(rows, targets[name]) for name, rows in opened.items()}
+    counts = {name: sinks.replace_days(rows, targets[name], day_col="ym", days=[month],
+                                       keep_if_empty=False, staged=staged[name])[month]
+              for name, rows in opened.items()}
+    return JobResult("month_close", month, sum(counts.values()), counts)
+
+
 # ---------------------------------------------------------------- finished-goods snapshot
 
 def model_set_aside(stock_balance: DataFrame, assortments: DataFrame,

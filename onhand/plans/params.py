@@ -35,7 +35,7 @@ B_SHARE = 0.95
 UNUSUAL_FACTOR = 20
 CODE_WIDTH = 5
 HISTORY_FROM = dt.date(2026, 2, 23)
-CORRECTIONS_FROM = dt.date(2026, 2, 1)
-CORRECTIONS_TO = dt.date(2026, 3, 31)
+AUDIT_FROM = dt.date(2026, 2, 1)
+AUDIT_TO = dt.date(2026, 3, 31)
 BACKFILL_FROM = dt.date(2026, 2, 1)
 BACKFILL_TO = RUN_DATE

@@ -223,6 +223,13 @@ def available_to_promise(spark: SparkSession, base_dir: str, run_date: dt.date =
                                   G.reserved_quantities(deliveries, RunPeriod.of(run_date)))
 
 
+def order_fill_plan(spark: SparkSession, base_dir: str, run_date: dt.date = params.RUN_DATE,
+                    company: str = params.COMPANY, sites: Sequence[str] = params.SITES) -> DataFrame:
+    """Which open orders the finished stock on hand can fill, served by delivery date."""
+    return G.order_fill_plan(model_inventory(spark, base_dir, run_date, company, sites),
+                             _t(spark, base_dir).deliveries, RunPeriod.of(run_date))
+
+
 def loads_without_lines(spark: SparkSession, base_dir: str,
                         run_date: dt.date = params.RUN_DATE) -> DataFrame:
     """Deliveries loaded in the run month that carry no item lines."""
@@ -369,9 +376,17 @@ def stock_ageing(spark: SparkSession, base_dir: str, run_date: dt.date = params.
                                RunPeriod.of(run_date))
 
 
+def stockout_periods(spark: SparkSession, base_dir: str,
+                     from_date: dt.date = params.AUDIT_FROM,
+                     to_date: dt.date = params.AUDIT_TO) -> DataFrame:
+    """When each part was out of stock, from which day to which."""
+    t = _t(spark, base_dir)
+    return H.stockout_periods(t.part_opening, t.receipts, t.issues, from_date, to_date)
+
+
 def late_stock_corrections(spark: SparkSession, base_dir: str,
-                           from_date: dt.date = params.CORRECTIONS_FROM,
-                           to_date: dt.date = params.CORRECTIONS_TO) -> DataFrame:
+                           from_date: dt.date = params.AUDIT_FROM,
+                           to_date: dt.date = params.AUDIT_TO) -> DataFrame:
     """Daily part stocks that late bookings have changed since, and by how much."""
     t = _t(spark, base_dir)
     return A.late_stock_corrections(t.part_opening, t.receipts, t.issues, from_date, to_date)
@@ -549,6 +564,28 @@ def part_stock_sync(spark: SparkSession, base_dir: str, run_date: dt.date = para
     return spark.read.schema(schemas.PART_STOCK_SYNCED).parquet(result.target)
 
 
+def month_close(spark: SparkSession, base_dir: str, ym: str = params.RECONCILE_YM,
+                target_root: str | None = None) -> DataFrame:
+    """Close a month by writing the next month's openings; return them, from all three tables.
+
+    The tables are laid out under ``target_root`` as the jobs read them.
+    """
+    t = _t(spark, base_dir)
+    root = target_root or new_run_dir(spark, "month_close")
+    tables = ["part_opening", "warehouse_opening", "warehouse_reject_opening"]
+    targets = {name: table_path(root, name) for name in tables}
+    month = J.month_close(*map(t.get, tables), t.receipts, t.issues, targets, ym).target
+    written, out = _t(spark, root), None
+    texts, numbers = ["ym", "part_no", "cm", "warehouse", "division"], ["opening_qty", "opening_reject_qty"]
+    for name in tables:
+        rows = written.get(name).where(F.col("ym") == month)
+        value = lambda c, kind: (F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c)
+        rows = rows.select(F.lit(name).alias("table_name"), *[value(c, "string") for c in texts],
+                           *[value(c, schemas.SUM_QTY) for c in numbers])
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def part_stock_history(spark: SparkSession, base_dir: str, from_date: dt.date = params.HISTORY_FROM,
                        to_date: dt.date = params.RUN_DATE,
                        target_root: str | None = None) -> DataFrame:

@@ -58,10 +58,12 @@ def stage(df: DataFrame, target: str) -> str:
     return staging
 
 
-def replace_days(df: DataFrame, target: str, *, day_col: str, days: Iterable[dt.date],
-                 keep_if_empty: bool, staged: str | None = None) -> dict[dt.date, int]:
+def replace_days(df: DataFrame, target: str, *, day_col: str, days: Iterable[dt.date | str],
+                 keep_if_empty: bool, staged: str | None = None) -> dict[dt.date | str, int]:
     """Replace the slices of ``days`` in a day-partitioned target; other days stay as they were.
 
+    Targets partitioned by month are replaced the same way, with months as ``yyyyMM`` texts.
+
     With ``keep_if_empty`` a day without new rows keeps its old slice (dynamic partition
     overwrite touches only days that have rows); otherwise such a day is cleared. Reruns
     are idempotent. ``staged`` names rows already written by :func:`stage`. The staged copy is
@@ -80,7 +82,7 @@ def replace_days(df: DataFrame, target: str, *, day_col: str, days: Iterable[dt.
     else:
         for day in days:
             (rows.where(F.col(day_col) == F.lit(day)).drop(day_col)
-             .write.mode("overwrite").parquet(f"{target.rstrip('/')}/{day_col}={day.isoformat()}"))
+             .write.mode("overwrite").parquet(f"{target.rstrip('/')}/{day_col}={day}"))
         extra = sorted(set(counts) - set(days))
         if extra:
             (rows.where(F.col(day_col).isin(*extra)).write.mode("overwrite")

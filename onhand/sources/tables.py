@@ -62,13 +62,15 @@ def _part_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 def check_files(spark: SparkSession, path: str, declared: T.StructType, name: str) -> None:
     """Check the footer of every new or changed part file below ``path``, several at a time.
 
-    A file that lacks a column would otherwise be read with NULLs in its place.
+    A file that lacks a column would otherwise be read with NULLs in its place. Columns that a
+    table is partitioned by are in the folders' names instead.
     """
     new = [f for f in _part_files(spark, path) if f not in _CHECKED]
     with ThreadPoolExecutor(16) as pool:
         schemas_found = pool.map(lambda f: spark.read.parquet(f[0]).schema, new)
         for file, schema in zip(new, schemas_found):
-            check_schema(schema, declared, f"{name} ({file[0]})")
+            in_file = T.StructType([f for f in declared if f"/{f.name}=" not in file[0]])
+            check_schema(schema, in_file, f"{name} ({file[0]})")
             _CHECKED.add(file)
 
 
