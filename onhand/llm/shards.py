@@ -39,15 +39,17 @@ def interleave(rows: DataFrame, shards: int, source_col: str = "source",
     """Add ``shard`` (0 to shards-1) and ``slot`` (0, 1, ... in the shard) to every row.
 
     Rows are shuffled within their source by a seeded hash of the id. A row ranked r of the n
-    of its source gets the fraction (r + 1/2) / n; all rows are sorted by fraction and cut
-    into equal runs. Each run covers the same share of every source, and run lengths differ by
+    of its source gets the fraction (r + u) / n, where u is the source's own random number between
+    0 and 1, so that many small sources do not all meet in the middle. All rows are sorted by
+    fraction and cut into equal runs. Each run covers the same share of every source, and run lengths differ by
     one row at most. A null source is a source of its own; null and repeated ids are ordinary
     rows. Columns named ``shard`` or ``slot`` are replaced.
     """
     keys = rows.drop("shard", "slot").withColumn("__h", F.xxhash64(F.lit(seed), id_col))
     keys = keys.withColumn("__s", F.col(source_col).cast("string"))
     ranked = _rank(keys, ["__s"], F.col("__h"), F.shiftrightunsigned("__h", 52), [id_col], "__rank")
-    ranked = ranked.withColumn("__f", (F.col("__rank") + 0.5) / F.col("__rank_of"))
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("start"), "__s"), 11) / 2.0 ** 53
+    ranked = ranked.withColumn("__f", (F.col("__rank") + start) / F.col("__rank_of"))
     placed = _rank(ranked, [], F.col("__f"), F.floor(F.col("__f") * BUCKETS), ["__s", "__h", id_col],
                    "__place")
     return (placed.withColumn("shard", F.expr(f"__place * {shards} div __place_of").cast("int"))

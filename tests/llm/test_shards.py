@@ -33,6 +33,14 @@ def test_every_shard_has_the_mixture_and_hot_sources_are_spread(make_docs):
         assert all(abs(part[s] - n / 7) < 3 for s, n in total.items())
 
 
+def test_sources_of_one_row_are_spread_over_all_shards(make_docs):
+    rows = [(i, "t", f"small{i}" if i < 3200 else "large") for i in range(6400)]
+    out = interleave(make_docs(rows), 16).collect()
+    _check(out, 16)
+    small = Counter(r["shard"] for r in out if r["source"] != "large")
+    assert len(small) == 16 and all(150 < n < 250 for n in small.values())
+
+
 def test_fewer_rows_than_shards_and_none(make_docs):
     _check(interleave(make_docs([(1, "a"), (2, "b")]), 16).collect(), 16)
     assert interleave(make_docs([]), 16).count() == 0
