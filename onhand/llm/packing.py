@@ -17,6 +17,7 @@ from onhand.sources.tables import read_table
 # How the byte-level vocabulary cuts a text before merging bytes.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 DOCUMENT_END = 0
+END_OF_TEXT = "<|endoftext|>"       # one token of its own, numbered after all others
 _encoders: dict[str, object] = {}
 
 
@@ -28,7 +29,7 @@ def load_encoder(ranks_path: str):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         _encoders[ranks_path] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
-                                                  special_tokens={})
+                                                  special_tokens={END_OF_TEXT: len(ranks)})
     return _encoders[ranks_path]
 
 
@@ -135,7 +136,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, id_col: s
         pieces, held = [], 0
         for batch in batches:
             for doc, text in zip(batch[0], batch[1]):
-                tokens = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                tokens = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 ids = np.append(tokens, np.uint32(DOCUMENT_END))
                 pieces.extend(packer.add((doc.as_py(), len(ids)), ids))
                 held += len(ids)

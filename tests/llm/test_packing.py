@@ -45,9 +45,8 @@ def test_packer_places_every_token_once():
 
 
 def test_odd_texts(make_docs):
-    texts = [None, "", " ", "a", "<|endoftext|> is text here", "ü𝒳\n\n  x", "word " * 5000]
+    texts = [None, "", " ", "a", "a <|endoftext|>  is one token<|endoftext|>", "ü𝒳\n\n  x", "word " * 5000]
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     out = pack_documents(make_docs(list(enumerate(texts))), RANKS, 64).collect()
     want = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]
             for i, t in enumerate(texts)}
@@ -60,7 +59,6 @@ def test_odd_texts(make_docs):
 def test_corpus_ids_equal_the_tokenizers_file_and_padding_is_small(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = {r["doc_id"]: [*tokenizer.encode(r["text"], add_special_tokens=False).ids, 0]
             for r in docs.collect()}
     out = pack_documents(docs, RANKS).collect()
