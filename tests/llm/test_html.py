@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from onhand.llm.html import extract_text, main_text
+from onhand.llm.html import extract_text, main_text, page_texts
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style></head><body class="no-sidebar">
 <header><a href=/>Home</a></header><nav><ul><li>Menu</li></ul></nav>
@@ -47,6 +47,36 @@ def test_wrappers_named_like_asides_keep_the_article():
     assert main_text(beside.format(text), None) == "Short text"
 
 
+def test_parts_of_the_article_named_after_asides_stay():
+    page = ("<article><p>The soup is good.</p><p class='menu-price'>It costs five.</p><ul class=social-facts>"
+            "<li>Many people live alone</ul><div class=ad-box>Buy</div><p class=notice>Closed</p>"
+            "<ul class=related-posts><li><a href=x>Another soup</a></ul></article>")
+    assert main_text(page, None) == "The soup is good.\nIt costs five.\nMany people live alone"
+
+
+def test_article_in_containers_side_by_side():
+    long, short = "The first part of it is longer. " * 9, "The second part ends the article here. " * 3
+    both = f"{long.strip()}\n{short.strip()}"
+    for page in ("<body><div class=left><p>{}</p></div><div class=right><p>{}</p></div><div>More</div></body>",
+                 "<body><div class=a><div class=t>{}</div></div><div class=b><div class=t>{}</div></div>"):
+        assert main_text(page.format(long, short), None) == both, page
+
+
+def test_query_on_pages_of_one_site(spark, tmp_path):
+    # Beside every article stands an unmarked box that is the same on all pages.
+    about = "We have been writing about soups and other food for many years. Write to us if you like it."
+    page = ("<body><nav>Menu</nav><div class=a><p>{0}</p></div><div class=b><p>{1}</p></div>"
+            f"<div class=c><p>{about}</p></div></body>")
+    parts = [(f"Soup {i} is made from all that grows here. " * 12, f"Let soup {i} stand for an hour. " * 4)
+             for i in range(6)]
+    rows = [(i, f"https://soup.org/{i}", page.format(*p)) for i, p in enumerate(parts)]
+    rows += [(7, None, None), (8, "https://other.org", "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r["page_id"]: (r["text"], r["n_chars"]) for r in page_texts(spark, str(tmp_path)).collect()}
+    texts = {i: "\n".join(p.strip() for p in both) for i, both in enumerate(parts)} | {7: "", 8: ""}
+    assert got == {i: (t, len(t)) for i, t in texts.items()}
+
+
 def test_hosts_agree_on_the_container(spark):
     # On one page the unmarked side box is longer than the article; the host's others decide.
     side = "<div class='s'><p>{}</p></div><div class='m'><p>{}</p></div>"
