@@ -28,6 +28,7 @@ from onhand.sources.tables import read_table
 BUCKETS = 1 << 20        # weights of the scorer, 4 MB on every executor
 STEMS = (4, 5, 6)        # bytes of the word stems that are features
 SAMPLE = 16384           # documents that the scorer is trained on
+PART = 1 << 20           # features that a task counts at once
 GOOD, BAD = 1, 2         # votes; 0 abstains
 SURE = 1.4               # log odds (80 %) from which a learned labeller votes
 CORPUS = 1000.0          # reviews that the vote patterns of the whole corpus weigh as much as
@@ -188,11 +189,16 @@ def telling_features(sample: DataFrame, average: float, least: float = 5.0) -> n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.frombuffer(f.as_buffer(), np.uint32) for f in batch["found"]]
-            above = np.repeat(batch["target"].to_numpy() - average, [len(f) for f in found])
-            feature, at = np.unique(np.concatenate([*found, np.empty(0, np.uint32)]), return_inverse=True)
-            yield pa.record_batch([pa.array(feature.astype(np.int64)), pa.array(np.bincount(at, minlength=len(feature))),
-                                   pa.array(np.bincount(at, above, len(feature)))],
-                                  names=["feature", "texts", "above"])
+            above = batch["target"].to_numpy() - average
+            # Counted in parts, as sorting takes ten times the memory of the features.
+            sizes = np.array([len(f) for f in found], np.int64)
+            starts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART, prepend=-1))
+            for a, b in zip(starts, [*starts[1:], len(found)]):
+                feature, at = np.unique(np.concatenate(found[a:b]), return_inverse=True)
+                yield pa.record_batch([
+                    pa.array(feature.astype(np.int64)), pa.array(np.bincount(at, minlength=len(feature))),
+                    pa.array(np.bincount(at, np.repeat(above[a:b], sizes[a:b]), len(feature)))],
+                    names=["feature", "texts", "above"])
 
     error = F.sqrt(F.greatest(F.sum("texts"), F.lit(5)) * average * (1 - average))
     told = (sample.select("found", "target").mapInArrow(count, "feature long, texts long, above double")
