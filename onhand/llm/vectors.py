@@ -1,57 +1,40 @@
-"""Groups of nearly equal embeddings, found in runs of vectors that share random projections."""
+"""Groups of nearly equal embeddings, found by sorting them along random projections."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from onhand.llm.components import components, forest
 from onhand.session import new_run_dir
 from onhand.sources.tables import read_table
 
-BLOCK = 2048      # vectors of a run that one task compares with as many others
-WINDOW = 512      # the largest label is split into runs of this many vectors or fewer on average
+BITS = 31         # random hashes of one bit that make up a sorting key
+PREFIX = 16       # vectors that agree in this many leading bits are compared at any distance
+SPAN = 16         # windows that one task compares with each other
 SEED = 11
 
 
-def _bits(largest: int) -> int:
-    """Random bits that split ``largest`` vectors into runs of a window."""
-    return max(0, math.ceil(math.log2(max(largest, 1) / WINDOW)))
-
-
-def passes_needed(largest: int, cosine: float, missed: float = 1e-4) -> int:
-    """Passes that leave a pair at the threshold apart with a chance of ``missed``.
-
-    A pair is compared when it agrees in all bits of a pass. Vectors at an angle a agree in one
-    random bit with a chance of 1 - a / pi.
-    """
-    if largest <= WINDOW:
-        return 1
-    together = (1 - math.acos(cosine) / math.pi) ** _bits(largest)
-    return max(1, math.ceil(math.log(missed) / math.log1p(-together)))
-
-
 def _matrix(column: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
 
 
-def _run_keys(passes: int, bits: int):
-    """Add to every vector its sign bits of random projections, as one number per pass."""
+def _sorting_keys(passes: int):
+    """Add to every vector one key per pass: the signs of its random projections, in order."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            dims, out = batch["dim"].to_numpy(), np.zeros((len(batch), passes), np.int64)
-            for dim in set(dims.tolist()) if bits else ():
+            dims, out = batch["dim"].to_numpy(), np.zeros((len(batch), passes), np.int32)
+            for dim in set(dims.tolist()):
                 rows = np.flatnonzero(dims == dim)
-                planes = np.random.default_rng([SEED, dim]).standard_normal((dim, passes * bits))
+                planes = np.random.default_rng([SEED, dim]).standard_normal((dim, passes * BITS))
                 signs = _matrix(batch["vector"].take(pa.array(rows)), dim) @ planes > 0
-                out[rows] = signs.reshape(-1, passes, bits) @ (1 << np.arange(bits))
+                out[rows] = signs.reshape(-1, passes, BITS) @ (1 << np.arange(BITS)[::-1])
             ends = np.arange(len(batch) + 1, dtype=np.int32) * passes
             yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(ends, out.reshape(-1))],
                                   names=[*batch.schema.names, "keys"])
@@ -59,37 +42,61 @@ def _run_keys(passes: int, bits: int):
 
 
 def _compare(cosine: float):
-    """Count and join the links between two blocks of a run that no earlier pass has compared."""
+    """Count and join the links inside a stretch of the order, or between two stretches.
+
+    Two vectors meet in a pass when their windows are the same or adjacent, or when their keys
+    share the prefix. Pairs that met in an earlier pass are left to that pass.
+    """
     def links(table: pa.Table) -> pa.Table:
-        ids, copies, block = (table[c].to_numpy() for c in ("id", "copies", "block"))
         now, dim, low, high = (table[c][0].as_py() for c in ("pass", "dim", "low", "high"))
+        table = table.sort_by("place")
+        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
+        window, prefix = (_matrix(table[c], now + 1).astype(np.int64) for c in ("windows", "prefixes"))
         unit = _matrix(table["vector"], dim)
         unit /= np.abs(unit).max(axis=1, keepdims=True)
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        near = unit[left] @ unit[right].T >= cosine
-        if low == high:
-            near = np.triu(near, 1)
-        if now:
-            keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-            for before in range(now):
-                near &= keys[left, before][:, None] != keys[right, before]
-        a, b = np.nonzero(near)
-        a, b = left[a], right[b]
-        count = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
-        root = forest(len(ids), a, b)
+        count, joined = np.zeros(len(ids), np.int64), []
+
+        def met(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+            return ((np.abs(window[a, n][:, None] - window[b, n]) <= 1)
+                    | (prefix[a, n][:, None] == prefix[b, n]))
+
+        def compare(a: np.ndarray, b: np.ndarray, same: bool) -> None:
+            near = unit[a] @ unit[b].T >= cosine
+            if same:
+                near = np.triu(near, 1)
+            rows, columns = near.any(axis=1), near.any(axis=0)
+            a, b, near = a[rows], b[columns], near[np.ix_(rows, columns)]
+            for before in range(now if len(a) else 0):
+                near &= ~met(a, b, before)
+            np.add.at(count, a, near @ copies[b])
+            np.add.at(count, b, copies[a] @ near)
+            left, right = np.nonzero(near)
+            nodes = np.concatenate([a, b])
+            root = forest(len(nodes), left, right + len(a))
+            joined.append(np.stack([nodes, nodes[root]])[:, root != np.arange(len(nodes))])
+
+        parts = np.split(np.arange(len(ids)), np.flatnonzero(np.diff(window[:, now])) + 1)
+        for i, a in enumerate(parts):
+            for b in parts[i:]:
+                first, second = window[a[0], now], window[b[0], now]
+                if (first // SPAN, second // SPAN) != (low, high):
+                    continue
+                if second - first <= 1:
+                    compare(a, b, first == second)
+                elif prefix[a[-1], now] == prefix[b[0], now]:
+                    shared = prefix[b[0], now]
+                    compare(a[prefix[a, now] == shared], b[prefix[b, now] == shared], False)
+        pairs = np.concatenate([np.zeros((2, 0), np.int64), *joined], axis=1)
+        root = forest(len(ids), pairs[0], pairs[1])
         linked = count > 0
         return pa.table({"id": ids[linked], "other": ids[root[linked]], "links": count[linked]})
     return links
 
 
-def _effort(n):
-    """Work for a run of n vectors: sending one takes about as long as comparing it with a block."""
-    return n.cast("double") * (n + BLOCK * F.ceil(n / BLOCK))
-
-
 def similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id",
-                    vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
+                    vector_col: str = "embedding", label_col: str = "label",
+                    passes: int = 10, window: int = 1024) -> DataFrame:
     """(id, n_links, component_id, kept) for every row, under ``id_col``'s name.
 
     Vectors link when their labels are equal and their cosine reaches the threshold; every link
@@ -97,12 +104,16 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec
     numbers, and those without a label, link with nothing. Equal vectors are compared once and
     counted as often as they occur. A row with a null id gets nulls.
 
-    Each pass splits the labels into runs of vectors that agree in some random sign bits, and
-    compares every pair of a run; a run of any size is dealt to tasks in pairs of blocks. Pairs
-    are counted in the first pass that brings them together and never leave their task: it
-    returns a number and one link per vector. A label that takes less work as a single run, such
-    as a small one or one that is mostly one cluster, is compared as a whole. Elsewhere a pair
-    that differs in the bits of every pass is missed; ``passes_needed`` chooses the passes.
+    Each pass sorts the vectors of a label by a key of random one-bit hashes, cuts the order into
+    windows and compares every vector with its own and the adjacent windows. Where more vectors
+    than that share a long prefix of their keys, as in a large group of near-copies, all of them
+    are compared, dealt to tasks in pairs of stretches. Pairs are counted in the first pass that
+    brings them together and never leave their task: it returns a number and one link per vector.
+
+    A pair is missed when no pass brings it together. A label of n vectors takes about
+    b = log2(n / window) equal bits, so a pair at an angle a is missed with a chance of about
+    (1 - (1 - a / pi) ** b) ** passes, and never in a label of up to a window. At a cosine of 0.93
+    that is 0.02% for 20,000 vectors and 4% for a million; more passes find more.
     """
     spark = vectors.sparkSession
     base = new_run_dir(spark, "vectors")
@@ -124,30 +135,45 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec
     classes = stored(rows.where("sound").groupBy(*same).agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
         .withColumn("dim", F.size("vector")), "classes")
-    largest = classes.groupBy(*kind).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
-    passes = passes_needed(largest, cosine)
-    placed = classes.select(*kind, "id", "copies", "vector")
-    placed = stored(placed.mapInArrow(_run_keys(passes, _bits(largest)), StructType(
-        [*placed.schema.fields]).add("keys", ArrayType(LongType()))), "placed")
-    run = [*kind, "pass", "key"]
-    runs = stored(placed.select(*kind, F.posexplode("keys").alias("pass", "key"))
-                  .groupBy(*run).agg(F.count("*").alias("n")), "runs")
-    whole = stored(runs.groupBy(*kind).agg(F.sum(F.when(F.col("pass") == 0, F.col("n"))).alias("n"),
-                                           F.sum(_effort(F.col("n"))).alias("effort"))
-                   .where(_effort(F.col("n")) <= F.col("effort"))
-                   .select(*kind, F.lit(0).alias("pass"), F.lit(0).cast("long").alias("key"), "n"), "whole")
-    large = stored(runs.join(whole.select(*kind), kind, "left_anti").unionByName(whole)
-                   .where(F.col("n") > BLOCK)
-                   .select(*run, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "large")
-    keys = F.when(F.col("one"), F.array(F.lit(0).cast("long"))).otherwise(F.col("keys"))
-    dealt = (placed.join(whole.select(*kind, F.lit(True).alias("one")), kind, "left")
-             .withColumn("keys", keys).select("*", F.posexplode("keys").alias("pass", "key"))
-             .join(large, run, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-             .drop("one", "blocks", "other"))
-    found = stored(dealt.groupBy(*run, "low", "high").applyInArrow(
+
+    keyed = classes.select(*kind, "id", "vector")
+    keyed = keyed.mapInArrow(_sorting_keys(passes), StructType(
+        [*keyed.schema.fields]).add("keys", ArrayType(IntegerType())))
+    order = ["pass", *kind, "key", "id"]
+    # The order is written with each row's number inside its part; adding the rows of all parts
+    # before it (one number per part) gives its place.
+    parts = stored(keyed.select(*kind, "id", F.posexplode("keys").alias("pass", "key"))
+                   .repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn("row", F.monotonically_increasing_id())
+                   .withColumn("part", F.shiftright("row", 33)), "order")
+    starts = parts.groupBy("part").agg(F.count("*").alias("n"), F.min("row").alias("first")).select(
+        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n") - F.col("first")).alias("shift"))
+    place = F.col("row") + F.col("shift")
+    placed = stored(parts.join(F.broadcast(starts), "part").select(
+        *kind, "id", "pass", place.alias("place"), F.floor(place / window).alias("window"),
+        F.shiftright("key", BITS - PREFIX).alias("prefix")), "placed")
+
+    stretch = F.floor(F.col("window") / SPAN)
+    run = [*kind, "pass", "prefix"]
+    long_runs = placed.groupBy(*run).agg(F.min(stretch).alias("from"), F.max(stretch).alias("to")).where(
+        F.col("from") < F.col("to"))
+    met = placed.groupBy("id").agg(F.sort_array(F.collect_list(
+        F.struct("pass", "place", "window", "prefix"))).alias("met"))
+    own = F.floor(F.col("at.window") / SPAN)
+    earlier = F.slice("met", 1, F.col("at.pass") + 1)
+    dealt = (classes.select(*kind, "id", "copies", "vector").join(met, "id")
+             .select("*", F.explode("met").alias("at"))
+             .select(*kind, "id", "copies", "vector", "at.pass", "at.place", "at.prefix", own.alias("own"),
+                     F.floor((F.col("at.window") - 1) / SPAN).alias("before"),
+                     F.floor((F.col("at.window") + 1) / SPAN).alias("after"),
+                     earlier["window"].alias("windows"), earlier["prefix"].alias("prefixes"))
+             .join(long_runs, run, "left")
+             .withColumn("other", F.explode(F.array_distinct(F.concat(
+                 F.array("own", "before", "after"),
+                 F.sequence(F.coalesce("from", "own"), F.coalesce("to", "own"))))))
+             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+             .drop("own", "other", "before", "after", "from", "to", "prefix"))
+    found = stored(dealt.groupBy(*kind, "pass", "low", "high").applyInArrow(
         _compare(cosine), "id long, other long, links long"), "links")
     roots = components(found.select("id", "other"))
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))

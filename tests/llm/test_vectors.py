@@ -6,8 +6,7 @@ import math
 
 import numpy as np
 
-import onhand.llm.vectors as vectors
-from onhand.llm.vectors import passes_needed, similar_vector_report, similar_vectors
+from onhand.llm.vectors import similar_vector_report, similar_vectors
 from onhand.sources.tables import read_table
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links string"
@@ -41,7 +40,7 @@ def _got(frame):
     return {r[0]: tuple(r[1:]) for r in frame.collect()}
 
 
-def test_equals_all_pairs_with_odd_vectors(spark, monkeypatch):
+def test_equals_all_pairs_with_odd_vectors(spark):
     rng = np.random.default_rng(5)
     rows = []
     for label in (1, 2, None):
@@ -54,11 +53,8 @@ def test_equals_all_pairs_with_odd_vectors(spark, monkeypatch):
     rows = [(int(i), *r) for i, r in zip(rng.permutation(len(rows)), rows)]
     frame = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA).repartition(3)
     assert _got(similar_vectors(frame)) == _expected(rows)
-    # Small blocks and windows make many passes necessary; nothing may be counted twice.
-    monkeypatch.setattr(vectors, "BLOCK", 32)
-    monkeypatch.setattr(vectors, "WINDOW", 16)
-    assert passes_needed(150, 0.93) > 5
-    assert _got(similar_vectors(frame)) == _expected(rows)
+    # Small windows make many passes necessary; nothing may be counted twice.
+    assert _got(similar_vectors(frame, window=8, passes=40)) == _expected(rows)
 
 
 def _clusters(rng, sizes, noise, label=1):
@@ -66,16 +62,23 @@ def _clusters(rng, sizes, noise, label=1):
             for size in sizes for base in [rng.standard_normal(32)] for _ in range(size)]
 
 
-def test_large_clusters_are_counted_in_full(spark, monkeypatch):
-    # Clusters of many blocks: one fills its label, one lies among many others.
-    monkeypatch.setattr(vectors, "BLOCK", 32)
-    monkeypatch.setattr(vectors, "WINDOW", 16)
+def test_large_clusters_are_counted_in_full(spark):
+    # Clusters of many windows: one fills its label, one lies among many others.
     rng = np.random.default_rng(8)
     rows = _clusters(rng, [400], 0.2) + _clusters(rng, [150] + [2] * 900, 0.05, label=2)
     rows = [(int(i), *r) for i, r in zip(rng.permutation(len(rows)), rows)]
     frame = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
     assert _got(similar_vectors(frame)) == _expected(rows)
-    assert _got(similar_vectors(frame)) == _expected(rows)
+    assert _got(similar_vectors(frame, window=16, passes=40)) == _expected(rows)
+
+
+def test_near_copies_beyond_all_windows_are_compared(spark):
+    # So close that most of them share whole keys: one pass of small windows must still find all
+    # pairs whose keys agree in the prefix, across many tasks.
+    rng = np.random.default_rng(3)
+    rows = [(i, *r) for i, r in enumerate(_clusters(rng, [700], 1e-6))]
+    frame = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    assert _got(similar_vectors(frame, window=4, passes=2)) == _expected(rows)
 
 
 def test_empty_table_and_null_id(spark):
