@@ -19,20 +19,24 @@ ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 MIN_VALUE = 6
+CHUNK = 256       # matches of a text that are placed together
 
 
 def _spans(text: Column, kind: str, order: int, pattern: str) -> Column:
     """Matches of ``pattern`` as structs (start, order, end, kind, value).
 
     The text between matches (``split``) and the matches themselves alternate, so their
-    lengths add up to the positions. Texts without a match are not split.
+    lengths add up to the positions. Appending copies the list, so matches are placed in chunks
+    that are joined at the end. Texts without a match are not split.
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,order:int,end:int,kind:string,value:string>>").alias("out"))
+    spans = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
 
-    def step(acc: Column, pair: Column) -> Column:
+    def state(at: Column, out: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(out).alias("out"))
+
+    def place(acc: Column, pair: Column) -> Column:
         begin = acc["at"] + F.char_length(pair["gap"])
         end = begin + F.char_length(pair["hit"])
         value = (F.regexp_extract(pair["hit"], pattern, 2) if kind == "assign" else pair["hit"])
@@ -40,9 +44,15 @@ def _spans(text: Column, kind: str, order: int, pattern: str) -> Column:
                         F.lit(kind).alias("kind"), value.alias("value"))
         return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).alias("out"))
 
-    pairs = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"))
-    found = F.aggregate(F.filter(pairs, lambda p: p["hit"].isNotNull()), start, step,
-                        lambda acc: acc["out"])
+    def place_chunk(acc: Column, chunk: Column) -> Column:
+        return F.aggregate(chunk, state(acc["at"], spans), place, lambda placed: F.struct(
+            placed["at"].alias("at"), F.concat(acc["out"], F.array(placed["out"])).alias("out")))
+
+    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
+    chunks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(hits), F.lit(1)), F.lit(CHUNK)),
+                         lambda first: F.slice(pairs, first, CHUNK))
+    found = F.aggregate(chunks, state(F.lit(0), f"array<{spans}>"), place_chunk,
+                        lambda acc: F.flatten(acc["out"]))
     return F.when(F.size(hits) > 0, F.filter(
         found, lambda s: F.char_length(s["value"]) >= MIN_VALUE))
 
@@ -62,13 +72,13 @@ def span_text(spans: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, repo_col: str, owner_col: str, max_owners: int = 1,
-                 text_col: str = "text") -> DataFrame:
+                 max_repositories: int = 10, text_col: str = "text") -> DataFrame:
     """``docs`` without its text, plus ``secrets``: an array of structs, one per candidate.
 
     Each has kind, start, end, value_hash, the number of distinct ``owners`` and
     ``repositories`` (within their owners) holding the value anywhere in the corpus, and
-    ``live``: at most ``max_owners`` owners have it. A value that several owners share is a
-    copied example. Null owners and repositories count as one each; a null text has no
+    ``live``: at most ``max_owners`` owners have it, in at most ``max_repositories`` places. A value
+    that several owners share, or that one owner repeats everywhere, is a copied example. Null owners and repositories count as one each; a null text has no
     candidates. A column of ``docs`` named ``secrets`` is replaced.
 
     Candidates are checkpointed once (without texts), because they are counted over the
@@ -80,26 +90,28 @@ def scan_secrets(docs: DataFrame, repo_col: str, owner_col: str, max_owners: int
     found = docs.select(*keep, F.transform(candidate_spans(F.col(text_col)), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         F.sha2(s["value"], 256).alias("value_hash"))).alias("secrets")).checkpoint()
-    held = found.where(F.size("secrets") > 0)
+    held = found.where(F.size("secrets") > 0).withColumn(
+        "__list", F.sha2(F.concat_ws(",", "secrets.value_hash"), 256))
     uses = held.select(F.explode(F.array_distinct("secrets.value_hash")).alias("__value"),
                        F.col(owner_col).alias("__owner"), F.col(repo_col).alias("__repo"))
     counts = (uses.distinct().groupBy("__value", "__owner").agg(F.count("*").alias("__n"))
               .groupBy("__value").agg(F.count("*").alias("owners"),
                                       F.sum("__n").alias("repositories")))
     # One row per distinct list of values, however many documents carry the same list.
-    lists = held.select(F.col("secrets.value_hash").alias("__list")).distinct()
-    known = (lists.select("__list", F.explode(F.array_distinct("__list")).alias("__value"))
-             .join(counts, "__value").groupBy("__list")
-             .agg(F.map_from_entries(F.collect_list(F.struct(
-                 "__value", F.struct("owners", "repositories")))).alias("__counts")))
-    joined = held.join(known, F.col("secrets.value_hash") == F.col("__list"))
-    counted = joined.withColumn("secrets", F.transform("secrets", lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-        s["value_hash"].alias("value_hash"),
-        F.col("__counts")[s["value_hash"]]["owners"].alias("owners"),
-        F.col("__counts")[s["value_hash"]]["repositories"].alias("repositories"),
-        (F.col("__counts")[s["value_hash"]]["owners"] <= max_owners).alias("live")))
-    ).select(*keep, "secrets")
+    lists = held.select("__list", F.col("secrets.value_hash").alias("__values")).distinct()
+    known = (lists.select("__list", F.posexplode("__values").alias("__at", "__value"))
+             .join(counts, "__value").groupBy("__list").agg(F.sort_array(F.collect_list(
+                 F.struct("__at", "owners", "repositories"))).alias("__counts")))
+
+    def counted_span(span: Column, at: Column) -> Column:
+        uses = F.col("__counts")[at]
+        live = (uses["owners"] <= max_owners) & (uses["repositories"] <= max_repositories)
+        return F.struct(*[span[c].alias(c) for c in ("kind", "start", "end", "value_hash")],
+                        uses["owners"].alias("owners"), uses["repositories"].alias("repositories"),
+                        live.alias("live"))
+
+    counted = held.join(known, "__list").withColumn(
+        "secrets", F.transform("secrets", counted_span)).select(*keep, "secrets")
     # Documents without candidates, which are most, need no lookup.
     none = F.array().cast(counted.schema["secrets"].dataType)
     return counted.unionByName(found.where(F.size("secrets") == 0).withColumn("secrets", none))
