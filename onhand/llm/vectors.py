@@ -157,22 +157,21 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec
     run = [*kind, "pass", "prefix"]
     long_runs = placed.groupBy(*run).agg(F.min(stretch).alias("from"), F.max(stretch).alias("to")).where(
         F.col("from") < F.col("to"))
-    met = placed.groupBy("id").agg(F.sort_array(F.collect_list(
-        F.struct("pass", "place", "window", "prefix"))).alias("met"))
+    met = placed.join(long_runs, run, "left").groupBy("id").agg(F.sort_array(F.collect_list(
+        F.struct("pass", "place", "window", "prefix", "from", "to"))).alias("met"))
     own = F.floor(F.col("at.window") / SPAN)
     earlier = F.slice("met", 1, F.col("at.pass") + 1)
     dealt = (classes.select(*kind, "id", "copies", "vector").join(met, "id")
              .select("*", F.explode("met").alias("at"))
-             .select(*kind, "id", "copies", "vector", "at.pass", "at.place", "at.prefix", own.alias("own"),
+             .select(*kind, "id", "copies", "vector", "at.pass", "at.place", "at.from", "at.to", own.alias("own"),
                      F.floor((F.col("at.window") - 1) / SPAN).alias("before"),
                      F.floor((F.col("at.window") + 1) / SPAN).alias("after"),
                      earlier["window"].alias("windows"), earlier["prefix"].alias("prefixes"))
-             .join(long_runs, run, "left")
              .withColumn("other", F.explode(F.array_distinct(F.concat(
                  F.array("own", "before", "after"),
                  F.sequence(F.coalesce("from", "own"), F.coalesce("to", "own"))))))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-             .drop("own", "other", "before", "after", "from", "to", "prefix"))
+             .drop("own", "other", "before", "after", "from", "to"))
     found = stored(dealt.groupBy(*kind, "pass", "low", "high").applyInArrow(
         _compare(cosine), "id long, other long, links long"), "links")
     roots = components(found.select("id", "other"))
