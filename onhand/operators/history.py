@@ -60,22 +60,30 @@ def daily_balances(part_opening: DataFrame, receipts: DataFrame, issues: DataFra
     to the day itself. Returns ``stock_date, ym, part_no, cm, division, balance_qty``; a NULL
     opening gives NULL on every day.
     """
-    months = months_between(first, last)
-    lines = L.period_lines(receipts, issues, months[0], last)
-    deltas = (lines.groupBy("part_no", "cm", F.col("movement_date").alias("stock_date"))
-              .agg(F.sum(net_change(F.col("source"), F.col("ledger"), F.col("qty")))
-                   .alias("delta")))
+    months, keys = months_between(first, last), ["ym", "part_no", "cm"]
+    # A line of the extra issue ledger changes no part balance.
+    lines = L.period_lines(receipts, issues.where(F.col("ledger") == L.MAIN), months[0], last,
+                           ["part_no", "cm", "movement_date", "qty"])
+    change = F.when(F.col("source") == L.RECEIPT, F.col("qty")).otherwise(-F.col("qty"))
+    moves = lines.groupBy("part_no", "cm", F.col("movement_date").alias("day")).agg(F.sum(change).alias("change"))
     opening = openings_of_months(part_opening, [m.strftime("%Y%m") for m in months])
-    month_first = F.to_date(F.concat(F.col("ym"), F.lit("01")), "yyyyMMdd")
-    grid_last = F.least(F.last_day(month_first), F.lit(last))
-    grid = opening.select("*", F.explode(F.sequence(month_first, grid_last)).alias("stock_date"))
-    j = grid.join(deltas, ["part_no", "cm", "stock_date"], "left")
-    w = (Window.partitionBy("ym", "part_no", "cm").orderBy("stock_date")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(w)
-    out = j.select("stock_date", "ym", "part_no", "cm", "division",
-                   _q(F.col("opening_qty") + running).alias("balance_qty"))
-    return out.where(F.col("stock_date") >= F.lit(first))
+    # A month's opening comes before the changes of its first day.
+    rows = (opening.select(*keys, F.to_date(F.concat("ym", F.lit("01")), "yyyyMMdd").alias("day"),
+                           F.lit(0).alias("step"), F.struct("division", "opening_qty").alias("opening"))
+            .unionByName(moves.select(F.date_format("day", "yyyyMM").alias("ym"), "part_no", "cm", "day",
+                                      F.lit(1).alias("step"), "change"), allowMissingColumns=True))
+    in_month = Window.partitionBy(*keys).orderBy("day", "step")
+    so_far = in_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_day = F.coalesce(F.lead("day").over(in_month), F.date_add(F.last_day("day"), 1))
+    spans = rows.select(
+        *keys, F.first("opening").over(so_far).alias("opening"),
+        F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("running"),
+        F.greatest("day", F.lit(first)).alias("from_day"),
+        F.least(F.date_sub(next_day, 1), F.lit(last)).alias("to_day"))
+    # The balance stays the same from one change to the next; only the result has a row per day.
+    return (spans.where(F.col("opening").isNotNull() & (F.col("from_day") <= F.col("to_day")))
+            .select(F.explode(F.sequence("from_day", "to_day")).alias("stock_date"), *keys, "opening.division",
+                    _q(F.col("opening.opening_qty") + F.col("running")).alias("balance_qty")))
 
 
 def stock_by_day(part_opening: DataFrame, receipts: DataFrame, issues: DataFrame,

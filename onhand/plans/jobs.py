@@ -201,10 +201,10 @@ def part_stock_history(part_opening: DataFrame, receipts: DataFrame, issues: Dat
     (daily.select("stock_date", "part_no", "cm", "balance_qty").repartition("stock_date", "part_no")
      .write.partitionBy("stock_date").parquet(balances))
     schema = "part_no string, cm string, balance_qty decimal(28,4), stock_date date"
+    written = spark.read.schema(schema).parquet(balances)
     for i in range((last - first).days + 1):
         day = first + dt.timedelta(days=i)
-        source = (spark.read.schema(schema).parquet(balances)
-                  .where(F.col("stock_date") == F.lit(day)).drop("stock_date"))
+        source = written.where(F.col("stock_date") == F.lit(day)).drop("stock_date")
         sync_stock_table(table, source, day, dt.datetime.combine(day, dt.time(MORNING_RUN_HOUR)))
     sinks.remove_own_folder(spark, balances)
     return table.history().select(VERSION, "part_no", "cm", *CHANGE_COLUMNS, "stock_qty", "area",

@@ -16,7 +16,7 @@ from onhand.operators import parts as P
 from onhand.plans import jobs as J
 from onhand.plans import runs
 from onhand.sources.tables import Tables
-from tests.builders import frame, issue
+from tests.builders import D, frame, issue, receipt
 
 
 def test_top_per_group_with_one_hot_group(spark):
@@ -231,3 +231,24 @@ def test_reports_from_the_movement_table_equal_reports_from_the_extracts(spark,
     direct = R.stock_position(t.part_opening, t.warehouse_opening, t.receipts, t.issues,
                               t.part_master, t.part_catalog, run)
     assert Counter(map(tuple, plan.collect())) == Counter(map(tuple, direct.collect()))
+
+
+def test_daily_balances_between_changes_and_over_a_month_end(spark):
+    opening = frame(spark, "part_opening", [
+        {"ym": ym, "part_no": p, "cm": "A", "division": "D1", "opening_qty": q} for ym, p, q in [
+            ("199802", "X1", 5), ("199803", "X1", 40), ("199802", "X2", None), ("199803", "X3", 1)]])
+    receipts = frame(spark, "receipts", [
+        receipt("19980201", "X1", "A", "W1", 2), receipt(" 19980227 ", "X1 ", "A", "W1", 3),
+        receipt("19980301", "X1", "A", "W1", None), receipt("19980230", "X1", "A", "W1", 100),
+        receipt("19980227", "X2", "A", "W1", 1), receipt("19980227", "X3", "A", "W1", 1),
+        receipt("19980303", "X1", "A", "W1", 1000)])
+    issues = frame(spark, "issues", [issue("19980301", "X1", "A", "W1", 4),
+                                     issue("19980228", "X1", "A", "W1", 7, ledger="extra")])
+    found = H.daily_balances(opening, receipts, issues, dt.date(1998, 2, 26), dt.date(1998, 3, 2))
+    by_part = {}
+    for r in found.orderBy("stock_date").collect():
+        by_part.setdefault(r.part_no, []).append((r.stock_date.strftime("%m%d"), r.balance_qty))
+    assert by_part == {
+        "X1": [("0226", D(7)), ("0227", D(10)), ("0228", D(10)), ("0301", D(36)), ("0302", D(36))],
+        "X2": [("0226", None), ("0227", None), ("0228", None)],
+        "X3": [("0301", D(1)), ("0302", D(1))]}

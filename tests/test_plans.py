@@ -81,3 +81,9 @@ def test_scans_read_only_the_needed_columns(spark, sf0001):
     plan = _plan(runs.part_balance(spark, sf0001))
     assert "ReadSchema: struct<entry_id:bigint,receipt_date:string,part_no:string,cm:string," \
            "qty:decimal(18,4)>" in plan
+
+
+def test_daily_balances_unfold_days_last(spark, sf0001):
+    # Only openings and changes are sorted; a row per day comes after (in the plan: above) the sums.
+    plan = runs.stock_by_day(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Window") and "Join" not in plan
